@@ -46,6 +46,11 @@ FLOAT_TOKEN = (
 )
 _SIGNED_NAN = r"(?i)^[+-]nan$"
 
+# Lines made only of these characters hold no quote, letter (other than an exponent) or white
+# space other than spaces. For them Spark's own casts accept exactly the tokens the rules above
+# accept, so they skip the per-field checks: one character-class scan per line.
+PLAIN_LINE = r"^[-0-9eE.,+ ]*+$"
+
 
 def _unquote(raw: Column) -> Column:
     body = F.regexp_replace(F.regexp_extract(raw, _QUOTED_BODY, 1), '""', '"')
@@ -85,6 +90,28 @@ def typed_field(fields: Column, position: int) -> Column:
     return integer_token(token) if kind == "bigint" else float_token(token)
 
 
-def typed_track_columns(fields: Column) -> list[Column]:
-    """The 25 Track columns, named and typed, from an array of raw fields."""
-    return [typed_field(fields, k).alias(name) for k, (name, _) in enumerate(TRACK_FIELDS)]
+def is_plain_track_line(line: Column) -> Column:
+    """True for a line of digits, signs, points, exponents, commas and spaces only."""
+    return line.rlike(PLAIN_LINE)
+
+
+def _plain_field(fields: Column, position: int) -> Column:
+    # Spark's cast trims the spaces and refuses every malformed token of a plain line (3.0 or
+    # 1e3 as an integer, a lone sign or point, a missing exponent, an integer past 64 bits).
+    token = F.get(fields, position)
+    return token.try_cast(TRACK_FIELDS[position][1])
+
+
+def typed_track_columns(fields: Column, line: Column | None = None) -> list[Column]:
+    """The 25 Track columns, named and typed, from an array of raw fields.
+
+    With the raw ``line``, lines that pass ``is_plain_track_line`` are typed by plain casts and
+    only the others go through the per-field rules; the result is the same.
+    """
+    if line is None:
+        return [typed_field(fields, k).alias(name) for k, (name, _) in enumerate(TRACK_FIELDS)]
+    plain = is_plain_track_line(line)
+    return [
+        F.when(plain, _plain_field(fields, k)).otherwise(typed_field(fields, k)).alias(name)
+        for k, (name, _) in enumerate(TRACK_FIELDS)
+    ]

@@ -34,8 +34,8 @@ def type_track_fields(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_n
     fields = split_csv_line(F.col("line"))
     return (
         lines.where(F.col("line") != "")
-        .select(*keep, fields.alias("fields"))
-        .select(*keep, *typed_track_columns(F.col("fields")))
+        .select(*keep, "line", fields.alias("fields"))
+        .select(*keep, *typed_track_columns(F.col("fields"), F.col("line")))
     )
 
 
@@ -49,19 +49,25 @@ def _all_typed(n_fields: Column) -> Column:
 def validate_track_lines(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_no")) -> DataFrame:
     """Every line, empty ones included, with ``valid``: whether it is a Track record."""
     fields = split_csv_line(F.col("line"))
-    typed = lines.select(*keep, fields.alias("fields")).select(
-        *keep, F.size("fields").alias("_n"), *typed_track_columns(F.col("fields"))
+    typed = lines.select(*keep, "line", fields.alias("fields")).select(
+        *keep, F.size("fields").alias("_n"), *typed_track_columns(F.col("fields"), F.col("line"))
     )
     return typed.select(*keep, F.coalesce(_all_typed(F.col("_n")), F.lit(False)).alias("valid"))
 
 
 def tracks_from_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The Track rows of the valid lines, in Track column order, after ``keep`` columns."""
+    """The Track rows of the valid lines, in Track column order, after ``keep`` columns.
+
+    Each line yields zero or one row. It is written as a generator over the typed columns rather
+    than a filter, because the optimizer would push a filter below the projection and type every
+    field twice.
+    """
     fields = split_csv_line(F.col("line"))
-    typed = lines.select(*keep, fields.alias("fields")).select(
-        *keep, F.size("fields").alias("_n"), *typed_track_columns(F.col("fields"))
+    typed = lines.select(*keep, "line", fields.alias("fields")).select(
+        *keep, F.size("fields").alias("_n"), *typed_track_columns(F.col("fields"), F.col("line"))
     )
-    return typed.where(_all_typed(F.col("_n"))).select(*keep, *TRACK_COLUMNS)
+    row = F.struct(*keep, *TRACK_COLUMNS)
+    return typed.select(F.inline(F.when(_all_typed(F.col("_n")), F.array(row)).otherwise(F.array())))
 
 
 def ingest_counts_by_file(lines: DataFrame) -> DataFrame:

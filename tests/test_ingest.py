@@ -170,3 +170,19 @@ def test_plans_stay_in_the_jvm(spark, sf01):
     counts = queries.ingest_counts_by_file(spark, sf01)
     explained = counts._jdf.queryExecution().executedPlan().toString()
     assert explained.count("Exchange") == 1
+
+
+PLAIN_TOKEN = st.text(alphabet="0123456789eE.+- ", max_size=6)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.lists(PLAIN_TOKEN, min_size=23, max_size=27), min_size=1, max_size=300))
+def test_plain_line_casts_match_the_token_rules(spark, rows):
+    lines = [",".join(tokens) for tokens in rows]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_no bigint, line string")
+    typed = {r[0]: list(r[1:]) for r in ingest.type_track_fields(df, keep=("line_no",)).collect()}
+    for i, line in enumerate(lines):
+        if line != "":
+            assert typed[i] == type_line(line), line
+    valid = {r.line_no: r.valid for r in ingest.validate_track_lines(df, keep=("line_no",)).collect()}
+    assert valid == {i: line_is_valid(line) for i, line in enumerate(lines)}
