@@ -15,10 +15,12 @@ Scale. Exact quartiles need every value of a vehicle, so a plain ``groupBy`` wou
 vehicle to one task. Ordinary vehicles are short and take the cheap plan: one hash exchange on the
 key, a whole-partition window for the quartiles, and an aggregate that reuses that partitioning.
 Vehicles with more than ``hot_rows`` rows (the tracker's placeholder id holds a tenth of all rows)
-are split off by a broadcast of their keys, whose size is bounded by ``total rows / hot_rows``.
-Their quartiles come from a range-partitioned sort of their distinct ``ttc`` values with
+are found first by one partial aggregate; at most ``total rows / hot_rows`` of them exist, so
+their keys are collected and broadcast. When there are none the plan is the ordinary one alone.
+Hot vehicles' quartiles come from a range-partitioned sort of their distinct ``ttc`` values with
 multiplicities, so a hot vehicle is spread over many tasks and repeated values are combined
-map-side before any shuffle; the order statistics are then read off by prefix sums. Their fences
+map-side before any shuffle; the order statistics are then read off by prefix sums over the
+slices, from a checkpoint so that both uses see one sampling of the range bounds. Their fences
 (a few rows per hot vehicle) are broadcast back to the rows, and every aggregate over them is a
 partial aggregate. No task ever holds all rows of a hot vehicle.
 """
@@ -53,12 +55,41 @@ def vehicle_stats(frames: DataFrame, keys: Keys = ("id",)) -> DataFrame:
     )
 
 
-def _hot_vehicles(frames: DataFrame, keys: list[str], hot_rows: int) -> DataFrame:
-    """Keys, ``n`` and ``has_nan`` of the vehicles with more than ``hot_rows`` rows.
+def _hot_vehicles(frames: DataFrame, keys: list[str], hot_rows: int | None) -> DataFrame | None:
+    """Keys, ``n`` and ``has_nan`` of the vehicles with more than ``hot_rows`` rows, or None.
 
-    At most ``total rows / hot_rows`` vehicles qualify, which bounds every broadcast of it.
+    At most ``total rows / hot_rows`` vehicles qualify, so the list is collected (one partial
+    aggregate over the key and ``ttc`` columns) and every broadcast of it is bounded. When no
+    vehicle qualifies, callers plan the ordinary path alone.
     """
-    return vehicle_stats(frames, keys).where(F.col("n") > F.lit(hot_rows))
+    if hot_rows is None:
+        return None
+    stats = vehicle_stats(frames, keys).where(F.col("n") > F.lit(hot_rows))
+    rows = stats.collect()
+    if not rows:
+        return None
+    return frames.sparkSession.createDataFrame(rows, stats.schema)
+
+
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder, with its lineage cut.
+
+    Used where one result feeds two branches of a plan and must not be recomputed differently.
+    On a local master without a checkpoint folder a fresh temporary one is set; a cluster must
+    name a shared folder in ``spark.checkpoint.dir``.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            import tempfile
+
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="headway-checkpoints-"))
+        else:
+            raise ValueError("set spark.checkpoint.dir to a shared folder for large-vehicle summaries")
+    return df.checkpoint(eager=True)
 
 
 def _interpolate(n: Column, p: float, a: Column, b: Column) -> Column:
@@ -78,13 +109,15 @@ def _hot_quartiles(hot_frames: DataFrame, hot: DataFrame, keys: list[str]) -> Da
     upto = Window.partitionBy("_pid", *keys).orderBy("ttc").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    cumulative = ranged.withColumn("_cum", F.sum("_cnt").over(upto))
+    # Range bounds come from sampling, so the ranked values are checkpointed: the slice totals
+    # and the value lookup below must see the same partitioning.
+    cumulative = _checkpointed(ranged.withColumn("_cum", F.sum("_cnt").over(upto)))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     slices = (
-        ranged.groupBy("_pid", *keys)
-        .agg(F.sum("_cnt").alias("_c"))
+        cumulative.groupBy("_pid", *keys)
+        .agg(F.max("_cum").alias("_c"))
         .withColumn("_start", F.sum("_c").over(before) - F.col("_c"))
     )
     targets = []
@@ -162,11 +195,11 @@ def flagged_branches(
             .withColumn("_q3", F.col("_q")[1])
         )
 
-    if hot_rows is None:
+    hot = _hot_vehicles(frames, keys, hot_rows)
+    if hot is None:
         flagged = by_window(frames).select("*", *fences)
         return [flagged.withColumn("keep", _keep()).drop("_q", "_q1", "_q3", "has_nan")]
 
-    hot = _hot_vehicles(frames, keys, hot_rows)
     hot_keys = F.broadcast(hot.select(*keys))
     cold = by_window(frames.join(hot_keys, keys, "left_anti")).select("*", *fences)
     cold = cold.withColumn("keep", _keep()).drop("_q", "_q1", "_q3", "has_nan")
@@ -208,9 +241,9 @@ def ttc_quartiles(
         )
         return finish(agg.select(*keys, "has_nan", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")))
 
-    if hot_rows is None:
-        return cold_rows(frames)
     hot = _hot_vehicles(frames, keys, hot_rows)
+    if hot is None:
+        return cold_rows(frames)
     hot_keys = F.broadcast(hot.select(*keys))
     cold = cold_rows(frames.join(hot_keys, keys, "left_anti"))
     warm = finish(_hot_quartiles(frames.join(hot_keys, keys, "left_semi"), hot, keys))

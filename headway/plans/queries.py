@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from headway.operators import ingest, messages, risk, summary
 from headway.schemas import RISK_COLUMNS, SUMMARY_COLUMNS, TRACK_COLUMNS
 from headway.sources.tables import data_table
+from headway.sources.tracks import spread_lines
 
 
 def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,7 @@ def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return data_table(spark, data_dir, "track_lines").select("file", "line_no", "line")
+    return spread_lines(data_table(spark, data_dir, "track_lines").select("file", "line_no", "line"))
 
 
 def _averages(spark: SparkSession, data_dir: str) -> DataFrame:

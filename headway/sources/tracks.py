@@ -12,6 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` spread round-robin over the cluster's cores when the source has fewer splits.
+
+    Typing lines is CPU-bound. A source with fewer splits than cores (one Parquet row group, one
+    compressed CSV file) would otherwise be parsed by a handful of tasks; a large input already
+    has many splits and is left as it is, with no shuffle.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def read_track_csv(spark: SparkSession, path: str | list[str], with_file: bool = False) -> DataFrame:
     """Raw lines of the CSV files under ``path`` (a file, directory or glob) as ``line``.
 
@@ -20,5 +33,5 @@ def read_track_csv(spark: SparkSession, path: str | list[str], with_file: bool =
     reader = spark.read.option("recursiveFileLookup", "true")
     lines = reader.text(path).withColumnRenamed("value", "line")
     if with_file:
-        return lines.select(F.col("_metadata.file_path").alias("file"), "line")
-    return lines
+        lines = lines.select(F.col("_metadata.file_path").alias("file"), "line")
+    return spread_lines(lines)

@@ -169,7 +169,7 @@ def test_plans_stay_in_the_jvm(spark, sf01):
     assert "Python" not in plan and "ArrowEval" not in plan
     counts = queries.ingest_counts_by_file(spark, sf01)
     explained = counts._jdf.queryExecution().executedPlan().toString()
-    assert explained.count("Exchange") == 1
+    assert explained.count("Exchange hashpartitioning") == 1
 
 
 PLAIN_TOKEN = st.text(alphabet="0123456789eE.+- ", max_size=6)
