@@ -57,4 +57,7 @@ def decode_json(
         values.append(value.alias(f.name))
     if flag is not None:
         return parsed.select(*keep, is_object.alias(flag), *values)
-    return parsed.where(is_object).select(*keep, *values)
+    # A generator rather than a filter: the optimizer would push a filter below the projection
+    # and parse every payload once more.
+    row = F.struct(*[F.col(k) for k in keep], *values)
+    return parsed.select(F.inline(F.when(is_object, F.array(row)).otherwise(F.array())))

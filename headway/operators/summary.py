@@ -32,7 +32,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.schemas import TRACK_COLUMNS
+from headway.sources.tables import checkpointed
 
 DEFAULT_FENCE_MULTIPLIER = 1.5
 # Vehicles with more rows than this take the distributed quartile plan.
@@ -71,27 +71,6 @@ def _hot_vehicles(frames: DataFrame, keys: list[str], hot_rows: int | None) -> D
     return frames.sparkSession.createDataFrame(rows, stats.schema)
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the session's checkpoint folder, with its lineage cut.
-
-    Used where one result feeds two branches of a plan and must not be recomputed differently.
-    On a local master without a checkpoint folder a fresh temporary one is set; a cluster must
-    name a shared folder in ``spark.checkpoint.dir``.
-    """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
-        elif sc.master.startswith("local"):
-            import tempfile
-
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="headway-checkpoints-"))
-        else:
-            raise ValueError("set spark.checkpoint.dir to a shared folder for large-vehicle summaries")
-    return df.checkpoint(eager=True)
-
-
 def _interpolate(n: Column, p: float, a: Column, b: Column) -> Column:
     """(1 - f) a + f b at position p (n - 1), or a when the position is whole or a = b."""
     pos = (n - F.lit(1)).cast("double") * F.lit(p)
@@ -111,7 +90,7 @@ def _hot_quartiles(hot_frames: DataFrame, hot: DataFrame, keys: list[str]) -> Da
     )
     # Range bounds come from sampling, so the ranked values are checkpointed: the slice totals
     # and the value lookup below must see the same partitioning.
-    cumulative = _checkpointed(ranged.withColumn("_cum", F.sum("_cnt").over(upto)))
+    cumulative = checkpointed(ranged.withColumn("_cum", F.sum("_cnt").over(upto)))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -371,7 +350,6 @@ def ttc_quartiles_approx(frames: DataFrame, keys: Keys = ("id",), accuracy: int
 __all__ = [
     "DEFAULT_FENCE_MULTIPLIER",
     "DEFAULT_HOT_ROWS",
-    "TRACK_COLUMNS",
     "filter_ttc_outliers",
     "flagged_branches",
     "mean_kinematics",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators import ingest, messages, risk, summary
 from headway.schemas import RISK_COLUMNS, SUMMARY_COLUMNS, TRACK_COLUMNS
-from headway.sources.tables import data_table
+from headway.sources.tables import checkpointed, data_table
 from headway.sources.tracks import spread_lines
 
 
@@ -107,7 +107,9 @@ def summarize_vehicles_wide_fences(spark: SparkSession, data_dir: str) -> DataFr
 def summarize_vehicles_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle summaries of the valid CSV lines keyed by (file, id), so reused ids stay apart."""
     tracks = ingest.tracks_from_lines(_lines(spark, data_dir), keep=("file",))
-    return summary.summarize_vehicles(tracks, keys=("file", "id"))
+    # Parsed once: the summary reads its input twice (large-vehicle check, then the plan).
+    slim = checkpointed(tracks.select("file", "id", "ttc", "xVelocity", "xAcceleration"))
+    return summary.summarize_vehicles(slim, keys=("file", "id"))
 
 
 def vehicles_above_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,3 +46,24 @@ def ensure_table(spark: SparkSession, table: str, schema) -> None:
     elif spark.catalog.tableExists(table):
         return
     write_table(spark.createDataFrame([], schema), table, mode="append")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder, with its lineage cut.
+
+    For results that several parts of a plan read, when recomputing them would be costly or
+    could differ. On a local master without a checkpoint folder a fresh temporary one is set; a
+    cluster must name a shared folder in ``spark.checkpoint.dir``.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            import tempfile
+
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="headway-checkpoints-"))
+        else:
+            raise ValueError("set spark.checkpoint.dir to a shared folder")
+    return df.checkpoint(eager=True)
