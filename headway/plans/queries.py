@@ -24,7 +24,8 @@ def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_lines(data_table(spark, data_dir, "track_lines").select("file", "line_no", "line"))
+    lines = data_table(spark, data_dir, "track_lines").select("file", "line_no", "line")
+    return spread_lines(lines, keys=("file", "line_no"))
 
 
 def _averages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """``lines`` spread round-robin over the cluster's cores when the source has fewer splits.
+def spread_lines(lines: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """``lines`` spread over the cluster's cores when the source has fewer splits than cores.
 
     Typing lines is CPU-bound. A source with fewer splits than cores (one Parquet row group, one
     compressed CSV file) would otherwise be parsed by a handful of tasks; a large input already
-    has many splits and is left as it is, with no shuffle.
+    has many splits and is left as it is, with no shuffle. With ``keys`` identifying a line, the
+    lines are hash-partitioned on them; otherwise round-robin.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, *keys) if keys else lines.repartition(cores)
 
 
 def read_track_csv(spark: SparkSession, path: str | list[str], with_file: bool = False) -> DataFrame:
