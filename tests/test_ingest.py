@@ -167,9 +167,9 @@ def test_load_and_rerun_replace_tables(spark, scratch):
 def test_plans_stay_in_the_jvm(spark, sf01):
     plan = queries.validate_track_lines(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    counts = queries.ingest_counts_by_file(spark, sf01)
+    counts = ingest.ingest_counts_by_file(spark.read.parquet(f"{sf01}/track_lines.parquet"))
     explained = counts._jdf.queryExecution().executedPlan().toString()
-    assert explained.count("Exchange hashpartitioning") == 1
+    assert explained.count("Exchange") == 1
 
 
 PLAIN_TOKEN = st.text(alphabet="0123456789eE.+- ", max_size=6)
