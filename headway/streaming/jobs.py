@@ -15,9 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from headway.operators.messages import decode_risks, decode_summaries, encode_risks
-from headway.operators.risk import DEFAULT_TOLERANCE, filter_by_risk, project_alerts, score_risk
-from headway.schemas import ALERT_SCHEMA
+from headway.functions.json_messages import decode_json
+from headway.operators.messages import encode_risks
+from headway.operators.risk import (
+    DEFAULT_TOLERANCE,
+    above_tolerance,
+    filter_by_risk,
+    project_alerts,
+    score_risk,
+    usable_risk,
+)
+from headway.schemas import ALERT_SCHEMA, RISK_SCHEMA, SUMMARY_SCHEMA
 from headway.sources.tables import ensure_table, is_path
 from headway.sources.topics import DEFAULT_FORMAT, publish_stream, read_topic_stream
 
@@ -28,9 +36,30 @@ def _since(messages: DataFrame, live_from: dt.datetime | None) -> DataFrame:
     return messages.where(F.col("publish_time") >= F.lit(live_from))
 
 
+SCORING_METRICS = "scoring"
+ALERTING_METRICS = "alerting"
+
+
 def risk_messages(summary_messages: DataFrame) -> DataFrame:
-    """Risk message payloads (``value``) for a batch or stream of summary messages (``value``)."""
-    return encode_risks(score_risk(decode_summaries(summary_messages, payload="value", keep=())))
+    """Risk message payloads (``value``) for a batch or stream of summary messages (``value``).
+
+    Each micro-batch reports, under the observation ``scoring`` in its query progress, how many
+    messages it read, how many were unusable and how many it scored.
+    """
+    decoded = decode_json(summary_messages, "value", SUMMARY_SCHEMA, [], flag="_object")
+    usable = (
+        F.col("_object")
+        & F.col("id").isNotNull()
+        & F.col("average_velocity").isNotNull()
+        & F.col("min_ttc").isNotNull()
+    )
+    observed = decoded.observe(
+        SCORING_METRICS,
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(~usable).alias("unusable"),
+        F.count_if(usable & (F.col("min_ttc") != F.lit(0.0))).alias("scored"),
+    )
+    return encode_risks(score_risk(observed))
 
 
 def start_risk_stream(
@@ -56,9 +85,20 @@ def start_risk_stream(
 
 
 def alert_rows(risk_messages_df: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
-    """Alert-table rows for a batch or stream of risk messages (``value``)."""
-    decoded = decode_risks(risk_messages_df, payload="value", keep=())
-    return project_alerts(filter_by_risk(decoded, tolerance))
+    """Alert-table rows for a batch or stream of risk messages (``value``).
+
+    Each micro-batch reports, under the observation ``alerting``, how many messages it read, how
+    many were unusable and how many became alerts.
+    """
+    decoded = decode_json(risk_messages_df, "value", RISK_SCHEMA, [], flag="_object")
+    usable = F.col("_object") & usable_risk()
+    observed = decoded.observe(
+        ALERTING_METRICS,
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(~usable).alias("unusable"),
+        F.count_if(usable & above_tolerance(tolerance)).alias("alerts"),
+    )
+    return project_alerts(filter_by_risk(observed, tolerance))
 
 
 class _AppendOnce:

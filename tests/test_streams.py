@@ -89,3 +89,22 @@ def test_higher_tolerance_only_removes_alerts(spark, sf01, scratch):
     _finish(start_alert_stream(spark, f"{scratch}/risks", high, 5.0, f"{scratch}/ck2", trigger=ONCE))
     a, b = _canon(read_table(spark, low).collect()), _canon(read_table(spark, high).collect())
     assert not (b - a) and sum(b.values()) < sum(a.values())
+
+
+def test_streams_report_what_they_did(spark, scratch):
+    topic = f"{scratch}/summaries"
+    # Made-up messages: one scored, one without a time to collision, one malformed.
+    payloads = ['{"id":1,"average_velocity":-30.0,"average_acceleration":0.5,"min_ttc":4.0,"max_ttc":9.0}',
+                '{"id":2,"average_velocity":10,"min_ttc":0,"max_ttc":0}', "{bad"]
+    publish(spark.createDataFrame([(v,) for v in payloads], "value string"), topic)
+    scorer = start_risk_stream(spark, topic, f"{scratch}/risks", f"{scratch}/ck1", trigger=ONCE)
+    _finish(scorer)
+    seen = [p["observedMetrics"]["scoring"] for p in scorer.recentProgress if p["observedMetrics"]]
+    assert sum(m["messages"] for m in seen) == 3
+    assert sum(m["unusable"] for m in seen) == 1
+    assert sum(m["scored"] for m in seen) == 1
+    alerter = start_alert_stream(spark, f"{scratch}/risks", f"{scratch}/alerts", 1.0, f"{scratch}/ck2",
+                                 trigger=ONCE)
+    _finish(alerter)
+    seen = [p["observedMetrics"]["alerting"] for p in alerter.recentProgress if p["observedMetrics"]]
+    assert sum(m["alerts"] for m in seen) == 1
