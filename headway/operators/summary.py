@@ -333,6 +333,31 @@ def vehicle_row_counts(
     return _per_vehicle(frames, keys, multiplier, hot_rows, ["rows", "kept"])
 
 
+def large_vehicle_quartiles(
+    frames: DataFrame, keys: Keys = ("id",), share_ppm: int = 10_000
+) -> DataFrame:
+    """Vehicles holding more than ``share_ppm`` parts per million of all rows (1% by default),
+    with their ``rows`` and exact ``q1``, ``q3``, always by the distributed large-vehicle plan.
+
+    A data-quality report: such vehicles are usually tracker placeholders whose rows are
+    detections not tied to a real vehicle.
+    """
+    keys = _keys(keys)
+    total = frames.count()
+    hot = _hot_vehicles(frames, keys, total * share_ppm // 1_000_000)
+    schema = f"{', '.join(f'{k} {t}' for k, t in frames.select(*keys).dtypes)}, rows bigint, q1 double, q3 double"
+    if hot is None:
+        return frames.sparkSession.createDataFrame([], schema)
+    nan = F.lit(float("nan"))
+    quartiles = _hot_quartiles(frames.join(F.broadcast(hot.select(*keys)), keys, "left_semi"), hot, keys)
+    return quartiles.select(
+        *keys,
+        F.col("n").alias("rows"),
+        F.when(F.col("has_nan"), nan).otherwise(F.col("q1")).alias("q1"),
+        F.when(F.col("has_nan"), nan).otherwise(F.col("q3")).alias("q3"),
+    )
+
+
 def ttc_quartiles_approx(frames: DataFrame, keys: Keys = ("id",), accuracy: int = 10_000) -> DataFrame:
     """Approximate q1, q3 per vehicle with rank error at most n / ``accuracy``.
 
@@ -352,6 +377,7 @@ __all__ = [
     "DEFAULT_HOT_ROWS",
     "filter_ttc_outliers",
     "flagged_branches",
+    "large_vehicle_quartiles",
     "mean_kinematics",
     "nonzero_ttc_range",
     "summarize_vehicles",

@@ -70,6 +70,11 @@ def ttc_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.ttc_quartiles_approx(_frames(spark, data_dir))
 
 
+def large_vehicle_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles holding more than 1% of all track rows, with exact time-to-collision quartiles."""
+    return summary.large_vehicle_quartiles(_frames(spark, data_dir))
+
+
 def ttc_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tukey fences on time to collision per vehicle."""
     return summary.ttc_fences(_frames(spark, data_dir))

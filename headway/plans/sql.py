@@ -79,6 +79,13 @@ def _with(body: str, multiplier: str = "1.5") -> str:
 
 TTC_QUARTILES_SQL = _with("SELECT id, q1, q3 FROM quartiles")
 
+LARGE_VEHICLE_QUARTILES_SQL = _with(
+    """
+    SELECT q.id, q.n AS rows, q.q1, q.q3 FROM quartiles q
+    WHERE q.n > (SELECT count(*) FROM vehicle_frames) * 10000 // 1000000
+    """
+)
+
 TTC_FENCES_SQL = _with("SELECT id, q1, q3, iqr, lower, upper FROM fences")
 
 FILTER_TTC_OUTLIERS_SQL = _with(
@@ -140,6 +147,7 @@ WHERE id IS NOT NULL AND average_velocity IS NOT NULL AND min_ttc IS NOT NULL AN
 _BY_NAME = {
     "ttc_quartiles": TTC_QUARTILES_SQL,
     "ttc_fences": TTC_FENCES_SQL,
+    "large_vehicle_quartiles": LARGE_VEHICLE_QUARTILES_SQL,
     "filter_ttc_outliers": FILTER_TTC_OUTLIERS_SQL,
     "vehicle_row_counts": VEHICLE_ROW_COUNTS_SQL,
     "mean_kinematics": MEAN_KINEMATICS_SQL,

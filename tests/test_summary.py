@@ -105,7 +105,7 @@ def test_golden_alerts(spark, golden):
 
 
 @pytest.mark.parametrize("name", [
-    "ttc_quartiles", "ttc_fences", "filter_ttc_outliers", "vehicle_row_counts", "mean_kinematics",
+    "large_vehicle_quartiles", "ttc_quartiles", "ttc_fences", "filter_ttc_outliers", "vehicle_row_counts", "mean_kinematics",
     "nonzero_ttc_range", "summarize_vehicles", "summarize_vehicles_wide_fences", "vehicles_above_risk",
 ])
 @pytest.mark.parametrize("which", ["sf01", "odd"])
