@@ -8,7 +8,8 @@ bare ``NaN``, ``Infinity`` and ``-Infinity`` literals, and the exact strings ``"
 ``"Infinity"`` and ``"-Infinity"``; any other string is null.
 
 Spark's JSON reader additionally accepts the strings ``"+INF"``, ``"+Infinity"`` and ``"-INF"``
-as infinities; the decoder nulls those so that only the spellings above count.
+as infinities, and ignores text after the object's closing brace; the decoder nulls those strings
+and rejects such payloads so that only the forms above count.
 """
 
 from __future__ import annotations
@@ -47,8 +48,15 @@ def decode_json(
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
     raw = F.from_json(F.col(payload), _raw_schema(schema), options)
     typed = F.from_json(F.col(payload), schema, options)
-    parsed = df.select(*keep, raw.alias("_raw"), typed.alias("_typed"))
-    is_object = F.col("_raw").isNotNull() & F.col(f"_raw.{_CORRUPT}").isNull()
+    ends = F.col(payload).rlike(r"\}[ \t\r\n]*$")
+    parsed = df.select(*keep, raw.alias("_raw"), typed.alias("_typed"), ends.alias("_ends_with_brace"))
+    # Spark's reader stops after the first object; text after its closing brace makes the
+    # payload invalid, so the payload must also end with the brace.
+    is_object = (
+        F.col("_raw").isNotNull()
+        & F.col(f"_raw.{_CORRUPT}").isNull()
+        & F.col("_ends_with_brace")
+    )
     values = []
     for f in schema.fields:
         value = F.col(f"_typed.{f.name}")
