@@ -8,8 +8,9 @@ bare ``NaN``, ``Infinity`` and ``-Infinity`` literals, and the exact strings ``"
 ``"Infinity"`` and ``"-Infinity"``; any other string is null.
 
 Spark's JSON reader additionally accepts the strings ``"+INF"``, ``"+Infinity"`` and ``"-INF"``
-as infinities, and ignores text after the object's closing brace; the decoder nulls those strings
-and rejects such payloads so that only the forms above count.
+as infinities, keeps an earlier value when a repeated key's last value does not convert, and
+ignores text after the object's closing brace. The decoder checks each value against the raw
+text of its key's last occurrence and rejects such payloads, so that only the forms above count.
 """
 
 from __future__ import annotations
@@ -19,7 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _CORRUPT = "_corrupt_record"
-_EXTRA_INFINITY_SPELLINGS = ["+INF", "+Infinity", "-INF"]
+# Raw text of a double field that stands for NaN or an infinity: the exact strings, and the bare
+# literals (which the reader reports in quotes).
+_SPECIAL_DOUBLES = ["NaN", "Infinity", "-Infinity", '"NaN"', '"Infinity"', '"-Infinity"']
+_JSON_NUMBER = r"^-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$"
 
 
 def encode_json(*columns: str) -> Column:
@@ -59,10 +63,15 @@ def decode_json(
     )
     values = []
     for f in schema.fields:
-        value = F.col(f"_typed.{f.name}")
+        # The typed value must agree with the raw text of the key's last occurrence: the reader
+        # keeps an earlier value when a repeated key's last value fails to convert.
+        value, raw = F.col(f"_typed.{f.name}"), F.col(f"_raw.{f.name}")
         if isinstance(f.dataType, T.DoubleType):
-            value = F.when(~F.col(f"_raw.{f.name}").isin(_EXTRA_INFINITY_SPELLINGS), value)
-        values.append(value.alias(f.name))
+            number = raw.rlike(_JSON_NUMBER) & (raw.try_cast("double") == value)
+            agrees = raw.isin(_SPECIAL_DOUBLES) | number
+        else:
+            agrees = (raw == value.cast("string")) | ((raw == F.lit("-0")) & (value == F.lit(0)))
+        values.append(F.when(agrees, value).alias(f.name))
     if flag is not None:
         return parsed.select(*keep, is_object.alias(flag), *values)
     # A generator rather than a filter: the optimizer would push a filter below the projection
