@@ -108,3 +108,19 @@ def test_streams_report_what_they_did(spark, scratch):
     _finish(alerter)
     seen = [p["observedMetrics"]["alerting"] for p in alerter.recentProgress if p["observedMetrics"]]
     assert sum(m["alerts"] for m in seen) == 1
+
+
+def test_catalog_tables_for_batch_and_alerts(spark, sf01, scratch):
+    from headway.plans.batch import build_summary_table
+
+    summaries = build_summary_table(spark, f"{sf01}/vehicle_frames.parquet", "vehicle_data_averages_test")
+    assert spark.catalog.tableExists("vehicle_data_averages_test")
+    assert summaries.count() == spark.read.parquet(f"{sf01}/vehicle_frames.parquet").select("id").distinct().count()
+    publish_summary_table(spark, "vehicle_data_averages_test", f"{scratch}/summaries")
+    _finish(start_risk_stream(spark, f"{scratch}/summaries", f"{scratch}/risks", f"{scratch}/ck1", trigger=ONCE))
+    _finish(start_alert_stream(spark, f"{scratch}/risks", "risk_results_test", 1.0, f"{scratch}/ck2", trigger=ONCE))
+    alerts = _canon(spark.table("risk_results_test").collect())
+    expected = _canon(risk.alerts_from_summaries(spark.table("vehicle_data_averages_test")).collect())
+    assert alerts == expected and sum(alerts.values()) > 0
+    spark.sql("DROP TABLE vehicle_data_averages_test")
+    spark.sql("DROP TABLE risk_results_test")
