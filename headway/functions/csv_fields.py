@@ -13,9 +13,11 @@ The rules are those of Python's ``csv`` reader with the default dialect followed
   letter case. Everything else (``3.0`` as an integer, ``1_000``, non-ASCII digits, hexadecimal,
   ``d``/``f`` suffixes, empty fields) is invalid and types as null.
 
-Everything here is a built-in Spark expression, so it runs inside whole-stage code generation
-on the executors. Lines without a quote, almost all of them, take a plain ``split``; only quoted
-lines go through the regular expression.
+Everything here is a built-in Spark expression evaluated on the executors. Lines without a
+quote, almost all of them, are split with a plain ``split``; only quoted lines go through the
+field regular expression. Lines made only of digits, signs, points, exponents, commas and spaces
+are typed by Spark's casts after one character-class check; the per-field checks run only for
+the other lines.
 """
 
 from __future__ import annotations

@@ -158,8 +158,9 @@ def flagged_branches(
     """Rows of ``frames`` with q1, q3, iqr, lower, upper and ``keep``, as disjoint branches.
 
     The first branch holds ordinary vehicles, already hash-partitioned by the keys, so an
-    aggregate on the keys adds no exchange; the second, present unless ``hot_rows`` is None,
-    holds the hot vehicles. Callers aggregate each branch and union the results.
+    aggregate on the keys adds no exchange; the second, present only when some vehicle has more
+    than ``hot_rows`` rows, holds those vehicles. Callers aggregate each branch and union the
+    results. ``hot_rows=None`` plans every vehicle the ordinary way.
     """
     keys = _keys(keys)
     fences = _fence_columns(multiplier)
