@@ -47,24 +47,27 @@ def _keys(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def _any_nan() -> Column:
+    return F.count_if(F.isnan("ttc")) > F.lit(0)
+
+
 def vehicle_stats(frames: DataFrame, keys: Keys = ("id",)) -> DataFrame:
     """Per vehicle: ``n`` rows and ``has_nan``, whether any ``ttc`` is NaN. Partial aggregate."""
     keys = _keys(keys)
-    return frames.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.isnan("ttc")).alias("has_nan")
-    )
+    return frames.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), _any_nan().alias("has_nan"))
 
 
 def _hot_vehicles(frames: DataFrame, keys: list[str], hot_rows: int | None) -> DataFrame | None:
-    """Keys, ``n`` and ``has_nan`` of the vehicles with more than ``hot_rows`` rows, or None.
+    """Keys and ``n`` of the vehicles with more than ``hot_rows`` rows, or None.
 
     At most ``total rows / hot_rows`` vehicles qualify, so the list is collected (one partial
-    aggregate over the key and ``ttc`` columns) and every broadcast of it is bounded. When no
-    vehicle qualifies, callers plan the ordinary path alone.
+    count over the key columns) and every broadcast of it is bounded. When no vehicle
+    qualifies, callers plan the ordinary path alone.
     """
     if hot_rows is None:
         return None
-    stats = vehicle_stats(frames, keys).where(F.col("n") > F.lit(hot_rows))
+    counts = frames.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    stats = counts.where(F.col("n") > F.lit(hot_rows))
     rows = stats.collect()
     if not rows:
         return None
@@ -79,7 +82,8 @@ def _interpolate(n: Column, p: float, a: Column, b: Column) -> Column:
 
 
 def _hot_quartiles(hot_frames: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
-    """Exact q1, q3 of hot vehicles from a distributed sort; one row per hot vehicle."""
+    """Exact q1, q3 (and ``n``, ``has_nan``) of hot vehicles from a distributed sort; one row per
+    hot vehicle. ``hot`` holds their keys and row counts ``n``."""
     partitions = int(hot_frames.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = hot_frames.groupBy(*keys, "ttc").agg(F.count(F.lit(1)).alias("_cnt"))
     ranged = counted.repartitionByRange(partitions, *keys, "ttc").withColumn(
@@ -88,9 +92,10 @@ def _hot_quartiles(hot_frames: DataFrame, hot: DataFrame, keys: list[str]) -> Da
     upto = Window.partitionBy("_pid", *keys).orderBy("ttc").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    # Range bounds come from sampling, so the ranked values are checkpointed: the slice totals
-    # and the value lookup below must see the same partitioning.
+    # Range bounds come from sampling, so the ranked values are written out once: the slice
+    # totals and the value lookup below must see the same partitioning.
     cumulative = checkpointed(ranged.withColumn("_cum", F.sum("_cnt").over(upto)))
+    nan_flags = cumulative.groupBy(*keys).agg(_any_nan().alias("has_nan"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -119,7 +124,7 @@ def _hot_quartiles(hot_frames: DataFrame, hot: DataFrame, keys: list[str]) -> Da
         .groupBy(*keys)
         .agg(*[F.max(F.when(F.col("which") == w, F.col("ttc"))).alias(w) for w in ("a1", "b1", "a3", "b3")])
     )
-    return hot.join(picked, keys).select(
+    return hot.join(picked, keys).join(nan_flags, keys).select(
         *keys,
         "n",
         "has_nan",
@@ -170,7 +175,7 @@ def flagged_branches(
         q = F.percentile("ttc", F.array(F.lit(Q1), F.lit(Q3)))
         return (
             rows.withColumn("_q", q.over(whole))
-            .withColumn("has_nan", F.max(F.isnan("ttc")).over(whole))
+            .withColumn("has_nan", F.count_if(F.isnan("ttc")).over(whole) > F.lit(0))
             .withColumn("_q1", F.col("_q")[0])
             .withColumn("_q3", F.col("_q")[1])
         )
@@ -217,7 +222,7 @@ def ttc_quartiles(
     def cold_rows(rows: DataFrame) -> DataFrame:
         agg = rows.groupBy(*keys).agg(
             F.percentile("ttc", F.array(F.lit(Q1), F.lit(Q3))).alias("_q"),
-            F.max(F.isnan("ttc")).alias("has_nan"),
+            _any_nan().alias("has_nan"),
         )
         return finish(agg.select(*keys, "has_nan", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")))
 

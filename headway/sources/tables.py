@@ -48,22 +48,34 @@ def ensure_table(spark: SparkSession, table: str, schema) -> None:
     write_table(spark.createDataFrame([], schema), table, mode="append")
 
 
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables: the session's checkpoint folder.
+
+    On a local master without one, a fresh temporary folder is used; a cluster must name a
+    shared folder in ``spark.checkpoint.dir``.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        return folder
+    if sc.master.startswith("local"):
+        import tempfile
+
+        folder = tempfile.mkdtemp(prefix="headway-checkpoints-")
+        sc.setCheckpointDir(folder)
+        return sc.getCheckpointDir()
+    raise ValueError("set spark.checkpoint.dir to a shared folder")
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the session's checkpoint folder, with its lineage cut.
+    """``df`` written as a Parquet table under the checkpoint folder and read back.
 
-    For results that several parts of a plan read, when recomputing them would be costly or
-    could differ. On a local master without a checkpoint folder a fresh temporary one is set; a
-    cluster must name a shared folder in ``spark.checkpoint.dir``.
+    Cuts the lineage of results that several parts of a plan read, when recomputing them would
+    be costly or could differ (for example when they depend on sampled range bounds). The table
+    survives the loss of any executor, unlike cached blocks.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
-        elif sc.master.startswith("local"):
-            import tempfile
-
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="headway-checkpoints-"))
-        else:
-            raise ValueError("set spark.checkpoint.dir to a shared folder")
-    return df.checkpoint(eager=True)
+    import uuid
+
+    path = f"{checkpoint_folder(df.sparkSession).rstrip('/')}/headway-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
