@@ -40,16 +40,25 @@ def read_topic(
     return _as_messages(reader.load(), fmt)
 
 
+def _ensure_folder(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        fs.mkdirs(path)
+
+
 def read_topic_stream(
     spark: SparkSession, topic: str, fmt: str = DEFAULT_FORMAT, options: dict | None = None
 ) -> DataFrame:
     """The topic as an unbounded stream of messages: ``value``, ``publish_time``.
 
     A file topic is read from its earliest file, so a replay is deterministic; pass
-    ``{"maxFilesPerTrigger": n}`` to bound each micro-batch.
+    ``{"maxFilesPerTrigger": n}`` to bound each micro-batch. A topic folder that does not exist
+    yet (its publisher has not started) is created empty, so a consumer can start first.
     """
     reader = spark.readStream.format(fmt).options(**(options or {}))
     if fmt != "kafka":
+        _ensure_folder(spark, topic)
         return _as_messages(reader.schema(TOPIC_SCHEMA).load(topic), fmt)
     return _as_messages(reader.load(), fmt)
 
