@@ -97,23 +97,30 @@ def is_plain_track_line(line: Column) -> Column:
     return line.rlike(PLAIN_LINE)
 
 
-def _plain_field(fields: Column, position: int) -> Column:
-    # Spark's cast trims the spaces and refuses every malformed token of a plain line (3.0 or
-    # 1e3 as an integer, a lone sign or point, a missing exponent, an integer past 64 bits).
-    token = F.get(fields, position)
-    return token.try_cast(TRACK_FIELDS[position][1])
-
-
-def typed_track_columns(fields: Column, line: Column | None = None) -> list[Column]:
-    """The 25 Track columns, named and typed, from an array of raw fields.
-
-    With the raw ``line``, lines that pass ``is_plain_track_line`` are typed by plain casts and
-    only the others go through the per-field rules; the result is the same.
-    """
-    if line is None:
-        return [typed_field(fields, k).alias(name) for k, (name, _) in enumerate(TRACK_FIELDS)]
-    plain = is_plain_track_line(line)
+_INTEGER_POSITIONS = [k for k, (_, kind) in enumerate(TRACK_FIELDS) if kind == "bigint"]
+
+
+def _normal_token(token: Column, position: Column) -> Column:
+    # The token trimmed and in a spelling Spark's cast reads, or null when it breaks the rules.
+    trimmed = trim_token(token)
+    as_integer = F.when(trimmed.rlike(INTEGER_TOKEN), trimmed)
+    as_float = F.when(trimmed.rlike(FLOAT_TOKEN), F.regexp_replace(trimmed, _SIGNED_NAN, "nan"))
+    return F.when(position.isin(_INTEGER_POSITIONS), as_integer).otherwise(as_float)
+
+
+def normalized_fields(fields: Column, line: Column) -> Column:
+    """For a line that is not plain, its fields trimmed and with invalid tokens nulled; for a
+    plain line, null (its fields are used as they are). Compute it once per line, in a
+    projection of its own, and pass it to ``track_columns_from``."""
+    return F.when(~is_plain_track_line(line), F.transform(fields, _normal_token))
+
+
+def track_columns_from(fields: Column, normalized: Column) -> list[Column]:
+    """The 25 Track columns from the raw fields and ``normalized_fields``: one cast each."""
     return [
-        F.when(plain, _plain_field(fields, k)).otherwise(typed_field(fields, k)).alias(name)
-        for k, (name, _) in enumerate(TRACK_FIELDS)
+        F.when(normalized.isNull(), F.get(fields, k))
+        .otherwise(F.get(normalized, k))
+        .try_cast(kind)
+        .alias(name)
+        for k, (name, kind) in enumerate(TRACK_FIELDS)
     ]

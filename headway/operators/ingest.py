@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headway.functions.csv_fields import split_csv_line, typed_track_columns
+from headway.functions.csv_fields import normalized_fields, split_csv_line, track_columns_from
 from headway.schemas import TRACK_COLUMNS, TRACK_FIELD_COUNT
 
 
@@ -29,16 +29,27 @@ def split_track_lines(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_n
     )
 
 
-def type_track_fields(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_no")) -> DataFrame:
-    """Each non-empty line's first 25 fields typed by position, null where missing or invalid."""
+def _typed(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """``keep`` columns, the field count ``_n`` and the 25 typed Track columns of each line.
+
+    Three projections: split; normalize the fields of lines that are not plain (once per line,
+    kept apart so the optimizer does not copy it into every column); then one cast per column.
+    """
     fields = split_csv_line(F.col("line"))
-    return (
-        lines.where(F.col("line") != "")
-        .select(*keep, "line", fields.alias("fields"))
-        .select(*keep, *typed_track_columns(F.col("fields"), F.col("line")))
+    split = lines.select(*keep, "line", fields.alias("fields"))
+    normalized = split.select(
+        *keep, "fields", normalized_fields(F.col("fields"), F.col("line")).alias("_norm")
+    )
+    return normalized.select(
+        *keep, F.size("fields").alias("_n"), *track_columns_from(F.col("fields"), F.col("_norm"))
     )
 
 
+def type_track_fields(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_no")) -> DataFrame:
+    """Each non-empty line's first 25 fields typed by position, null where missing or invalid."""
+    return _typed(lines.where(F.col("line") != ""), keep).drop("_n")
+
+
 def _all_typed(n_fields: Column) -> Column:
     check = n_fields >= TRACK_FIELD_COUNT
     for name in TRACK_COLUMNS:
@@ -48,10 +59,7 @@ def _all_typed(n_fields: Column) -> Column:
 
 def validate_track_lines(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_no")) -> DataFrame:
     """Every line, empty ones included, with ``valid``: whether it is a Track record."""
-    fields = split_csv_line(F.col("line"))
-    typed = lines.select(*keep, "line", fields.alias("fields")).select(
-        *keep, F.size("fields").alias("_n"), *typed_track_columns(F.col("fields"), F.col("line"))
-    )
+    typed = _typed(lines, keep)
     return typed.select(*keep, F.coalesce(_all_typed(F.col("_n")), F.lit(False)).alias("valid"))
 
 
@@ -62,10 +70,7 @@ def tracks_from_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     than a filter, because the optimizer would push a filter below the projection and type every
     field twice.
     """
-    fields = split_csv_line(F.col("line"))
-    typed = lines.select(*keep, "line", fields.alias("fields")).select(
-        *keep, F.size("fields").alias("_n"), *typed_track_columns(F.col("fields"), F.col("line"))
-    )
+    typed = _typed(lines, keep)
     row = F.struct(*keep, *TRACK_COLUMNS)
     return typed.select(F.inline(F.when(_all_typed(F.col("_n")), F.array(row)).otherwise(F.array())))
 
