@@ -23,7 +23,7 @@ def test_command_line_chain(spark, scratch):
         f.write("\n".join(LINES) + "\n")
     tracks, summaries = f"{scratch}/t/tracks", f"{scratch}/t/summaries"
     assert main(["batch", "--input", f"{scratch}/csv", "--output-table", tracks,
-                 "--output-table2", summaries]) == 0
+                 "--output-table2", summaries, "--hot-rows", "2"]) == 0
     assert main(["publish", "--table", summaries, "--topic", f"{scratch}/topics/vehicle_data"]) == 0
     assert main(["risk-stream", "--input-topic", f"{scratch}/topics/vehicle_data",
                  "--output-topic", f"{scratch}/topics/risk", "--checkpoint", f"{scratch}/ck/risk",
