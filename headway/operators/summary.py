@@ -37,6 +37,10 @@ from headway.sources.tables import checkpointed
 DEFAULT_FENCE_MULTIPLIER = 1.5
 # Vehicles with more rows than this take the distributed quartile plan.
 DEFAULT_HOT_ROWS = 2_000_000
+# At most this many of the largest such vehicles do, which bounds every broadcast of their keys,
+# quartile targets and fences whatever the threshold; any others stay on the ordinary plan,
+# which is exact for a vehicle of any size.
+MAX_HOT_VEHICLES = 100_000
 # Quartile positions as fractions of (n - 1).
 Q1, Q3 = 0.25, 0.75
 
@@ -58,16 +62,16 @@ def vehicle_stats(frames: DataFrame, keys: Keys = ("id",)) -> DataFrame:
 
 
 def _hot_vehicles(frames: DataFrame, keys: list[str], hot_rows: int | None) -> DataFrame | None:
-    """Keys and ``n`` of the vehicles with more than ``hot_rows`` rows, or None.
+    """Keys and ``n`` of the largest vehicles with more than ``hot_rows`` rows, or None.
 
-    At most ``total rows / hot_rows`` vehicles qualify, so the list is collected (one partial
-    count over the key columns) and every broadcast of it is bounded. When no vehicle
-    qualifies, callers plan the ordinary path alone.
+    One partial count over the key columns, then the top ``MAX_HOT_VEHICLES`` by size are
+    collected (at most ``total rows / hot_rows`` qualify in any case), so every broadcast of the
+    list is bounded. When no vehicle qualifies, callers plan the ordinary path alone.
     """
     if hot_rows is None:
         return None
     counts = frames.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    stats = counts.where(F.col("n") > F.lit(hot_rows))
+    stats = counts.where(F.col("n") > F.lit(hot_rows)).orderBy(F.desc("n")).limit(MAX_HOT_VEHICLES)
     rows = stats.collect()
     if not rows:
         return None
