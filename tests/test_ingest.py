@@ -186,3 +186,16 @@ def test_plain_line_casts_match_the_token_rules(spark, rows):
             assert typed[i] == type_line(line), line
     valid = {r.line_no: r.valid for r in ingest.validate_track_lines(df, keep=("line_no",)).collect()}
     assert valid == {i: line_is_valid(line) for i, line in enumerate(lines)}
+
+
+def test_single_field_typing_matches_the_rules(spark, edge_lines):
+    from pyspark.sql import functions as F
+
+    from headway.functions.csv_fields import split_csv_line, typed_field
+
+    fields = edge_lines.select("line_no", "line", split_csv_line(F.col("line")).alias("f"))
+    typed = fields.select("line", *[typed_field(F.col("f"), k).alias(f"c{k}") for k in range(25)])
+    for r in typed.collect():
+        got = [("nan" if isinstance(v, float) and math.isnan(v) else v) for v in list(r)[1:]]
+        want = [("nan" if isinstance(v, float) and math.isnan(v) else v) for v in type_line(r.line)]
+        assert got == want, r.line
