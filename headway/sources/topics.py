@@ -22,6 +22,13 @@ from headway.schemas import TOPIC_SCHEMA
 DEFAULT_FORMAT = "parquet"
 
 
+def _outgoing(messages: DataFrame, fmt: str) -> DataFrame:
+    # A Kafka broker stamps its own time; a file topic records the publish time itself.
+    if fmt == "kafka":
+        return messages.select("value")
+    return messages.select("value", F.current_timestamp().alias("publish_time"))
+
+
 def _as_messages(df: DataFrame, fmt: str) -> DataFrame:
     if fmt == "kafka":
         return df.select(F.col("value").cast("string").alias("value"),
@@ -71,8 +78,7 @@ def publish(
     Every task writes its own partition of the messages, so publishing is as parallel as the
     DataFrame; nothing passes through the driver.
     """
-    out = messages.select("value", F.current_timestamp().alias("publish_time"))
-    writer = out.write.format(fmt).options(**(options or {}))
+    writer = _outgoing(messages, fmt).write.format(fmt).options(**(options or {}))
     if fmt == "kafka":
         writer.save()
     else:
@@ -93,9 +99,8 @@ def publish_stream(
     The checkpoint records which input each micro-batch read and the sink's commit log which
     batches were written, so a restart neither repeats nor skips messages.
     """
-    out = messages.select("value", F.current_timestamp().alias("publish_time"))
     writer = (
-        out.writeStream.format(fmt)
+        _outgoing(messages, fmt).writeStream.format(fmt)
         .options(**(options or {}))
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
