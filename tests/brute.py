@@ -109,3 +109,36 @@ RISK_FIELDS = {"id": "int", "risk": "float", "average_velocity": "float", "min_t
 
 def is_nan(v) -> bool:
     return isinstance(v, float) and math.isnan(v)
+
+
+def summarize(rows, multiplier: float = 1.5) -> dict:
+    """id -> (kept, average_velocity, average_acceleration, min_ttc, max_ttc) for rows of
+    (id, ttc, xVelocity, xAcceleration), by the summary rule stated row by row."""
+    by_id: dict = {}
+    for vid, ttc, vel, acc in rows:
+        by_id.setdefault(vid, []).append((ttc, vel, acc))
+    out = {}
+    for vid, group in by_id.items():
+        values = sorted(t for t, _, _ in group)
+        n = len(values)
+
+        def quartile(p):
+            pos = p * (n - 1)
+            lo, hi = math.floor(pos), math.ceil(pos)
+            a, b = values[lo], values[hi]
+            return a if lo == hi or a == b else (hi - pos) * a + (pos - lo) * b
+
+        if any(math.isnan(t) for t, _, _ in group):
+            q1 = q3 = math.nan
+        else:
+            q1, q3 = quartile(0.25), quartile(0.75)
+        lower, upper = q1 - multiplier * (q3 - q1), q3 + multiplier * (q3 - q1)
+        kept = [(t, v, a) for t, v, a in group if lower <= t <= upper and t >= 0]
+        nonzero = [t for t, _, _ in kept if t != 0]
+        if kept:
+            out[vid] = (len(kept), sum(v for _, v, _ in kept) / len(kept),
+                        sum(a for _, _, a in kept) / len(kept),
+                        min(nonzero) if nonzero else 0.0, max(nonzero) if nonzero else 0.0)
+        else:
+            out[vid] = (0, 0.0, 0.0, 0.0, 0.0)
+    return out

@@ -4,6 +4,8 @@ import math
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from compare import assert_same_rows, duckdb_rows
 from headway.operators import summary
@@ -193,3 +195,28 @@ def test_ordinary_vehicles_take_one_exchange(spark, sf01):
     plan = summary.summarize_vehicles(frames, hot_rows=None)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Python" not in plan
+
+
+TTC = st.one_of(
+    st.sampled_from([0.0, -0.0, -1.5, 2.25, 3.0, 7.5, 100.0, float("nan")]),
+    st.integers(-500, 5000).map(lambda x: x / 100),
+)
+ROW = st.tuples(st.integers(1, 4), TTC, st.integers(-40, 40).map(float), st.integers(-8, 8).map(lambda x: x / 4))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(ROW, min_size=1, max_size=120), st.sampled_from([None, 3]))
+def test_summaries_match_the_rule_on_random_tracks(spark, rows, hot_rows):
+    from brute import summarize
+
+    df = spark.createDataFrame(rows, "id bigint, ttc double, xVelocity double, xAcceleration double")
+    got = {r.id: r for r in summary.mean_kinematics(df, hot_rows=hot_rows).collect()}
+    ranges = {r.id: r for r in summary.nonzero_ttc_range(df, hot_rows=hot_rows).collect()}
+    want = summarize(rows)
+    assert set(got) == set(want)
+    for vid, (kept, vel, acc, lo, hi) in want.items():
+        assert got[vid].kept == kept, vid
+        assert got[vid].average_velocity == pytest.approx(vel, rel=1e-12, abs=1e-12), vid
+        assert got[vid].average_acceleration == pytest.approx(acc, rel=1e-12, abs=1e-12), vid
+        assert (ranges[vid].min_ttc, ranges[vid].max_ttc) == (lo, hi), vid
+        assert (lo == 0 and hi == 0) or 0 < lo <= hi
