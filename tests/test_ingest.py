@@ -199,3 +199,20 @@ def test_single_field_typing_matches_the_rules(spark, edge_lines):
         got = [("nan" if isinstance(v, float) and math.isnan(v) else v) for v in list(r)[1:]]
         want = [("nan" if isinstance(v, float) and math.isnan(v) else v) for v in type_line(r.line)]
         assert got == want, r.line
+
+
+WIDE_TOKEN = st.text(alphabet='0123456789.eE+-, "_xnaifNAIty\t　 ', max_size=7)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.lists(WIDE_TOKEN, min_size=24, max_size=26), min_size=1, max_size=200))
+def test_typing_matches_the_rules_on_mixed_lines(spark, rows):
+    lines = [",".join(tokens) for tokens in rows]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_no bigint, line string")
+    typed = {r[0]: list(r[1:]) for r in ingest.type_track_fields(df, keep=("line_no",)).collect()}
+    for i, line in enumerate(lines):
+        if line == "":
+            continue
+        got = [("nan" if isinstance(v, float) and math.isnan(v) else v) for v in typed[i]]
+        want = [("nan" if isinstance(v, float) and math.isnan(v) else v) for v in type_line(line)]
+        assert got == want, line
