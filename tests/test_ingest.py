@@ -201,7 +201,7 @@ def test_single_field_typing_matches_the_rules(spark, edge_lines):
         assert got == want, r.line
 
 
-WIDE_TOKEN = st.text(alphabet='0123456789.eE+-, "_xnaifNAIty\t　 ', max_size=7)
+WIDE_TOKEN = st.text(alphabet='0123456789.eE+-, "_xnaifNAIty\t\u3000\u00a0', max_size=7)
 
 
 @settings(max_examples=15, deadline=None)
