@@ -47,6 +47,8 @@ def main(argv: list[str] | None = None) -> int:
         s.add_argument("--input-topic", required=True)
         s.add_argument("--checkpoint", required=True, help="folder for this query's progress")
         s.add_argument("--once", action="store_true", help="process what is available, then stop")
+        s.add_argument("--trigger-seconds", type=float, default=None,
+                       help="start a micro-batch at this interval (default: as soon as the last ends)")
         if name == "risk-stream":
             s.add_argument("--output-topic", required=True)
         else:
@@ -67,7 +69,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "publish":
         publish_summary_table(spark, args.table, args.topic, args.topic_format, _options(args.topic_option))
         return 0
-    trigger = {"availableNow": True} if args.once else None
+    if args.once:
+        trigger = {"availableNow": True}
+    elif args.trigger_seconds:
+        trigger = {"processingTime": f"{args.trigger_seconds} seconds"}
+    else:
+        trigger = None
     options = _options(args.topic_option)
     if args.command == "risk-stream":
         query = start_risk_stream(spark, args.input_topic, args.output_topic, args.checkpoint, trigger,
