@@ -17,10 +17,12 @@ key, a whole-partition window for the quartiles, and an aggregate that reuses th
 Vehicles with more than ``hot_rows`` rows (the tracker's placeholder id holds a tenth of all rows)
 are found first by one partial aggregate; at most ``total rows / hot_rows`` of them exist, so
 their keys are collected and broadcast. When there are none the plan is the ordinary one alone.
-Hot vehicles' quartiles come from a range-partitioned sort of their distinct ``ttc`` values with
-multiplicities, so a hot vehicle is spread over many tasks and repeated values are combined
-map-side before any shuffle; the order statistics are then read off by prefix sums over the
-slices, from a checkpoint so that both uses see one sampling of the range bounds. Their fences
+Hot vehicles' distinct ``ttc`` values with multiplicities are computed once (repeats combined
+map-side before any shuffle) and written out. A vehicle with at most ``MAX_DISTINCT_PER_TASK``
+distinct values gets its quartiles from one frequency-weighted ``percentile`` aggregate; one with
+more, from a range-partitioned sort of its values, so it is spread over many tasks, and prefix
+sums over the slices, read from a written table so that both uses see one sampling of the range
+bounds. Their fences
 (a few rows per hot vehicle) are broadcast back to the rows, and every aggregate over them is a
 partial aggregate. No task ever holds all rows of a hot vehicle.
 """
@@ -31,6 +33,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from headway.sources.tables import checkpointed
 
@@ -41,6 +44,9 @@ DEFAULT_HOT_ROWS = 2_000_000
 # quartile targets and fences whatever the threshold; any others stay on the ordinary plan,
 # which is exact for a vehicle of any size.
 MAX_HOT_VEHICLES = 100_000
+# A hot vehicle with at most this many distinct ttc values gets its quartiles from one
+# frequency-weighted aggregate; one with more, from a distributed sort.
+MAX_DISTINCT_PER_TASK = 1_000_000
 # Quartile positions as fractions of (n - 1).
 Q1, Q3 = 0.25, 0.75
 
@@ -86,11 +92,51 @@ def _interpolate(n: Column, p: float, a: Column, b: Column) -> Column:
 
 
 def _hot_quartiles(hot_frames: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
-    """Exact q1, q3 (and ``n``, ``has_nan``) of hot vehicles from a distributed sort; one row per
-    hot vehicle. ``hot`` holds their keys and row counts ``n``."""
-    partitions = int(hot_frames.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counted = hot_frames.groupBy(*keys, "ttc").agg(F.count(F.lit(1)).alias("_cnt"))
-    ranged = counted.repartitionByRange(partitions, *keys, "ttc").withColumn(
+    """Exact ``q1``, ``q3`` with ``n`` and ``has_nan`` of hot vehicles; one row per hot vehicle.
+
+    ``hot`` holds their keys and row counts ``n``. Their distinct ``ttc`` values with counts are
+    computed once (repeats combined map-side) and written out. Vehicles with at most
+    ``MAX_DISTINCT_PER_TASK`` distinct values take a frequency-weighted ``percentile``: one
+    aggregate whose final task holds only those distinct values. Vehicles with more take a
+    range-partitioned sort of the values with prefix sums over the slices.
+    """
+    spark = hot_frames.sparkSession
+    counted = checkpointed(hot_frames.groupBy(*keys, "ttc").agg(F.count(F.lit(1)).alias("_cnt")))
+    # One row per hot vehicle, so collecting it is bounded like the hot list itself.
+    distinct = counted.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_distinct"), _any_nan().alias("has_nan")
+    ).collect()
+    few = [r for r in distinct if r["_distinct"] <= MAX_DISTINCT_PER_TASK]
+    many = [r for r in distinct if r["_distinct"] > MAX_DISTINCT_PER_TASK]
+    schema = counted.select(*keys).schema.add("_distinct", T.LongType()).add("has_nan", T.BooleanType())
+    parts = []
+    if few:
+        few_keys = spark.createDataFrame(few, schema)
+        weighted = F.percentile("ttc", F.array(F.lit(Q1), F.lit(Q3)), F.col("_cnt"))
+        quartiles = (
+            counted.join(F.broadcast(few_keys.select(*keys)), keys, "left_semi")
+            .groupBy(*keys)
+            .agg(weighted.alias("_q"))
+        )
+        parts.append(
+            hot.join(F.broadcast(few_keys), keys).join(quartiles, keys).select(
+                *keys, "n", "has_nan", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")
+            )
+        )
+    if many:
+        many_keys = spark.createDataFrame(many, schema)
+        parts.append(_sorted_quartiles(counted, hot.join(F.broadcast(many_keys), keys), keys))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+def _sorted_quartiles(counted: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    """Exact q1, q3 from distinct values with counts, by a range-partitioned sort."""
+    partitions = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = counted.join(F.broadcast(hot.select(*keys)), keys, "left_semi")
+    ranged = values.repartitionByRange(partitions, *keys, "ttc").withColumn(
         "_pid", F.spark_partition_id()
     )
     upto = Window.partitionBy("_pid", *keys).orderBy("ttc").rowsBetween(
@@ -99,7 +145,6 @@ def _hot_quartiles(hot_frames: DataFrame, hot: DataFrame, keys: list[str]) -> Da
     # Range bounds come from sampling, so the ranked values are written out once: the slice
     # totals and the value lookup below must see the same partitioning.
     cumulative = checkpointed(ranged.withColumn("_cum", F.sum("_cnt").over(upto)))
-    nan_flags = cumulative.groupBy(*keys).agg(_any_nan().alias("has_nan"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -128,7 +173,7 @@ def _hot_quartiles(hot_frames: DataFrame, hot: DataFrame, keys: list[str]) -> Da
         .groupBy(*keys)
         .agg(*[F.max(F.when(F.col("which") == w, F.col("ttc"))).alias(w) for w in ("a1", "b1", "a3", "b3")])
     )
-    return hot.join(picked, keys).join(nan_flags, keys).select(
+    return hot.join(picked, keys).select(
         *keys,
         "n",
         "has_nan",

@@ -220,3 +220,30 @@ def test_summaries_match_the_rule_on_random_tracks(spark, rows, hot_rows):
         assert got[vid].average_acceleration == pytest.approx(acc, rel=1e-12, abs=1e-12), vid
         assert (ranges[vid].min_ttc, ranges[vid].max_ttc) == (lo, hi), vid
         assert (lo == 0 and hi == 0) or 0 < lo <= hi
+
+
+@pytest.fixture()
+def sorted_tier(monkeypatch):
+    """Large vehicles take the range-sorted tier whatever their number of distinct values."""
+    monkeypatch.setattr(summary, "MAX_DISTINCT_PER_TASK", 1)
+
+
+def test_golden_vehicles_through_the_sorted_tier(golden, sorted_tier):
+    test_golden_vehicles(golden, 2)
+
+
+@pytest.mark.parametrize("name", ["ttc_quartiles", "summarize_vehicles", "vehicle_row_counts"])
+def test_sorted_tier_matches_reference_sql(spark, odd, name, sorted_tier):
+    test_hot_vehicle_plan_matches_reference_sql(spark, odd, name)
+
+
+def test_sorted_tier_on_random_heavy_vehicle(spark, sorted_tier):
+    test_hot_plan_on_random_heavy_vehicle(spark)
+
+
+def test_both_tiers_in_one_plan(spark, odd, monkeypatch):
+    """Vehicles with few distinct values take the weighted tier and the others the sorted one."""
+    frames = spark.read.parquet(f"{odd}/vehicle_frames.parquet")
+    monkeypatch.setattr(summary, "MAX_DISTINCT_PER_TASK", 200)
+    actual = [tuple(r) for r in summary.summarize_vehicles(frames, hot_rows=150).collect()]
+    assert_same_rows(actual, duckdb_rows(odd, reference_sql("summarize_vehicles")))
