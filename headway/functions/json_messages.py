@@ -8,9 +8,10 @@ bare ``NaN``, ``Infinity`` and ``-Infinity`` literals, and the exact strings ``"
 ``"Infinity"`` and ``"-Infinity"``; any other string is null.
 
 Spark's JSON reader additionally accepts the strings ``"+INF"``, ``"+Infinity"`` and ``"-INF"``
-as infinities, keeps an earlier value when a repeated key's last value does not convert, and
-ignores text after the object's closing brace. The decoder checks each value against the raw
-text of its key's last occurrence and rejects such payloads, so that only the forms above count.
+as infinities and a bare ``+Infinity``, keeps an earlier value when a repeated key's last value
+does not convert, and ignores what follows the object's closing brace. The decoder checks each
+value against the raw text of its key's last occurrence and checks the payload's structure
+outside string literals, so that only the forms above count.
 """
 
 from __future__ import annotations
@@ -24,6 +25,12 @@ _CORRUPT = "_corrupt_record"
 # literals (which the reader reports in quotes).
 _SPECIAL_DOUBLES = ["NaN", "Infinity", "-Infinity", '"NaN"', '"Infinity"', '"-Infinity"']
 _JSON_NUMBER = r"^-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$"
+# String literals (escape-aware); what is left of a payload without them is its structure.
+_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+# In JSON a closing brace is followed only by a comma, a closing bracket or brace, or white
+# space; anything else is a second value after the object. A bare +Infinity is not JSON either.
+_AFTER_CLOSING_BRACE = r"\}\s*+[^\s,\]\}]"
+_PLUS_INFINITY = r"[:\[,]\s*+\+Infinity"
 
 
 def encode_json(*columns: str) -> Column:
@@ -52,14 +59,19 @@ def decode_json(
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
     raw = F.from_json(F.col(payload), _raw_schema(schema), options)
     typed = F.from_json(F.col(payload), schema, options)
-    ends = F.col(payload).rlike(r"\}[ \t\r\n]*$")
-    parsed = df.select(*keep, raw.alias("_raw"), typed.alias("_typed"), ends.alias("_ends_with_brace"))
-    # Spark's reader stops after the first object; text after its closing brace makes the
-    # payload invalid, so the payload must also end with the brace.
+    structure = F.regexp_replace(F.col(payload), _STRING_LITERAL, '""')
+    one_object = (
+        F.col(payload).rlike(r"\}[ \t\r\n]*$")
+        & ~structure.rlike(_AFTER_CLOSING_BRACE)
+        & ~structure.rlike(_PLUS_INFINITY)
+    )
+    parsed = df.select(*keep, raw.alias("_raw"), typed.alias("_typed"), one_object.alias("_one_object"))
+    # Spark's reader stops after the first object and accepts a bare +Infinity; the payload
+    # must also end with the object's brace and pass the structure checks above.
     is_object = (
         F.col("_raw").isNotNull()
         & F.col(f"_raw.{_CORRUPT}").isNull()
-        & F.col("_ends_with_brace")
+        & F.col("_one_object")
     )
     values = []
     for f in schema.fields:
