@@ -51,6 +51,8 @@ def main(argv: list[str] | None = None) -> int:
                        help="start a micro-batch at this interval (default: as soon as the last ends)")
         if name == "risk-stream":
             s.add_argument("--output-topic", required=True)
+            s.add_argument("--output-option", action="append", default=[],
+                           help="key=value option for the output topic's writer")
         else:
             s.add_argument("--output-table", required=True)
             s.add_argument("--risk-tolerance", type=float, required=True)
@@ -78,7 +80,7 @@ def main(argv: list[str] | None = None) -> int:
     options = _options(args.topic_option)
     if args.command == "risk-stream":
         query = start_risk_stream(spark, args.input_topic, args.output_topic, args.checkpoint, trigger,
-                                  args.topic_format, options)
+                                  args.topic_format, options, sink_options=_options(args.output_option))
     else:
         query = start_alert_stream(spark, args.input_topic, args.output_table, args.risk_tolerance,
                                    args.checkpoint, trigger, args.topic_format, options)

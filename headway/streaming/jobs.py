@@ -71,16 +71,18 @@ def start_risk_stream(
     topic_format: str = DEFAULT_FORMAT,
     source_options: dict | None = None,
     live_from: dt.datetime | None = None,
+    sink_options: dict | None = None,
 ) -> StreamingQuery:
     """Score every summary message of ``input_topic`` and publish one risk message per scored one.
 
     With ``live_from``, only messages published at or after that time are scored, as a
-    subscriber that starts then would see them.
+    subscriber that starts then would see them. ``source_options`` and ``sink_options`` pass
+    through to the topic reader and writer (for Kafka: servers, ``subscribe`` and ``topic``).
     """
     source = _since(read_topic_stream(spark, input_topic, topic_format, source_options), live_from)
     return publish_stream(
-        risk_messages(source), output_topic, checkpoint, fmt=topic_format, trigger=trigger,
-        name=None,
+        risk_messages(source), output_topic, checkpoint, fmt=topic_format,
+        options=sink_options, trigger=trigger,
     )
 
 
