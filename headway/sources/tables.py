@@ -8,6 +8,9 @@ output. A data directory holds input tables as ``<dir>/<name>.parquet``.
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -59,8 +62,6 @@ def checkpoint_folder(spark: SparkSession) -> str:
     if folder:
         return folder
     if sc.master.startswith("local"):
-        import tempfile
-
         folder = tempfile.mkdtemp(prefix="headway-checkpoints-")
         sc.setCheckpointDir(folder)
         return sc.getCheckpointDir()
@@ -74,8 +75,6 @@ def checkpointed(df: DataFrame) -> DataFrame:
     be costly or could differ (for example when they depend on sampled range bounds). The table
     survives the loss of any executor, unlike cached blocks.
     """
-    import uuid
-
     path = f"{checkpoint_folder(df.sparkSession).rstrip('/')}/headway-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
