@@ -124,3 +124,20 @@ def test_catalog_tables_for_batch_and_alerts(spark, sf01, scratch):
     assert alerts == expected and sum(alerts.values()) > 0
     spark.sql("DROP TABLE vehicle_data_averages_test")
     spark.sql("DROP TABLE risk_results_test")
+
+
+def test_a_replayed_batch_is_appended_once(spark, scratch):
+    """Spark replays the last batch after a failure before its commit; the sink skips a batch
+    whose append already finished."""
+    from headway.schemas import ALERT_SCHEMA
+    from headway.streaming.jobs import _AppendOnce
+
+    table = f"{scratch}/alerts"
+    sink = _AppendOnce(table, f"{scratch}/ck")
+    first = spark.createDataFrame([("1", 2.0, 3.0, 4.0)], ALERT_SCHEMA)
+    second = spark.createDataFrame([("5", 6.0, 7.0, 8.0), ("5", 6.0, 7.0, 8.0)], ALERT_SCHEMA)
+    sink(first, 0)
+    sink(first, 0)
+    sink(second, 1)
+    assert sorted(tuple(r) for r in read_table(spark, table).collect()) == [
+        ("1", 2.0, 3.0, 4.0), ("5", 6.0, 7.0, 8.0), ("5", 6.0, 7.0, 8.0)]
