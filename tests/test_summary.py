@@ -247,3 +247,20 @@ def test_both_tiers_in_one_plan(spark, odd, monkeypatch):
     monkeypatch.setattr(summary, "MAX_DISTINCT_PER_TASK", 200)
     actual = [tuple(r) for r in summary.summarize_vehicles(frames, hot_rows=150).collect()]
     assert_same_rows(actual, duckdb_rows(odd, reference_sql("summarize_vehicles")))
+
+
+@pytest.mark.parametrize("hot_rows", [None, 100])
+def test_composite_keys_equal_per_file_summaries(spark, sf01, hot_rows, monkeypatch):
+    """Summaries keyed by (file, id) equal summarising each file on its own by id."""
+    from pyspark.sql import functions as F
+
+    frames = spark.read.parquet(f"{sf01}/vehicle_frames.parquet").select(
+        (F.col("frame") % 3).cast("string").alias("file"), "id", "ttc", "xVelocity", "xAcceleration"
+    )
+    monkeypatch.setattr(summary, "MAX_DISTINCT_PER_TASK", 60)
+    together = summary.summarize_vehicles(frames, keys=("file", "id"), hot_rows=hot_rows)
+    expected = []
+    for f in ("0", "1", "2"):
+        part = summary.summarize_vehicles(frames.where(F.col("file") == f), hot_rows=None)
+        expected += [(f, *tuple(r)) for r in part.collect()]
+    assert_same_rows([tuple(r) for r in together.collect()], expected)
