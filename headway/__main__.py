@@ -37,6 +37,8 @@ def main(argv: list[str] | None = None) -> int:
     b.add_argument("--fence-multiplier", type=float, default=1.5)
     b.add_argument("--hot-rows", type=int, default=DEFAULT_HOT_ROWS,
                    help="vehicles with more rows take the distributed quartile plan")
+    b.add_argument("--key", action="append", choices=["file", "id"], default=None,
+                   help="vehicle key column; repeat as --key file --key id to keep recordings apart")
 
     p = sub.add_parser("publish", help="publish the summary table to the summary topic")
     p.add_argument("--table", required=True)
@@ -66,7 +68,7 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "batch":
         run_batch(spark, args.input, args.output_table, args.output_table2, args.fence_multiplier,
-                  args.hot_rows)
+                  args.hot_rows, tuple(args.key or ["id"]))
         return 0
     if args.command == "publish":
         publish_summary_table(spark, args.table, args.topic, args.topic_format, _options(args.topic_option))

@@ -21,12 +21,18 @@ from headway.sources.topics import DEFAULT_FORMAT, publish
 from headway.sources.tracks import read_track_csv
 
 
-def load_track_table(spark: SparkSession, input_path: str | list[str], track_table: str) -> DataFrame:
+def load_track_table(
+    spark: SparkSession, input_path: str | list[str], track_table: str, with_file: bool = False
+) -> DataFrame:
     """Replace ``track_table`` with the valid Track rows of the CSV files at ``input_path``.
 
-    Returns the table as written.
+    With ``with_file``, a leading ``file`` column names the recording each row came from, so
+    that recordings which reuse vehicle ids can be summarised apart. Returns the table as
+    written.
     """
-    write_table(tracks_from_lines(read_track_csv(spark, input_path)), track_table)
+    lines = read_track_csv(spark, input_path, with_file=with_file)
+    keep = ("file",) if with_file else ()
+    write_table(tracks_from_lines(lines, keep=keep), track_table)
     return read_table(spark, track_table)
 
 
@@ -36,13 +42,17 @@ def build_summary_table(
     summary_table: str,
     multiplier: float = DEFAULT_FENCE_MULTIPLIER,
     hot_rows: int | None = DEFAULT_HOT_ROWS,
+    keys: tuple[str, ...] = ("id",),
 ) -> DataFrame:
     """Replace ``summary_table`` with one Summary row per vehicle of ``track_table``.
 
-    Returns the table as written.
+    A vehicle is a distinct value of ``keys`` (``id`` by default; ``("file", "id")`` for a
+    track table loaded with its file names). Returns the table as written.
     """
-    frames = read_table(spark, track_table, TRACK_COLUMNS)
-    write_table(summarize_vehicles(frames, multiplier=multiplier, hot_rows=hot_rows), summary_table)
+    columns = list(dict.fromkeys([*keys, *TRACK_COLUMNS]))
+    frames = read_table(spark, track_table, columns)
+    summaries = summarize_vehicles(frames, keys=keys, multiplier=multiplier, hot_rows=hot_rows)
+    write_table(summaries, summary_table)
     return read_table(spark, summary_table)
 
 
@@ -53,10 +63,15 @@ def run_batch(
     summary_table: str,
     multiplier: float = DEFAULT_FENCE_MULTIPLIER,
     hot_rows: int | None = DEFAULT_HOT_ROWS,
+    keys: tuple[str, ...] = ("id",),
 ) -> DataFrame:
-    """CSV files to the track table and the summary table; returns the summary table."""
-    load_track_table(spark, input_path, track_table)
-    return build_summary_table(spark, track_table, summary_table, multiplier, hot_rows)
+    """CSV files to the track table and the summary table; returns the summary table.
+
+    With ``keys=("file", "id")`` the track table keeps each row's file name and vehicles are
+    summarised per recording.
+    """
+    load_track_table(spark, input_path, track_table, with_file="file" in keys)
+    return build_summary_table(spark, track_table, summary_table, multiplier, hot_rows, keys)
 
 
 def publish_summary_table(

@@ -216,3 +216,18 @@ def test_typing_matches_the_rules_on_mixed_lines(spark, rows):
         got = [("nan" if isinstance(v, float) and math.isnan(v) else v) for v in typed[i]]
         want = [("nan" if isinstance(v, float) and math.isnan(v) else v) for v in type_line(line)]
         assert got == want, line
+
+
+def test_batch_keyed_by_file_keeps_recordings_apart(spark, scratch):
+    os.makedirs(f"{scratch}/csv")
+    # Made-up recordings that reuse vehicle id 1 with different speeds.
+    for name, speed in (("r1.csv", "30.0"), ("r2.csv", "10.0")):
+        with open(f"{scratch}/csv/{name}", "w", encoding="utf-8") as f:
+            f.write("\n".join([HEADER] + [_edit(k, 6, speed) for k in range(1, 5)]) + "\n")
+    merged = run_batch(spark, f"{scratch}/csv", f"{scratch}/t/a", f"{scratch}/t/b").collect()
+    assert [(r.id, r.average_velocity) for r in merged] == [(1, 20.0)]
+    apart = run_batch(spark, f"{scratch}/csv", f"{scratch}/t/c", f"{scratch}/t/d", keys=("file", "id"))
+    assert apart.columns[:2] == ["file", "id"]
+    assert sorted((r.file.rsplit("/", 1)[-1], r.average_velocity) for r in apart.collect()) == [
+        ("r1.csv", 30.0), ("r2.csv", 10.0)]
+    assert read_table(spark, f"{scratch}/t/c").columns == ["file", *TRACK_COLUMNS]
