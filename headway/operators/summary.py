@@ -91,7 +91,19 @@ def _interpolate(n: Column, p: float, a: Column, b: Column) -> Column:
     return F.when((lo == hi) | (a == b), a).otherwise((hi - pos) * a + (pos - lo) * b)
 
 
-def _hot_quartiles(hot_frames: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+def _hot_counted(hot_frames: DataFrame, keys: list[str], with_sums: bool = False) -> DataFrame:
+    """Distinct ``ttc`` values of hot vehicles with their row counts ``_cnt`` (and, with
+    ``with_sums``, the sums ``_sum_v`` / ``_sum_a`` of xVelocity / xAcceleration over those rows),
+    combined map-side and written out once."""
+    aggs = [F.count(F.lit(1)).alias("_cnt")]
+    if with_sums:
+        aggs += [F.sum("xVelocity").alias("_sum_v"), F.sum("xAcceleration").alias("_sum_a")]
+    return checkpointed(hot_frames.groupBy(*keys, "ttc").agg(*aggs))
+
+
+def _hot_quartiles(
+    hot_frames: DataFrame, hot: DataFrame, keys: list[str], counted: DataFrame | None = None
+) -> DataFrame:
     """Exact ``q1``, ``q3`` with ``n`` and ``has_nan`` of hot vehicles; one row per hot vehicle.
 
     ``hot`` holds their keys and row counts ``n``. Their distinct ``ttc`` values with counts are
@@ -100,8 +112,9 @@ def _hot_quartiles(hot_frames: DataFrame, hot: DataFrame, keys: list[str]) -> Da
     aggregate whose final task holds only those distinct values. Vehicles with more take a
     range-partitioned sort of the values with prefix sums over the slices.
     """
-    spark = hot_frames.sparkSession
-    counted = checkpointed(hot_frames.groupBy(*keys, "ttc").agg(F.count(F.lit(1)).alias("_cnt")))
+    spark = hot.sparkSession
+    if counted is None:
+        counted = _hot_counted(hot_frames, keys)
     # One row per hot vehicle, so collecting it is bounded like the hot list itself.
     distinct = counted.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_distinct"), _any_nan().alias("has_nan")
@@ -203,6 +216,27 @@ def _keep() -> Column:
     return F.coalesce(~F.isnan(lower) & ~F.isnan(upper) & inside, F.lit(False))
 
 
+def _window_flagged(rows: DataFrame, keys: list[str], multiplier: float) -> DataFrame:
+    """Rows with q1, q3, iqr, lower, upper and ``keep`` from one whole-vehicle window."""
+    whole = Window.partitionBy(*keys)
+    q = F.percentile("ttc", F.array(F.lit(Q1), F.lit(Q3)))
+    flagged = (
+        rows.withColumn("_q", q.over(whole))
+        .withColumn("has_nan", F.count_if(F.isnan("ttc")).over(whole) > F.lit(0))
+        .withColumn("_q1", F.col("_q")[0])
+        .withColumn("_q3", F.col("_q")[1])
+        .select("*", *_fence_columns(multiplier))
+    )
+    return flagged.withColumn("keep", _keep()).drop("_q", "_q1", "_q3", "has_nan")
+
+
+def _hot_fences(quartiles: DataFrame, keys: list[str], multiplier: float) -> DataFrame:
+    renamed = quartiles.select(
+        *keys, "has_nan", F.col("q1").alias("_q1"), F.col("q3").alias("_q3")
+    )
+    return renamed.select(*keys, *_fence_columns(multiplier))
+
+
 def flagged_branches(
     frames: DataFrame,
     keys: Keys = ("id",),
@@ -217,33 +251,14 @@ def flagged_branches(
     results. ``hot_rows=None`` plans every vehicle the ordinary way.
     """
     keys = _keys(keys)
-    fences = _fence_columns(multiplier)
-    whole = Window.partitionBy(*keys)
-
-    def by_window(rows: DataFrame) -> DataFrame:
-        q = F.percentile("ttc", F.array(F.lit(Q1), F.lit(Q3)))
-        return (
-            rows.withColumn("_q", q.over(whole))
-            .withColumn("has_nan", F.count_if(F.isnan("ttc")).over(whole) > F.lit(0))
-            .withColumn("_q1", F.col("_q")[0])
-            .withColumn("_q3", F.col("_q")[1])
-        )
-
     hot = _hot_vehicles(frames, keys, hot_rows)
     if hot is None:
-        flagged = by_window(frames).select("*", *fences)
-        return [flagged.withColumn("keep", _keep()).drop("_q", "_q1", "_q3", "has_nan")]
-
+        return [_window_flagged(frames, keys, multiplier)]
     hot_keys = F.broadcast(hot.select(*keys))
-    cold = by_window(frames.join(hot_keys, keys, "left_anti")).select("*", *fences)
-    cold = cold.withColumn("keep", _keep()).drop("_q", "_q1", "_q3", "has_nan")
-
+    cold = _window_flagged(frames.join(hot_keys, keys, "left_anti"), keys, multiplier)
     hot_frames = frames.join(hot_keys, keys, "left_semi")
-    quartiles = _hot_quartiles(hot_frames, hot, keys).select(
-        *keys, "has_nan", F.col("q1").alias("_q1"), F.col("q3").alias("_q3")
-    )
-    hot_fences = quartiles.select(*keys, *fences)
-    warm = hot_frames.join(F.broadcast(hot_fences), keys).withColumn("keep", _keep())
+    fences = _hot_fences(_hot_quartiles(hot_frames, hot, keys), keys, multiplier)
+    warm = hot_frames.join(F.broadcast(fences), keys).withColumn("keep", _keep())
     return [cold, warm.select(*cold.columns)]
 
 
@@ -331,16 +346,49 @@ def _kept_aggregates() -> dict[str, Column]:
     }
 
 
+def _kept_aggregates_of_values() -> dict[str, Column]:
+    """``_kept_aggregates`` over distinct ttc values with their counts and sums."""
+    keep = F.col("keep")
+    nonzero = keep & (F.col("ttc") != F.lit(0.0))
+    kept_rows = F.sum(F.when(keep, F.col("_cnt")))
+    return {
+        "rows": F.sum("_cnt"),
+        "kept": F.coalesce(kept_rows, F.lit(0).cast("bigint")),
+        "average_velocity": F.coalesce(F.sum(F.when(keep, F.col("_sum_v"))) / kept_rows, F.lit(0.0)),
+        "average_acceleration": F.coalesce(F.sum(F.when(keep, F.col("_sum_a"))) / kept_rows, F.lit(0.0)),
+        "min_ttc": F.coalesce(F.min(F.when(nonzero, F.col("ttc"))), F.lit(0.0)),
+        "max_ttc": F.coalesce(F.max(F.when(nonzero, F.col("ttc"))), F.lit(0.0)),
+    }
+
+
 def _per_vehicle(
     frames: DataFrame, keys: Keys, multiplier: float, hot_rows: int | None, outputs: list[str]
 ) -> DataFrame:
+    """Per-vehicle aggregates of the kept rows.
+
+    Ordinary vehicles: window branch, then an aggregate on its partitioning. Hot vehicles: the
+    keep rule depends only on ``ttc``, so their aggregates come from the written distinct values
+    with counts and sums, and their rows are not read again.
+    """
     keys = _keys(keys)
-    aggs = _kept_aggregates()
     slim = frames.select(*keys, "ttc", "xVelocity", "xAcceleration")
-    return _union_each(
-        flagged_branches(slim, keys, multiplier, hot_rows),
-        lambda b: b.groupBy(*keys).agg(*[aggs[o].alias(o) for o in outputs]),
-    )
+    aggs = _kept_aggregates()
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        flagged = _window_flagged(rows, keys, multiplier)
+        return flagged.groupBy(*keys).agg(*[aggs[o].alias(o) for o in outputs])
+
+    hot = _hot_vehicles(slim, keys, hot_rows)
+    if hot is None:
+        return ordinary(slim)
+    hot_keys = F.broadcast(hot.select(*keys))
+    cold = ordinary(slim.join(hot_keys, keys, "left_anti"))
+    counted = _hot_counted(slim.join(hot_keys, keys, "left_semi"), keys, with_sums=True)
+    fences = _hot_fences(_hot_quartiles(None, hot, keys, counted=counted), keys, multiplier)
+    flagged = counted.join(F.broadcast(fences), keys).withColumn("keep", _keep())
+    value_aggs = _kept_aggregates_of_values()
+    warm = flagged.groupBy(*keys).agg(*[value_aggs[o].alias(o) for o in outputs])
+    return cold.unionByName(warm)
 
 
 def summarize_vehicles(
