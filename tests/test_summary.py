@@ -264,3 +264,11 @@ def test_composite_keys_equal_per_file_summaries(spark, sf01, hot_rows, monkeypa
         part = summary.summarize_vehicles(frames.where(F.col("file") == f), hot_rows=None)
         expected += [(f, *tuple(r)) for r in part.collect()]
     assert_same_rows([tuple(r) for r in together.collect()], expected)
+
+
+@pytest.mark.parametrize("distinct_limit", [1, 1_000_000])
+def test_outlier_filter_through_the_large_vehicle_plan(spark, odd, monkeypatch, distinct_limit):
+    frames = spark.read.parquet(f"{odd}/vehicle_frames.parquet")
+    monkeypatch.setattr(summary, "MAX_DISTINCT_PER_TASK", distinct_limit)
+    actual = [tuple(r) for r in summary.filter_ttc_outliers(frames, hot_rows=150).collect()]
+    assert_same_rows(actual, duckdb_rows(odd, reference_sql("filter_ttc_outliers")))
