@@ -461,8 +461,9 @@ def large_vehicle_quartiles(
     )
 
 
-def ttc_quartiles_approx(frames: DataFrame, keys: Keys = ("id",), accuracy: int = 10_000) -> DataFrame:
-    """Approximate q1, q3 per vehicle with rank error at most n / ``accuracy``.
+def ttc_quartiles_approx(frames: DataFrame, keys: Keys = ("id",), accuracy: int = 1_000) -> DataFrame:
+    """Approximate q1, q3 per vehicle with rank error at most n / ``accuracy`` (0.1% by
+    default, ten times inside a 1% budget, which keeps each vehicle's sketch small).
 
     ``percentile_approx`` keeps a bounded sketch per vehicle and merges sketches map-side, so a
     vehicle of any size costs memory proportional to ``accuracy`` only. Values are actual ``ttc``
