@@ -152,7 +152,8 @@ class Encoder:
 
     def decode(self, ids: list[int]) -> str:
         """The text of a whole sequence of ids."""
-        return self.surface(ids).removeprefix(" ")
+        text = self.surface(ids)
+        return text[1:] if ids and self.pieces.get(ids[0], "").startswith(SPACE) else text
 
 
 def _characters(data: bytes) -> str:

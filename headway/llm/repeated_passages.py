@@ -79,10 +79,12 @@ def _without(length: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, texts = [], [], []
-            for text, starts in zip(batch.column(1), batch.column(2)):
+            for text, starts, copied in zip(batch.column(1), batch.column(2), batch.column(3).to_pylist()):
                 words = (text.as_buffer().to_pybytes() if text.is_valid else b"").split()
                 kept = words
-                if starts.is_valid:
+                if copied and len(words) >= length:
+                    kept = []
+                elif starts.is_valid:
                     at = starts.values.to_numpy()
                     change = np.zeros(len(words) + 1, np.int64)
                     np.add.at(change, at, 1)
@@ -116,12 +118,15 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
     """
     if length <= PERIOD:
         raise ValueError(f"passages need more than {PERIOD} words")
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
+    rows = docs.select(F.xxhash64("text").alias("key"), "doc_id", "text")
     columns = "key long, position int, hash long"
     anchors = _repeated(rows.select("key", "text").mapInArrow(_anchors(length), columns))
-    near = rows.join(anchors, "key").select("key", "text", "positions")
-    windows = _repeated(near.mapInArrow(_windows(length), columns))
-    return rows.join(windows, "key", "left").select("doc_id", "text", "positions").mapInArrow(
+    # One of several equal texts stands for all; the others are repeated from end to end.
+    copies = rows.groupBy("key").agg(F.min("doc_id").alias("one"), F.count("*").alias("copies"))
+    near = rows.join(anchors.join(copies, "key"), "key").where(F.col("doc_id").eqNullSafe(F.col("one")))
+    windows = _repeated(near.select("key", "text", "positions").mapInArrow(_windows(length), columns))
+    found = rows.join(copies.join(windows, "key", "left"), "key")
+    return found.select("doc_id", "text", "positions", F.col("copies") > 1).mapInArrow(
         _without(length), f"doc_id {dict(docs.dtypes)['doc_id']}, n_words long, n_removed long, kept_text string"
     )
 
