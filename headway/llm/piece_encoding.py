@@ -16,6 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
@@ -62,8 +63,10 @@ class Encoder:
         self.bytes = {i: b for b, i in enumerate(self.byte_ids)}
         self.starts = ahocorasick.Automaton()
         for piece in self.ids:
-            self.starts.add_word(piece, len(piece))
+            if len(piece) > 1:
+                self.starts.add_word(piece, len(piece) - 1)
         self.starts.make_automaton()
+        self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 1, -1) if p[:n] in self.ids), p[0]) for p in self.ids if len(p) > 1}
         inner = re.escape("".join(sorted({c for p in self.ids if len(p) > 1 for c in p} - {SPACE})))
         # No piece reaches over the end of such a part.
         self.parts = re.compile(f"{SPACE}*[{inner}]+|{SPACE}+|." if inner else f"{SPACE}+|.", re.DOTALL)
@@ -85,49 +88,46 @@ class Encoder:
 
     def compatible(self, left: str, right: str) -> bool:
         """Whether ``right`` may follow ``left``; an empty ``left`` stands for the start."""
-        known = self.fits.get((left, right))
-        if known is None:
-            if len(self.fits) >= REMEMBERED:
-                self.fits.clear()
-            known = self.fits[left, right] = self.merged(left + right) == ([left, right] if left else [right])
-        return known
+        if len(self.fits) >= REMEMBERED:
+            self.fits.clear()
+        fit = self.fits[left, right] = self.merged(left + right) == ([left, right] if left else [right])
+        return fit
 
     def split(self, part: str) -> list[str]:
         """The pieces of a part of a text."""
-        ends: list[list[int]] = [[i + 1] for i in range(len(part))]
-        for last, length in self.starts.iter(part):
-            if length > 1:
-                ends[last - length + 1].append(last + 1)
+        longest = list(range(1, len(part) + 1))
+        for last, back in self.starts.iter(part):
+            longest[last - back] = last + 1
+        fits, shorter = self.fits, self.shorter
         out: list[str] = []
-        untried = [len(ends[0])]
-        at, failed = 0, 0
-        while at < len(part):
-            left, options = out[-1] if out else "", ends[at]
-            k = untried[-1]
-            while k:
-                k -= 1
-                end = options[k]
-                if not failed >> end & 1 and self.compatible(left, part[at:end]):
-                    break
-            else:
-                if not out:
-                    return self.merged(part)
+        at, failed, left, piece = 0, 0, "", part[: longest[0]]
+        while True:
+            while piece:
+                if not (failed and failed >> at + len(piece) & 1):
+                    fit = fits.get((left, piece))
+                    if fit or fit is None and self.compatible(left, piece):
+                        break
+                piece = shorter.get(piece, "")
+            if piece:
+                out.append(piece)
+                at += len(piece)
+                if at == len(part):
+                    return out
+                left, piece = piece, part[at : longest[at]]
+            elif out:
                 failed |= 1 << at
-                untried.pop()
-                at -= len(out.pop())
-                continue
-            untried[-1] = k
-            out.append(part[at:end])
-            at = end
-            untried.append(len(ends[at]) if at < len(part) else 0)
-        return out
+                piece = out.pop()
+                at -= len(piece)
+                left, piece = out[-1] if out else "", shorter.get(piece, "")
+            else:
+                return self.merged(part)
 
     def part_ids(self, part: str) -> list[int]:
-        out: list[int] = []
-        for piece in self.split(part):
-            found = self.ids.get(piece)
-            out += [found] if found is not None else [self.byte_ids[b] for b in piece.encode()]
-        return out
+        pieces = self.split(part)
+        try:
+            return [self.ids[p] for p in pieces]
+        except KeyError:
+            return [i for p in pieces for i in ([self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.encode()])]
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text, without begin or end marks."""
@@ -138,7 +138,10 @@ class Encoder:
 
     def surface(self, ids: list[int]) -> str:
         """The text of ids in the middle of a sequence; each byte that is part of no character gives U+FFFD."""
-        out: list[str] = []
+        try:
+            return "".join([self.pieces[i] for i in ids]).replace(SPACE, " ")
+        except KeyError:
+            out: list[str] = []
         pending = bytearray()
         for i in ids:
             if i in self.bytes:
@@ -183,15 +186,21 @@ class _Remembering(dict):
         return value
 
 
-def _encoded(vocabulary, as_text: bool):
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary.value)
+@lru_cache(maxsize=1)
+def _remembering(vocabulary, as_text: bool) -> tuple[Encoder, _Remembering]:
+    """An encoder and what it has found so far; later tasks of the same process go on with it."""
+    encoder = Encoder(vocabulary.value)
+
+    def known(part: str) -> tuple:
+        ids = encoder.part_ids(part)
+        return (",".join(map(str, ids)) if as_text else ids), len(ids), encoder.surface(ids)
 
-        def known(part: str) -> tuple:
-            ids = encoder.part_ids(part)
-            return (",".join(map(str, ids)) if as_text else ids), len(ids), encoder.surface(ids)
+    return encoder, _Remembering(known)
 
-        parts = _Remembering(known)
+
+def _encoded(vocabulary, as_text: bool):
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, parts = _remembering(vocabulary, as_text)
         for batch in batches:
             for begin in range(0, len(batch), 500):
                 rows = batch.slice(begin, 500)
