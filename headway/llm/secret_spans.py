@@ -2,8 +2,9 @@
 
 Patterns find what is announced as a secret or has a known shape. For other long strings two Markov
 models of neighbouring characters are compared: one of random strings, one of ordinary names. Both
-are trained on the corpus itself, where the patterns' finds are the labelled random strings and all
-other long strings the ordinary ones. All steps are Spark expressions.
+are trained on the corpus itself, where the patterns' finds are the labelled random strings, and
+other long strings that recur, as names do and secrets do not, the ordinary ones. All steps are
+Spark expressions.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ PATTERNS = {
 }
 #: Strings that the models judge.
 LONG = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+#: A string that occurs so often is an ordinary name.
+RECURRING = 3
 #: A string is random when it is e to this power likelier under that model.
 EVIDENCE = 12.0
 
@@ -74,11 +77,11 @@ def train_models(docs: DataFrame) -> list[float]:
     reach the driver.
     """
     found = docs.select(F.coalesce("text", F.lit("")).alias("text")).select(pattern_spans(F.col("text")).alias("spans"), matches(F.col("text"), LONG).alias("strings"))
-    strings, spans = F.col("strings"), F.col("spans")
-    label = lambda random: F.transform(_apart(strings, spans, not random), lambda m: F.struct(F.lit(random).alias("random"), m["value"].alias("value")))
+    label = lambda random: F.transform(_apart(F.col("strings"), F.col("spans"), not random), lambda m: F.struct(F.lit(random).alias("random"), m["value"].alias("value")))
     labelled = found.select(F.explode(F.concat(label(True), label(False))).alias("s")).select("s.*")
-    pairs = labelled.select("random", F.explode(F.expr("transform(sequence(1, length(value) - 1), i -> substring(value, i, 2))")).alias("pair"))
-    counts = {(r.random, r.pair): r.n for r in pairs.groupBy("random", "pair").agg(F.count("*").alias("n")).collect()}
+    strings = labelled.groupBy("random", "value").agg(F.count("*").alias("n")).where(F.col("random") | (F.col("n") >= RECURRING))
+    pairs = strings.select("random", "n", F.explode(F.expr("transform(sequence(1, length(value) - 1), i -> substring(value, i, 2))")).alias("pair"))
+    counts = {(r.random, r.pair): r.n for r in pairs.groupBy("random", "pair").agg(F.sum("n").alias("n")).collect()}
     before = Counter()
     for (random, pair), n in counts.items():
         before[random, pair[0]] += n
