@@ -29,7 +29,7 @@ LONG = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 #: A string that occurs so often is an ordinary name.
 RECURRING = 3
 #: A string is random when it is e to this power likelier under that model.
-EVIDENCE = 12.0
+EVIDENCE = 8.0
 
 
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
