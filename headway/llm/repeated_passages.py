@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.llm.storage import stored
 from headway.llm.words import slices, window_hashes
 from headway.sources.tables import data_table
 
@@ -120,11 +121,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
         raise ValueError(f"passages need more than {PERIOD} words")
     rows = docs.select(F.xxhash64("text").alias("key"), "doc_id", "text")
     columns = "key long, position int, hash long"
-    anchors = _repeated(rows.select("key", "text").mapInArrow(_anchors(length), columns))
+    anchors = stored(_repeated(rows.select("key", "text").mapInArrow(_anchors(length), columns)))
     # One of several equal texts stands for all; the others are repeated from end to end.
     copies = rows.groupBy("key").agg(F.min("doc_id").alias("one"), F.count("*").alias("copies"))
     near = rows.join(anchors.join(copies, "key"), "key").where(F.col("doc_id").eqNullSafe(F.col("one")))
-    windows = _repeated(near.select("key", "text", "positions").mapInArrow(_windows(length), columns))
+    windows = stored(_repeated(near.select("key", "text", "positions").mapInArrow(_windows(length), columns)))
     found = rows.join(copies.join(windows, "key", "left"), "key")
     return found.select("doc_id", "text", "positions", F.col("copies") > 1).mapInArrow(
         _without(length), f"doc_id {dict(docs.dtypes)['doc_id']}, n_words long, n_removed long, kept_text string"
