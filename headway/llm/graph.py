@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.sources.tables import checkpointed
+from headway.llm.storage import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links of a node to itself are ignored.
     """
     high, low = F.greatest("a", "b"), F.least("a", "b")
-    edges = checkpointed(links.dropna(subset=["a", "b"]).where("a != b").select(high.alias("a"), low.alias("b")).distinct())
+    edges = stored(links.dropna(subset=["a", "b"]).where("a != b").select(high.alias("a"), low.alias("b")).distinct())
     state = _digest(edges)
     while True:
         both = edges.union(edges.select("b", "a"))
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         larger = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         smallest = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(smallest, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = checkpointed(smaller.union(smallest).distinct())
+        edges = stored(smaller.union(smallest).distinct())
         before, state = state, _digest(edges)
         if state == before:
             roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm.graph import connected_components
+from headway.llm.storage import stored
 from headway.llm.words import Words, mix, slices, window_hashes
-from headway.sources.tables import checkpointed, data_table
+from headway.sources.tables import data_table
 
 #: Coordinates of a point.
 COORDINATES = 64
@@ -83,21 +84,27 @@ def group_keys(shingles: np.ndarray, bands: SizeBands) -> np.ndarray:
     return np.concatenate(out)
 
 
-def _sets(length: int, percent: int):
+def _sets(length: int):
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column(1)):
+                found = [(len(s), mix(np.add.reduce(mix(s), keepdims=True))[0] if len(s) else 0) for s in shingle_sets(part, length)]
+                sizes, ids = (np.array(x, np.uint64).view(np.int64) for x in zip(*found))
+                yield pa.RecordBatch.from_arrays([batch.column(0)[part.rows], pa.array(sizes), pa.array(ids)], ["id", "size", "set_id"])
+
+    return of
+
+
+def _keys(length: int, percent: int):
     bands = SizeBands(percent)
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1)):
-                sizes, ids, keys = [], [], []
-                for s in shingle_sets(part, length):
-                    sizes.append(len(s))
-                    ids.append(mix(np.add.reduce(mix(s), keepdims=True))[0] if len(s) else np.uint64(0))
-                    keys.append(group_keys(s, bands) if len(s) else s)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[part.rows], pa.array(sizes, pa.int64()), pa.array(np.array(ids, np.uint64).view(np.int64)), _lists(keys)],
-                    ["id", "size", "set_id", "keys"],
-                )
+                keys = [group_keys(s, bands) if len(s) else s for s in shingle_sets(part, length)]
+                rows = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
+                ids = batch.column(0)[part.rows].take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate(keys).view(np.int64))], ["id", "key"])
 
     return of
 
@@ -187,16 +194,16 @@ def jaccard_components(docs: DataFrame, length: int = 5, percent: int = 80) -> D
     in no link.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    found = checkpointed(rows.mapInArrow(_sets(length, percent), "id long, size long, set_id long, keys array<long>"))
-    own = found.where("size > 0 and id is not null")
-    sets = checkpointed(own.groupBy("set_id", "size").agg(F.min(F.struct("id", "keys")).alias("s")).select("set_id", "size", "s.*"))
+    found = stored(rows.mapInArrow(_sets(length), "id long, size long, set_id long"))
+    sets = stored(found.where("size > 0 and id is not null").groupBy("set_id", "size").agg(F.min("id").alias("id")))
 
-    keys = sets.select("id", F.explode("keys").alias("key"))
+    # The keys outnumber everything else, so they are made again for each use and never stored.
+    keys = rows.where("id is not null").mapInArrow(_keys(length, percent), "id long, key long")
     shared = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
     near = keys.join(shared, "key").where("id > a").select("a", F.col("id").alias("b"))
     regions = connected_components(near)
 
-    pairs = checkpointed(_leaf_pairs(rows, sets, regions, length, percent))
+    pairs = stored(_leaf_pairs(rows, sets, regions, length, percent))
     links = pairs.groupBy("region", "band", "task").applyInArrow(_links(percent), "a long, b long")
     joined = connected_components(links)
 
@@ -230,7 +237,7 @@ def _leaf_pairs(rows: DataFrame, sets: DataFrame, regions: DataFrame, length: in
     )
     wanted = members.select("id", "region")
     texts = rows.join(wanted, "id").select("id", "text", "region")
-    shingles = checkpointed(texts.mapInArrow(_shingles(length), "id long, region long, shingles array<long>"))
+    shingles = stored(texts.mapInArrow(_shingles(length), "id long, region long, shingles array<long>"))
     return tasks.join(shingles.select("id", "shingles", F.size("shingles").alias("size")), ["id", "size"])
 
 
