@@ -8,7 +8,8 @@ rest are verified exactly.
 A tree over counts alone cannot be divided over machines without comparing almost everything, so
 its upper levels use the contents of the groups: two sets that reach the threshold differ in at
 most ``r`` shingles, so of ``r + 1`` groups at least one is identical. Sets that share such a
-group form a region, and only regions are searched. A large region is cut into leaves, and each
+group, and whose counts allow the overlap, form a region, and only regions are searched. A large
+region is cut into leaves, and each
 pair of leaves is a task of its own, so a group of copies of any size is spread over the cluster.
 """
 
@@ -32,6 +33,10 @@ COORDINATES = 64
 LEAF_POINTS = 32
 #: What one side of a task holds at most, give or take one document.
 TASK_SETS, TASK_SHINGLES = 1_000, 1_000_000
+#: Rows of shared keys that a task searches, about.
+KEY_ROWS = 5_000
+#: The parts that a row's own part is compared with.
+OTHER_PARTS = "if(parts = 1, array(0), array_remove(sequence(0, parts - 1), part))"
 
 
 def shingle_sets(part: Words, length: int) -> Iterator[np.ndarray]:
@@ -84,13 +89,20 @@ def group_keys(shingles: np.ndarray, bands: SizeBands) -> np.ndarray:
     return np.concatenate(out)
 
 
+def coordinates(shingles: np.ndarray) -> np.ndarray:
+    """The point of a set: how many of its shingles fall into each of ``COORDINATES`` groups."""
+    group = (mix(shingles) >> np.uint64(32)).astype(np.int64) % COORDINATES
+    return np.bincount(group, minlength=COORDINATES).astype(np.int32)
+
+
 def _sets(length: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1)):
-                found = [(len(s), mix(np.add.reduce(mix(s), keepdims=True))[0] if len(s) else 0) for s in shingle_sets(part, length)]
-                sizes, ids = (np.array(x, np.uint64).view(np.int64) for x in zip(*found))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[part.rows], pa.array(sizes), pa.array(ids)], ["id", "size", "set_id"])
+                found = [(len(s), mix(np.add.reduce(mix(s), keepdims=True))[0] if len(s) else 0, coordinates(s).tobytes()) for s in shingle_sets(part, length)]
+                sizes, ids, points = zip(*found)
+                sizes, ids = (np.array(x, np.uint64).view(np.int64) for x in (sizes, ids))
+                yield pa.RecordBatch.from_arrays([batch.column(0)[part.rows], pa.array(sizes), pa.array(ids), pa.array(points)], ["id", "size", "set_id", "point"])
 
     return of
 
@@ -134,9 +146,7 @@ def linked_sets(offsets: np.ndarray, shingles: np.ndarray, percent: int) -> np.n
     """
     sizes = np.diff(offsets)
     n = len(sizes)
-    owner = np.repeat(np.arange(n), sizes)
-    group = (mix(shingles.view(np.uint64)) >> np.uint64(32)).astype(np.int64) % COORDINATES
-    points = np.bincount(owner * COORDINATES + group, minlength=n * COORDINATES).reshape(n, COORDINATES)
+    points = np.array([coordinates(x) for x in np.split(shingles.view(np.uint64), offsets[1:-1])])
     first = np.arange(0, n, LEAF_POINTS)
     corner, least = np.maximum.reduceat(points, first), sizes[first]
     distinct, token = np.unique(shingles, return_inverse=True)
@@ -167,6 +177,32 @@ def linked_sets(offsets: np.ndarray, shingles: np.ndarray, percent: int) -> np.n
     return component
 
 
+def _allowed(percent: int):
+    """Links that join, within each key, the sets whose counts allow the overlap."""
+
+    def of(task: pa.Table) -> pa.Table:
+        key, ids, sizes = (task[c].to_numpy() for c in ("key", "id", "size"))
+        points = np.frombuffer(b"".join(task["point"].to_pylist()), np.int32).reshape(-1, COORDINATES)
+        order = np.argsort(key, kind="stable")
+        starts = np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]))
+        a, b = [], []
+        for rows in np.split(order, starts[1:]):
+            left = rows
+            while len(left) > 1:
+                reached, left = left[:1], left[1:]
+                while len(reached) and len(left):
+                    one, reached = reached[0], reached[1:]
+                    near = (100 + percent) * np.minimum(points[one], points[left]).sum(1) >= percent * (sizes[one] + sizes[left])
+                    found, left = left[near], left[~near]
+                    a.append(np.full(len(found), ids[one]))
+                    b.append(ids[found])
+                    reached = np.concatenate([reached, found])
+        none = [np.zeros(0, np.int64)]
+        return pa.table({"a": np.concatenate(a or none), "b": np.concatenate(b or none)})
+
+    return of
+
+
 def _links(percent: int):
     def of(task: pa.Table) -> pa.Table:
         task = task.combine_chunks()
@@ -194,16 +230,22 @@ def jaccard_components(docs: DataFrame, length: int = 5, percent: int = 80) -> D
     in no link.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    found = stored(rows.mapInArrow(_sets(length), "id long, size long, set_id long"))
-    sets = stored(found.where("size > 0 and id is not null").groupBy("set_id", "size").agg(F.min("id").alias("id")))
+    found = stored(rows.mapInArrow(_sets(length), "id long, size long, set_id long, point binary"))
+    sets = stored(found.where("size > 0 and id is not null").groupBy("set_id", "size").agg(F.min(F.struct("id", "point")).alias("s")).select("set_id", "size", "s.*"))
 
     # The keys outnumber everything else, so they are made again for each use and never stored.
     keys = rows.where("id is not null").mapInArrow(_keys(length, percent), "id long, key long")
-    shared = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
-    near = keys.join(shared, "key").where("id > a").select("a", F.col("id").alias("b"))
+    shared = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last"), F.count("*").alias("n")).where("a < last")
+    alike = stored(keys.join(shared.select("key", "n"), "key").join(sets.select("id", "size"), "id").select("key", "id", "n"))
+    # Keys with few sets are searched together; the sets of a frequent one are dealt out in pairs of parts.
+    lots = max(1, alike.count() // KEY_ROWS)
+    parts = F.ceil(F.col("n") / KEY_ROWS).cast("int")
+    dealt = alike.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).withColumn("other", F.explode(F.expr(OTHER_PARTS)))
+    lot = F.when(F.col("parts") == 1, F.pmod("key", F.lit(lots))).otherwise(F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")))
+    near = dealt.select("key", "id", lot.alias("lot")).join(sets.select("id", "size", "point"), "id").groupBy("lot").applyInArrow(_allowed(percent), "a long, b long")
     regions = connected_components(near)
 
-    pairs = stored(_leaf_pairs(rows, sets, regions, length, percent))
+    pairs = _leaf_pairs(rows, sets, regions, length, percent)
     links = pairs.groupBy("region", "band", "task").applyInArrow(_links(percent), "a long, b long")
     joined = connected_components(links)
 
@@ -228,7 +270,7 @@ def _leaf_pairs(rows: DataFrame, sets: DataFrame, regions: DataFrame, length: in
         F.ceil(F.greatest(F.count("*") / TASK_SETS, F.sum("size") / TASK_SHINGLES)).cast("int").alias("parts"), F.count("*").alias("n")
     ).where("n > 1")
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    other = F.explode(F.expr("if(parts = 1, array(0), array_remove(sequence(0, parts - 1), part))"))
+    other = F.explode(F.expr(OTHER_PARTS))
     tasks = (
         bands.join(parts, ["region", "band"])
         .withColumn("part", part)
