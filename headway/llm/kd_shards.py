@@ -44,11 +44,12 @@ class Part:
         return F.when(F.col(self.dimension) < self.cut, self.below.number()).otherwise(self.above.number())
 
 
-def _histogram_cuts(points: DataFrame, parts: list[Part], number: Column) -> None:
+def _histogram_cuts(points: DataFrame, parts: list[Part]) -> None:
     """Find for each part the value below which the wanted share of its bytes lies."""
+    number = F.col("part")
     extent = {
         r.part: r
-        for r in points.groupBy(number.alias("part"))
+        for r in points.groupBy("part")
         .agg(F.sum("bytes").alias("bytes"), *(f(d).alias(f"{name}_{d}") for d in DIMENSIONS for name, f in (("min", F.min), ("max", F.max))))
         .collect()
     }
@@ -61,14 +62,11 @@ def _histogram_cuts(points: DataFrame, parts: list[Part], number: Column) -> Non
         else:
             part.dimension = DIMENSIONS[0]
     while open_parts:
-        value = width = low = F.lit(None).cast("long")
-        for first, (part, begin, end, _, _) in open_parts.items():
-            here = number == first
-            value = F.when(here, F.col(part.dimension)).otherwise(value)
-            low = F.when(here, F.lit(begin)).otherwise(low)
-            width = F.when(here, F.lit(-(-(end - begin) // BINS))).otherwise(width)
-        placed = points.select(number.alias("part"), "bytes", value.alias("value"), low.alias("low"), width.alias("width"))
-        bins = placed.where("value >= low and value < low + width * %d" % BINS).groupBy("part", F.expr("(value - low) div width").alias("bin"))
+        ranges = [(first, part.dimension, begin, -(-(end - begin) // BINS)) for first, (part, begin, end, _, _) in open_parts.items()]
+        limits = F.broadcast(points.sparkSession.createDataFrame(ranges, "part int, dimension string, low long, width long"))  # a row for each part
+        value = F.coalesce(*(F.when(F.col("dimension") == d, F.col(d)) for d in DIMENSIONS))
+        placed = points.join(limits, "part").select("part", "bytes", "low", "width", value.alias("value"))
+        bins = placed.where(f"value >= low and value < low + width * {BINS}").groupBy("part", F.expr("(value - low) div width").alias("bin"))
         counts: dict[int, dict[int, int]] = {}
         for r in bins.agg(F.sum("bytes").alias("bytes")).collect():
             counts.setdefault(r.part, {})[r.bin] = r.bytes
@@ -91,7 +89,7 @@ def kd_tree(points: DataFrame, shards: int) -> Part:
     root = Part(0, shards)
     level = [root]
     while level := [p for p in level if p.shards > 1]:
-        _histogram_cuts(points, level, root.number())
+        _histogram_cuts(checkpointed(points.withColumn("part", root.number())), level)
         for p in level:
             half = p.shards // 2
             p.below, p.above = Part(p.first, half), Part(p.first + half, p.shards - half)
