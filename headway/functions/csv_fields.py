@@ -32,7 +32,7 @@ from headway.schemas import TRACK_FIELDS
 # Java matcher from recursing on long fields.
 _FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+(?:"[^,]*)?|[^,]*)'
 _QUOTED_BODY = r'^"((?:[^"]++|"")*+)'
-_QUOTED_TAIL = r'^"(?:[^"]++|"")*+"(.*)$'
+_QUOTED_TAIL = r'(?s)^"(?:[^"]++|"")*+"(.*)\z'
 
 # Characters Python's str.strip() removes: ASCII white space and separators, NEL, no-break space
 # and the Unicode space separators.
@@ -51,7 +51,7 @@ _SIGNED_NAN = r"(?i)^[+-]nan$"
 # Lines made only of these characters hold no quote, letter (other than an exponent) or white
 # space other than spaces. For them Spark's own casts accept exactly the tokens the rules above
 # accept, so they skip the per-field checks: one character-class scan per line.
-PLAIN_LINE = r"^[-0-9eE.,+ ]*+$"
+PLAIN_LINE = r"^[-0-9eE.,+ ]*+\z"
 
 
 def _unquote(raw: Column) -> Column:

@@ -29,6 +29,7 @@ partial aggregate. No task ever holds all rows of a hot vehicle.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,10 +41,6 @@ from headway.sources.tables import checkpointed
 DEFAULT_FENCE_MULTIPLIER = 1.5
 # Vehicles with more rows than this take the distributed quartile plan.
 DEFAULT_HOT_ROWS = 2_000_000
-# At most this many of the largest such vehicles do, which bounds every broadcast of their keys,
-# quartile targets and fences whatever the threshold; any others stay on the ordinary plan,
-# which is exact for a vehicle of any size.
-MAX_HOT_VEHICLES = 100_000
 # A hot vehicle with at most this many distinct ttc values gets its quartiles from one
 # frequency-weighted aggregate; one with more, from a distributed sort.
 MAX_DISTINCT_PER_TASK = 1_000_000
@@ -70,14 +67,14 @@ def vehicle_stats(frames: DataFrame, keys: Keys = ("id",)) -> DataFrame:
 def _hot_vehicles(frames: DataFrame, keys: list[str], hot_rows: int | None) -> DataFrame | None:
     """Keys and ``n`` of the largest vehicles with more than ``hot_rows`` rows, or None.
 
-    One partial count over the key columns, then the top ``MAX_HOT_VEHICLES`` by size are
-    collected (at most ``total rows / hot_rows`` qualify in any case), so every broadcast of the
-    list is bounded. When no vehicle qualifies, callers plan the ordinary path alone.
+    One partial count over the key columns, then the vehicles above the threshold are collected;
+    there are at most ``total rows / hot_rows`` of them, which bounds every broadcast of the
+    list. When no vehicle qualifies, callers plan the ordinary path alone.
     """
     if hot_rows is None:
         return None
     counts = frames.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    stats = counts.where(F.col("n") > F.lit(hot_rows)).orderBy(F.desc("n")).limit(MAX_HOT_VEHICLES)
+    stats = counts.where(F.col("n") > F.lit(hot_rows))
     rows = stats.collect()
     if not rows:
         return None
@@ -470,9 +467,13 @@ def ttc_quartiles_approx(frames: DataFrame, keys: Keys = ("id",), accuracy: int
     values (no interpolation), ordered with NaN above every number.
     """
     keys = _keys(keys)
-    q = F.percentile_approx("ttc", F.array(F.lit(Q1), F.lit(Q3)), accuracy)
+    # Merging sketches misplaces NaN, so it travels as infinity, and infinity as the largest double.
+    infinity, largest, nan = F.lit(float("inf")), F.lit(sys.float_info.max), F.lit(float("nan"))
+    ttc = F.when(F.isnan("ttc"), infinity).when(F.col("ttc") == infinity, largest).otherwise(F.col("ttc"))
+    q = F.percentile_approx(ttc, F.array(F.lit(Q1), F.lit(Q3)), accuracy)
+    back = lambda v: F.when(v == infinity, nan).when(v == largest, infinity).otherwise(v)
     return frames.groupBy(*keys).agg(q.alias("_q")).select(
-        *keys, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")
+        *keys, back(F.col("_q")[0]).alias("q1"), back(F.col("_q")[1]).alias("q3")
     )
 
 

@@ -272,3 +272,16 @@ def test_outlier_filter_through_the_large_vehicle_plan(spark, odd, monkeypatch,
     monkeypatch.setattr(summary, "MAX_DISTINCT_PER_TASK", distinct_limit)
     actual = [tuple(r) for r in summary.filter_ttc_outliers(frames, hot_rows=150).collect()]
     assert_same_rows(actual, duckdb_rows(odd, reference_sql("filter_ttc_outliers")))
+
+
+def test_approximate_quartiles_with_nan_over_many_partitions(spark):
+    """Sketches merged from 16 partitions keep the rank error within 1%, NaN above every number."""
+    rng = random.Random(12)
+    values = {v: [float("nan") if rng.random() < 0.03 else rng.uniform(-5, 50) for _ in range(400)] for v in range(60)}
+    rows = [(v, x) for v, xs in values.items() for x in xs]
+    rng.shuffle(rows)
+    frames = spark.createDataFrame(rows, "id long, ttc double").repartition(16)
+    for r in summary.ttc_quartiles_approx(frames).collect():
+        ordered = sorted(values[r.id], key=lambda x: (x != x, x))
+        for found, p in ((r.q1, 0.25), (r.q3, 0.75)):
+            assert abs(ordered.index(found) + 1 - p * len(ordered)) <= 0.01 * len(ordered) + 1
