@@ -108,11 +108,3 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
         shift = length - size
         out = mix(out[:-shift] * _BASE + out[shift:]) if len(out) > shift else out[:0]
     return out
-
-
-def in_one_document(first: np.ndarray, length: int) -> np.ndarray:
-    """Start positions of the windows of ``length`` words that lie inside one document."""
-    counts = np.maximum(np.diff(first) - length + 1, 0)
-    total = int(counts.sum())
-    before = np.cumsum(counts) - counts
-    return np.arange(total) + np.repeat(first[:-1] - before, counts)
