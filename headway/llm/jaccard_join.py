@@ -32,7 +32,7 @@ COORDINATES = 64
 #: Points in a leaf of the tree that a task searches.
 LEAF_POINTS = 32
 #: What one side of a task holds at most, give or take one document.
-TASK_SETS, TASK_SHINGLES = 1_000, 1_000_000
+TASK_SETS, TASK_BYTES = 1_000, 6_000_000
 #: Rows of shared keys that a task searches, about.
 KEY_ROWS = 5_000
 #: The parts that a row's own part is compared with.
@@ -102,7 +102,8 @@ def _sets(length: int):
                 found = [(len(s), mix(np.add.reduce(mix(s), keepdims=True))[0] if len(s) else 0, coordinates(s).tobytes()) for s in shingle_sets(part, length)]
                 sizes, ids, points = zip(*found)
                 sizes, ids = (np.array(x, np.uint64).view(np.int64) for x in (sizes, ids))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[part.rows], pa.array(sizes), pa.array(ids), pa.array(points)], ["id", "size", "set_id", "point"])
+                columns = [batch.column(0)[part.rows], pa.array(sizes), pa.array(ids), pa.array(points), pa.array(np.diff(part.offsets))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "size", "set_id", "point", "bytes"])
 
     return of
 
@@ -121,23 +122,6 @@ def _keys(length: int, percent: int):
     return of
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-    return pa.ListArray.from_arrays(ends, np.concatenate(arrays).view(np.int64))
-
-
-def _shingles(length: int):
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch.column(1)):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[part.rows], batch.column(2)[part.rows], _lists(list(shingle_sets(part, length)))],
-                    ["id", "region", "shingles"],
-                )
-
-    return of
-
-
 def linked_sets(offsets: np.ndarray, shingles: np.ndarray, percent: int) -> np.ndarray:
     """For each set, the first set of its component among the given ones.
 
@@ -203,15 +187,17 @@ def _allowed(percent: int):
     return of
 
 
-def _links(percent: int):
+def _links(length: int, percent: int):
     def of(task: pa.Table) -> pa.Table:
         task = task.combine_chunks()
-        order = np.argsort(task["size"].to_numpy(), kind="stable")
-        task = task.take(pa.array(order)).combine_chunks()
-        ids, lists = task["id"].to_numpy(), task["shingles"].combine_chunks()
-        lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-        offsets = lists.offsets.to_numpy().astype(np.int64)
-        component = linked_sets(offsets - offsets[0], lists.flatten().to_numpy(), percent)
+        ids, sizes = task["id"].to_numpy(), task["size"].to_numpy()
+        found = [s for chunk in task["text"].chunks for part in slices(chunk) for s in shingle_sets(part, length)]
+        # Rows that repeat a doc_id may differ in text; only those with the wanted set take part.
+        order = [i for i in np.argsort(sizes, kind="stable") if len(found[i]) == sizes[i]]
+        ids, found = ids[order], [found[i] for i in order]
+        if len(ids) < 2:
+            return pa.table({"a": ids[:0], "b": ids[:0]})
+        component = linked_sets(np.cumsum([0, *map(len, found)]), np.concatenate(found), percent)
         joined = component != np.arange(len(ids))
         return pa.table({"a": ids[joined], "b": ids[component[joined]]})
 
@@ -230,8 +216,8 @@ def jaccard_components(docs: DataFrame, length: int = 5, percent: int = 80) -> D
     in no link.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    found = stored(rows.mapInArrow(_sets(length), "id long, size long, set_id long, point binary"))
-    sets = stored(found.where("size > 0 and id is not null").groupBy("set_id", "size").agg(F.min(F.struct("id", "point")).alias("s")).select("set_id", "size", "s.*"))
+    found = stored(rows.mapInArrow(_sets(length), "id long, size long, set_id long, point binary, bytes long"))
+    sets = stored(found.where("size > 0 and id is not null").groupBy("set_id", "size").agg(F.min(F.struct("id", "point", "bytes")).alias("s")).select("set_id", "size", "s.*"))
 
     # The keys outnumber everything else, so they are made again for each use and never stored.
     keys = rows.where("id is not null").mapInArrow(_keys(length, percent), "id long, key long")
@@ -245,8 +231,8 @@ def jaccard_components(docs: DataFrame, length: int = 5, percent: int = 80) -> D
     near = dealt.select("key", "id", lot.alias("lot")).join(sets.select("id", "size", "point"), "id").groupBy("lot").applyInArrow(_allowed(percent), "a long, b long")
     regions = connected_components(near)
 
-    pairs = _leaf_pairs(rows, sets, regions, length, percent)
-    links = pairs.groupBy("region", "band", "task").applyInArrow(_links(percent), "a long, b long")
+    pairs = _leaf_pairs(rows, sets, regions, percent)
+    links = pairs.groupBy("region", "band", "task").applyInArrow(_links(length, percent), "a long, b long")
     joined = connected_components(links)
 
     named = sets.join(joined, sets["id"] == joined["node"], "left").select("set_id", "size", F.coalesce("component", "id").alias("first"))
@@ -255,20 +241,22 @@ def jaccard_components(docs: DataFrame, length: int = 5, percent: int = 80) -> D
     )
 
 
-def _leaf_pairs(rows: DataFrame, sets: DataFrame, regions: DataFrame, length: int, percent: int) -> DataFrame:
-    """The sets of every region with their shingles, once for each task that compares them.
+def _leaf_pairs(rows: DataFrame, sets: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
+    """The texts of every region's sets, once for each task that compares them.
 
     Sets that can link lie in the same or in neighbouring size bands. Each band with its lower
-    neighbour is cut into parts of bounded size; two parts form a task.
+    neighbour is cut into parts of bounded size; two parts form a task. A band without sets of its
+    own adds no pair. Texts travel instead of shingles, which take several times their space.
     """
     starts = F.array(*[F.lit(int(x)) for x in SizeBands(percent).starts if x < 2**31])
-    own_band = F.size(F.filter(starts, lambda x: x <= F.col("size")))
-    # One of the copies is enough: rows that repeat a doc_id may differ in text, so the set decides.
-    members = regions.join(sets.select("id", "size"), regions["node"] == sets["id"]).select("id", "size", F.col("component").alias("region"))
-    bands = members.select("region", "id", "size", F.explode(F.array(own_band, own_band + 1)).alias("band"))
+    own = F.size(F.filter(starts, lambda x: x <= F.col("size")))
+    members = regions.join(sets.select("id", "size", "bytes"), regions["node"] == sets["id"]).select("id", "size", "bytes", F.col("component").alias("region"), own.alias("own"))
+    bands = members.withColumn("band", F.explode(F.array(F.col("own"), F.col("own") + 1)))
     parts = bands.groupBy("region", "band").agg(
-        F.ceil(F.greatest(F.count("*") / TASK_SETS, F.sum("size") / TASK_SHINGLES)).cast("int").alias("parts"), F.count("*").alias("n")
-    ).where("n > 1")
+        F.ceil(F.greatest(F.count("*") / TASK_SETS, F.sum("bytes") / TASK_BYTES)).cast("int").alias("parts"),
+        F.count("*").alias("n"),
+        F.max("own").alias("highest"),
+    ).where("n > 1 and highest = band")
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     other = F.explode(F.expr(OTHER_PARTS))
     tasks = (
@@ -277,10 +265,7 @@ def _leaf_pairs(rows: DataFrame, sets: DataFrame, regions: DataFrame, length: in
         .withColumn("other", other)
         .select("id", "region", "size", "band", F.concat_ws("-", F.least("part", "other"), F.greatest("part", "other")).alias("task"))
     )
-    wanted = members.select("id", "region")
-    texts = rows.join(wanted, "id").select("id", "text", "region")
-    shingles = stored(texts.mapInArrow(_shingles(length), "id long, region long, shingles array<long>"))
-    return tasks.join(shingles.select("id", "shingles", F.size("shingles").alias("size")), ["id", "size"])
+    return rows.join(tasks, "id")
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
