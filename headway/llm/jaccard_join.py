@@ -7,10 +7,10 @@ rest are verified exactly.
 
 A tree over counts alone cannot be divided over machines without comparing almost everything, so
 its upper levels use the contents of the groups: two sets that reach the threshold differ in at
-most ``r`` shingles, so of ``r + 1`` groups at least one is identical. Sets that share such a
-group, and whose counts allow the overlap, form a region, and only regions are searched. A large
-region is cut into leaves, and each
-pair of leaves is a task of its own, so a group of copies of any size is spread over the cluster.
+most ``r`` shingles, so of more than ``r`` groups at least one is identical. Sets that share such
+a group, and whose counts allow the overlap, form a region, and only regions are searched. A large
+region is cut into leaves, and each pair of leaves is a task of its own, so a group of copies of
+any size is spread over the cluster.
 """
 
 from __future__ import annotations
@@ -69,14 +69,23 @@ class SizeBands:
     def band(self, size: int) -> int:
         return int(np.searchsorted(self.starts, size, side="right")) - 1
 
-    def groups(self, band: int) -> int:
-        """One more than the shingles in which two linked sets up to this band can differ."""
+    def differences(self, band: int, size: int) -> int:
+        """In how many shingles a set of ``size`` can differ from a linked one, both up to this band."""
         largest = int(self.starts[band + 1]) - 1
-        return 2 * largest * (100 - self.percent) // (100 + self.percent) + 1
+        return min(2 * largest * (100 - self.percent) // (100 + self.percent), size * (100 - self.percent) // self.percent)
+
+    def groups(self, band: int) -> int:
+        """More groups than linked sets up to this band have differences, with some to spare."""
+        most = self.differences(band, int(self.starts[band + 1]) - 1)
+        return most + 1 + most // 20
 
 
 def group_keys(shingles: np.ndarray, bands: SizeBands) -> np.ndarray:
-    """A hash of the content of each group, for the set's own band and for the next one."""
+    """A hash of the content of each group, for the set's own band and for the next one.
+
+    Empty groups would bring unrelated sets together. They are left out where the set has more
+    filled groups than possible differences, as a linked set then shares a filled one.
+    """
     band, scrambled, out = bands.band(len(shingles)), mix(shingles), []
     low = (scrambled & np.uint64(0xFFFFFFFF)).astype(np.float64)
     high = (scrambled >> np.uint64(32)).astype(np.float64)
@@ -85,7 +94,9 @@ def group_keys(shingles: np.ndarray, bands: SizeBands) -> np.ndarray:
         group = (shingles % np.uint64(n)).astype(np.int64)
         content = np.bincount(group, high, n).astype(np.uint64) << np.uint64(32)
         content += np.bincount(group, low, n).astype(np.uint64)
-        out.append(mix(content ^ mix(np.arange(n, dtype=np.uint64) + np.uint64(b << 40))))
+        keys = mix(content ^ mix(np.arange(n, dtype=np.uint64) + np.uint64(b << 40)))
+        filled = np.bincount(group, minlength=n) > 0
+        out.append(keys[filled] if filled.sum() > bands.differences(b, len(shingles)) else keys)
     return np.concatenate(out)
 
 
