@@ -27,8 +27,10 @@ from headway.llm.storage import stored
 from headway.llm.words import Words, mix, slices, window_hashes
 from headway.sources.tables import data_table
 
-#: Coordinates of a point.
-COORDINATES = 64
+#: Coordinates of a point, at least.
+COORDINATES = 32
+#: How many times the sizes in a band can grow by as much as linked sets differ.
+STEPS = 4
 #: Points in a leaf of the tree that a task searches.
 LEAF_POINTS = 32
 #: What one side of a task holds at most, give or take one document.
@@ -57,60 +59,87 @@ def shingle_sets(part: Words, length: int) -> Iterator[np.ndarray]:
 
 
 class SizeBands:
-    """Set sizes cut so that sets which can link lie in the same or in neighbouring bands."""
+    """Set sizes cut so that sets which can link lie in the same or in neighbouring bands.
+
+    A band is wide, so that few sets have possible partners in the next one.
+    """
 
     def __init__(self, percent: int):
         self.percent = percent
         starts = [1]
         while starts[-1] < 2**40:
-            starts.append(100 * starts[-1] // percent + 1)
+            start = starts[-1]
+            for _ in range(STEPS):
+                start = 100 * start // percent + 1
+            starts.append(start)
         self.starts = np.array(starts)
 
     def band(self, size: int) -> int:
         return int(np.searchsorted(self.starts, size, side="right")) - 1
 
+    def reached(self, size: int) -> list[int]:
+        """The set's own band, and the next one if a linked set can lie there."""
+        return sorted({self.band(size), self.band(size * 100 // self.percent)})
+
     def differences(self, band: int, size: int) -> int:
         """In how many shingles a set of ``size`` can differ from a linked one, both up to this band."""
         largest = int(self.starts[band + 1]) - 1
         return min(2 * largest * (100 - self.percent) // (100 + self.percent), size * (100 - self.percent) // self.percent)
 
     def groups(self, band: int) -> int:
-        """More groups than linked sets up to this band have differences, with some to spare."""
+        """A third more groups than linked sets up to this band have differences."""
         most = self.differences(band, int(self.starts[band + 1]) - 1)
-        return most + 1 + most // 20
+        return most + 1 + most // 3
 
 
 def group_keys(shingles: np.ndarray, bands: SizeBands) -> np.ndarray:
-    """A hash of the content of each group, for the set's own band and for the next one.
+    """Hashes of the contents of the set's fullest groups, for each band that it reaches.
 
-    Empty groups would bring unrelated sets together. They are left out where the set has more
-    filled groups than possible differences, as a linked set then shares a filled one.
+    A linked set differs in at most ``r`` groups, so one of the ``r + 1`` fullest is the same in
+    both. It is also among the fullest of the other set, or else the other way round, because
+    groups are ranked by their contents alone. Groups with few shingles, which bring unrelated
+    sets together, are thus left out.
     """
-    band, scrambled, out = bands.band(len(shingles)), mix(shingles), []
+    scrambled, out = mix(shingles), []
     low = (scrambled & np.uint64(0xFFFFFFFF)).astype(np.float64)
     high = (scrambled >> np.uint64(32)).astype(np.float64)
-    for b in (band, band + 1):
+    for b in bands.reached(len(shingles)):
         n = bands.groups(b)
         group = (shingles % np.uint64(n)).astype(np.int64)
         content = np.bincount(group, high, n).astype(np.uint64) << np.uint64(32)
         content += np.bincount(group, low, n).astype(np.uint64)
         keys = mix(content ^ mix(np.arange(n, dtype=np.uint64) + np.uint64(b << 40)))
-        filled = np.bincount(group, minlength=n) > 0
-        out.append(keys[filled] if filled.sum() > bands.differences(b, len(shingles)) else keys)
+        filled = np.minimum(np.bincount(group, minlength=n), 0xFFFF).astype(np.uint64)
+        rank = (filled << np.uint64(48)) | (keys >> np.uint64(16))
+        last = n - 1 - bands.differences(b, len(shingles))
+        out.append(keys[rank >= np.partition(rank, last)[last]])
     return np.concatenate(out)
 
 
-def coordinates(shingles: np.ndarray) -> np.ndarray:
-    """The point of a set: how many of its shingles fall into each of ``COORDINATES`` groups."""
-    group = (mix(shingles) >> np.uint64(32)).astype(np.int64) % COORDINATES
-    return np.bincount(group, minlength=COORDINATES).astype(np.int32)
+def resolution(size: int) -> int:
+    """How many coordinates the point of a set has: a power of two, at most 16 shingles for each.
+
+    With more shingles to a coordinate, the counts of unrelated sets would look alike.
+    """
+    return max(COORDINATES, 1 << (max(size - 1, 0) // 16).bit_length())
+
+
+def coordinates(shingles: np.ndarray, n: int) -> np.ndarray:
+    """The point of a set: how many of its shingles fall into each of ``n`` groups."""
+    group = ((mix(shingles) >> np.uint64(32)) & np.uint64(n - 1)).astype(np.int64)
+    return np.bincount(group, minlength=n).astype(np.uint8)
+
+
+def folded(points: np.ndarray, n: int) -> np.ndarray:
+    """The same points with only ``n`` coordinates."""
+    return points if points.shape[-1] == n else points.reshape(len(points), -1, n).sum(1)
 
 
 def _sets(length: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1)):
-                found = [(len(s), mix(np.add.reduce(mix(s), keepdims=True))[0] if len(s) else 0, coordinates(s).tobytes()) for s in shingle_sets(part, length)]
+                found = [(len(s), mix(np.add.reduce(mix(s), keepdims=True))[0] if len(s) else 0, coordinates(s, resolution(len(s))).tobytes()) for s in shingle_sets(part, length)]
                 sizes, ids, points = zip(*found)
                 sizes, ids = (np.array(x, np.uint64).view(np.int64) for x in (sizes, ids))
                 columns = [batch.column(0)[part.rows], pa.array(sizes), pa.array(ids), pa.array(points), pa.array(np.diff(part.offsets))]
@@ -141,7 +170,8 @@ def linked_sets(offsets: np.ndarray, shingles: np.ndarray, percent: int) -> np.n
     """
     sizes = np.diff(offsets)
     n = len(sizes)
-    points = np.array([coordinates(x) for x in np.split(shingles.view(np.uint64), offsets[1:-1])])
+    detail = resolution(int(sizes[0]))
+    points = np.array([coordinates(x, detail) for x in np.split(shingles.view(np.uint64), offsets[1:-1])])
     first = np.arange(0, n, LEAF_POINTS)
     corner, least = np.maximum.reduceat(points, first), sizes[first]
     distinct, token = np.unique(shingles, return_inverse=True)
@@ -177,7 +207,20 @@ def _allowed(percent: int):
 
     def of(task: pa.Table) -> pa.Table:
         key, ids, sizes = (task[c].to_numpy() for c in ("key", "id", "size"))
-        points = np.frombuffer(b"".join(task["point"].to_pylist()), np.int32).reshape(-1, COORDINATES)
+        detail = np.array([resolution(int(x)) for x in sizes])
+        at = np.cumsum(detail) - detail
+        counts = np.frombuffer(b"".join(task["point"].to_pylist()), np.uint8)
+
+        def near(one: int, others: np.ndarray) -> np.ndarray:
+            found = (100 * sizes[others] >= percent * sizes[one]) & (100 * sizes[one] >= percent * sizes[others])
+            own = counts[None, at[one] : at[one] + detail[one]]
+            for n in np.unique(detail[others[found]]):
+                same = np.flatnonzero(found & (detail[others] == n))
+                points, least = counts[at[others[same]][:, None] + np.arange(n)], min(n, detail[one])
+                bound = np.minimum(folded(own, least), folded(points, least)).sum(1, dtype=np.int64)
+                found[same] = (100 + percent) * bound >= percent * (sizes[one] + sizes[others[same]])
+            return found
+
         order = np.argsort(key, kind="stable")
         starts = np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]))
         a, b = [], []
@@ -187,8 +230,8 @@ def _allowed(percent: int):
                 reached, left = left[:1], left[1:]
                 while len(reached) and len(left):
                     one, reached = reached[0], reached[1:]
-                    near = (100 + percent) * np.minimum(points[one], points[left]).sum(1) >= percent * (sizes[one] + sizes[left])
-                    found, left = left[near], left[~near]
+                    close = near(one, left)
+                    found, left = left[close], left[~close]
                     a.append(np.full(len(found), ids[one]))
                     b.append(ids[found])
                     reached = np.concatenate([reached, found])
@@ -232,8 +275,8 @@ def jaccard_components(docs: DataFrame, length: int = 5, percent: int = 80) -> D
 
     # The keys outnumber everything else, so they are made again for each use and never stored.
     keys = rows.where("id is not null").mapInArrow(_keys(length, percent), "id long, key long")
-    shared = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last"), F.count("*").alias("n")).where("a < last")
-    alike = stored(keys.join(shared.select("key", "n"), "key").join(sets.select("id", "size"), "id").select("key", "id", "n"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    alike = stored(keys.join(shared, "key").join(sets.select("id", "size"), "id").select("key", "id", "n"))
     # Keys with few sets are searched together; the sets of a frequent one are dealt out in pairs of parts.
     lots = max(1, alike.count() // KEY_ROWS)
     parts = F.ceil(F.col("n") / KEY_ROWS).cast("int")
@@ -260,9 +303,9 @@ def _leaf_pairs(rows: DataFrame, sets: DataFrame, regions: DataFrame, percent: i
     own adds no pair. Texts travel instead of shingles, which take several times their space.
     """
     starts = F.array(*[F.lit(int(x)) for x in SizeBands(percent).starts if x < 2**31])
-    own = F.size(F.filter(starts, lambda x: x <= F.col("size")))
-    members = regions.join(sets.select("id", "size", "bytes"), regions["node"] == sets["id"]).select("id", "size", "bytes", F.col("component").alias("region"), own.alias("own"))
-    bands = members.withColumn("band", F.explode(F.array(F.col("own"), F.col("own") + 1)))
+    own, reached = (F.size(F.filter(starts, lambda x: x <= size)) for size in (F.col("size"), F.floor(F.col("size") * 100 / percent)))
+    members = regions.join(sets.select("id", "size", "bytes"), regions["node"] == sets["id"]).select("id", "size", "bytes", F.col("component").alias("region"), own.alias("own"), reached.alias("reached"))
+    bands = members.withColumn("band", F.explode(F.array_distinct(F.array("own", "reached"))))
     parts = bands.groupBy("region", "band").agg(
         F.ceil(F.greatest(F.count("*") / TASK_SETS, F.sum("bytes") / TASK_BYTES)).cast("int").alias("parts"),
         F.count("*").alias("n"),
