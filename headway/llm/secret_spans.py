@@ -2,14 +2,15 @@
 
 Patterns find what is announced as a secret or has a known shape. For other long strings two Markov
 models of neighbouring characters are compared: one of random strings, one of ordinary names. Both
-are trained on the corpus itself, where the patterns' finds are the labelled random strings, and
-other long strings that recur, as names do and secrets do not, the ordinary ones. All steps are
-Spark expressions.
+are trained on the corpus itself, where the patterns' finds are the labelled random strings, and the
+other words and identifiers the ordinary ones, but for those long enough to be judged: a secret must
+not vouch for itself. Each counts once however often it is copied. All steps are Spark expressions.
 """
 
 from __future__ import annotations
 
 import math
+import string
 from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,9 +26,15 @@ PATTERNS = {
     "hex": ("(?<![0-9a-f])[0-9a-f]{16,}", 0, 16),
 }
 #: Strings that the models judge.
-LONG = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
-#: A string that occurs so often is an ordinary name.
-RECURRING = 3
+LONG_FROM = 20
+LONG = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{LONG_FROM},}}"
+#: What lies between words and identifiers.
+BETWEEN = "[^A-Za-z0-9+/_=-]+"
+#: The characters of strings, by class.
+CLASSES = [string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_=-"]
+#: Shares of the two models in which any character can follow: random strings may use letters that
+#: the patterns' finds lack, and names of a new kind are rare.
+ANY_RANDOM, ANY_ORDINARY = 0.5, 0.05
 #: A string is random when it is e to this power likelier under that model.
 EVIDENCE = 8.0
 
@@ -64,30 +71,64 @@ def _spans_of(text: Column, kind: int, pattern: str, group: int, least: int) ->
     return F.transform(long_enough, lambda m: F.struct(m["start"], F.lit(kind).alias("kind"), m["stop"]))
 
 
-def _apart(strings: Column, spans: Column, apart: bool) -> Column:
-    touches = lambda m: F.exists(spans, lambda s: (s["start"] < m["stop"]) & (m["start"] < s["stop"]))
-    return F.filter(strings, lambda m: ~touches(m) if apart else touches(m))
+def _apart(strings: Column, spans: Column) -> Column:
+    return F.filter(strings, lambda m: ~F.exists(spans, lambda s: (s["start"] < m["stop"]) & (m["start"] < s["stop"])))
+
+
+def _labelled_strings(text: Column) -> Column:
+    """What the patterns find, and the words between their finds, as ``struct(random, value)``."""
+    label = lambda random, values: F.transform(values, lambda v: F.struct(F.lit(random).alias("random"), v.alias("value")))
+    found, rest = [], text
+    for pattern, group, least in PATTERNS.values():
+        values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+        found.append(label(True, F.filter(values, lambda v, least=least: F.length(v) >= least)))
+        rest = F.regexp_replace(rest, pattern, " ")
+    return F.concat(*found, label(False, F.split(rest, BETWEEN)))
 
 
 def train_models(docs: DataFrame) -> list[float]:
     """For every two neighbouring ASCII characters, how much likelier random strings have them.
 
-    Counts over all documents, with one added to each: entry ``128 * a + b`` is the logarithm of
-    the ratio of the probabilities that ``b`` follows ``a``. At most 128 x 128 counts of each kind
-    reach the driver.
+    Entry ``128 * a + b`` is the logarithm of the ratio of the probabilities that ``b`` follows
+    ``a``. At most 67 x 67 counts of each kind reach the driver.
     """
-    found = docs.select(F.coalesce("text", F.lit("")).alias("text")).select(pattern_spans(F.col("text")).alias("spans"), matches(F.col("text"), LONG).alias("strings"))
-    label = lambda random: F.transform(_apart(F.col("strings"), F.col("spans"), not random), lambda m: F.struct(F.lit(random).alias("random"), m["value"].alias("value")))
-    labelled = found.select(F.explode(F.concat(label(True), label(False))).alias("s")).select("s.*")
-    strings = labelled.groupBy("random", "value").agg(F.count("*").alias("n")).where(F.col("random") | (F.col("n") >= RECURRING))
-    pairs = strings.select("random", "n", F.explode(F.expr("transform(sequence(1, length(value) - 1), i -> substring(value, i, 2))")).alias("pair"))
-    counts = {(r.random, r.pair): r.n for r in pairs.groupBy("random", "pair").agg(F.sum("n").alias("n")).collect()}
-    before = Counter()
-    for (random, pair), n in counts.items():
-        before[random, pair[0]] += n
-    chance = lambda random, a, b: (counts.get((random, a + b), 0) + 1) / (before[random, a] + 65)
+    strings = docs.select(F.explode(_labelled_strings(F.coalesce("text", F.lit("")))).alias("s")).select("s.*").where((F.length("value") > 1) & (F.col("random") | (F.length("value") < LONG_FROM))).distinct()
+    pairs = strings.select("random", F.explode(F.expr("transform(sequence(1, length(value) - 1), i -> substring(value, i, 2))")).alias("pair"))
+    counts = {True: Counter(), False: Counter()}
+    for r in pairs.groupBy("random", "pair").agg(F.count("*").alias("n")).collect():
+        counts[r.random][r.pair] = r.n
+    return _log_ratios(counts[True], counts[False])
+
+
+def _log_ratios(random: Counter, ordinary: Counter) -> list[float]:
+    """The models' comparison from the counts of pairs in random and in ordinary strings.
+
+    Names are also written in capitals, so their small letters count as both. Where names have few
+    examples, their classes of characters decide. Separators and repeated characters, as in paths
+    and rules across a page, never speak for a random string.
+    """
+    ordinary = ordinary + Counter({pair.upper(): n for pair, n in ordinary.items() if pair.isalpha() and pair.islower()})
+    kind = {c: i for i, characters in enumerate(CLASSES) for c in characters}
+    before, by_kind, before_kind = Counter(), Counter(), Counter()
+    for label, counts in ((True, random), (False, ordinary)):
+        for pair, n in counts.items():
+            before[label, pair[0]] += n
+    for (a, b), n in ((pair, n) for pair, n in ordinary.items() if pair[0] in kind and pair[1] in kind):
+        by_kind[kind[a], kind[b]] += n
+        before_kind[kind[a]] += n
+
+    def ratio(a: str, b: str) -> float:
+        if a not in kind or b not in kind:
+            return 0.0
+        size = len(kind)
+        seen = (random[a + b] + 1) / (before[True, a] + size)
+        usual = (by_kind[kind[a], kind[b]] + 1) / (before_kind[kind[a]] + len(CLASSES)) / len(CLASSES[kind[b]])
+        named = (ordinary[a + b] + size * usual) / (before[False, a] + size)
+        out = math.log(((1 - ANY_RANDOM) * seen + ANY_RANDOM / size) / ((1 - ANY_ORDINARY) * named + ANY_ORDINARY / size))
+        return out if a != b and a.isalnum() and b.isalnum() else min(out, 0.0)
+
     characters = [chr(i) for i in range(128)]
-    return [math.log(chance(True, a, b) / chance(False, a, b)) for a in characters for b in characters]
+    return [ratio(a, b) for a in characters for b in characters]
 
 
 def secret_spans(text: Column, model: list[float]) -> Column:
@@ -100,7 +141,7 @@ def secret_spans(text: Column, model: list[float]) -> Column:
         return F.aggregate(steps, F.lit(0.0), lambda done, i: done + F.get(ratios, code(value, i) * 128 + code(value, i + 1)))
 
     spans = pattern_spans(text)
-    random = F.filter(_apart(matches(text, LONG), spans, True), lambda m: evidence(m["value"]) >= EVIDENCE)
+    random = F.filter(_apart(matches(text, LONG), spans), lambda m: evidence(m["value"]) >= EVIDENCE)
     return F.array_sort(F.concat(spans, F.transform(random, lambda m: F.struct(m["start"], F.lit(len(PATTERNS)).alias("kind"), m["stop"]))))
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from headway.llm import secret_spans as ss
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -42,3 +44,18 @@ def test_random_strings_are_found_and_names_left_alone(spark, sf01):
     texts = {r.doc_id: r.text for r in clean.collect()}
     assert texts[1000] == f"{name} value0" and texts[0] == "use [SECRET] here"
     assert ss.redact_secrets(docs.limit(0)).collect() == []
+
+
+def test_random_strings_are_found_among_given_documents(spark, sf01):
+    # The keys are invented here; each stands in three documents, as copies of a text have it.
+    rng = random.Random(8)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.choices(letters, k=40)) for _ in range(60)] + ["ghp_" + "".join(rng.choices(letters, k=36)) for _ in range(60)]
+    keys += ["".join(rng.choices("0123456789ABCDEF", k=40)) for _ in range(60)]
+    names = ["internationalisation-of-the-configuration", "MAXIMUM_NUMBER_OF_CONNECTIONS", "/usr/local/share/documentation/index", "-" * 40, "+-----+-----+-----+-----+", "2021-05-03-12-30-11-000"]
+    given = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text")
+    planted = [(-1 - i, f"we sent {k} to them") for i, k in enumerate(keys * 3)] + [(-1000 - i, f"see {n} there") for i, n in enumerate(names)]
+    found = ss.find_secrets(given.union(spark.createDataFrame(planted, given.schema))).select("doc_id", F.filter("secrets", lambda s: s["kind"] == 3).alias("random")).where("size(random) > 0")
+    spans = {r.doc_id: [(s.start, s.stop) for s in r.random] for r in found.collect()}
+    assert sum(spans.get(-1 - i) == [(8, 8 + len(k))] for i, k in enumerate(keys * 3)) >= 0.98 * 3 * len(keys)
+    assert all(-1000 < doc < 0 for doc in spans)
