@@ -4,7 +4,7 @@ The items form an inverted index with BM25 weights. Every passage of every docum
 What a passage can reach at most, from the largest weights of its words over all items and then
 over blocks of items, rules out nearly all passages and items before a score is computed. Items
 that score high enough are verified: both their question and their answer must overlap with the
-passage in word order.
+passage in word order. Punctuation at the ends of words does not count.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ class Index:
 
     def __init__(self, ids: list, texts: list[str], frequency: dict[int, int], items: int, mean_words: float):
         self.ids, postings, self.parts, self.sizes, longest = ids, [], [], [], 1
-        for i, (text, part) in enumerate((t, p) for t in texts for p in slices(pa.array([t]))):
+        for i, (text, part) in enumerate((t, p) for t in texts for p in slices(pa.array([t]), bare=True)):
             hashes = part.hashes(lower=True)
             longest = max(longest, len(hashes))
             cut = question_and_answer(text.split())
@@ -102,7 +102,7 @@ def _search(broadcast):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = broadcast.value
         for batch in batches:
-            for part in slices(batch.column(1)):
+            for part in slices(batch.column(1), bare=True):
                 hashes = part.hashes(lower=True)
                 terms = index.terms(hashes)
                 reach = np.concatenate([[0.0], np.cumsum(index.most[terms])])
@@ -132,7 +132,7 @@ def _search(broadcast):
 
 def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch.column(1)):
+        for part in slices(batch.column(1), bare=True):
             hashes = part.hashes(lower=True).view(np.int64)
             words = [np.unique(hashes[a:b]) for a, b in zip(part.first[:-1], part.first[1:])]
             yield pa.RecordBatch.from_arrays(

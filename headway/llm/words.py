@@ -18,6 +18,8 @@ SLICE_BYTES = 500_000
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_IS_SIGN = np.zeros(256, bool)
+_IS_SIGN[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -68,10 +70,10 @@ class Words:
         return mix(np.add.reduceat(values, self.starts - begin))
 
 
-def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Words]:
+def slices(column: pa.Array, limit: int = SLICE_BYTES, bare: bool = False) -> Iterator[Words]:
     """The documents of an Arrow string column in order, cut into slices of bounded size.
 
-    A null text counts as empty.
+    A null text counts as empty. With ``bare``, words are without the punctuation at their ends.
     """
     column = column.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
@@ -81,10 +83,33 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Words]:
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1)
         own = offsets[row : end + 1]
-        yield _words(slice(row, end), everything[own[0] : own[-1]], own - own[0])
+        data = everything[own[0] : own[-1]]
+        yield _words(slice(row, end), _bare(data, own - own[0]) if bare else data, own - own[0])
         row = end
 
 
+def _bare(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """``data`` with blanks for punctuation at one end of a word; signs that stand alone stay."""
+    sign = _IS_SIGN[data]
+    latin = np.flatnonzero(data == 0xC2)  # such as « and ¿
+    sign[latin] = sign[latin + 1] = True
+    general = np.flatnonzero(data == 0xE2)
+    general = general[data[general + 1] == 0x80]  # dashes, curved quotation marks, ellipses
+    sign[general] = sign[general + 1] = sign[general + 2] = True
+    at = np.flatnonzero(sign)
+    if not len(at):
+        return data
+    border = np.zeros(len(data) + 1, bool)
+    border[offsets] = True
+    begins = (np.diff(at, prepend=-2) != 1) | border[at]
+    first, last = at[begins], at[np.append(begins[1:], True)]
+    open_before = border[first] | _IS_SPACE[data[first - 1]]
+    open_after = border[last + 1] | _IS_SPACE[data[np.minimum(last + 1, len(data) - 1)]]
+    out = data.copy()
+    out[at[(open_before != open_after)[np.cumsum(begins) - 1]]] = 0x20
+    return out
+
+
 def _words(rows: slice, data: np.ndarray, offsets: np.ndarray) -> Words:
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~_IS_SPACE[data]

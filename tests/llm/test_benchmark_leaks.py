@@ -57,3 +57,19 @@ def test_no_rows(spark):
     assert bl.find_leaks(docs, none).collect() == []
     assert bl.find_leaks(docs.limit(0), spark.createDataFrame([(1, "a b c")], none.schema)).collect() == []
     assert bl.without_leaks(docs, none).count() == 2
+
+
+def test_every_item_that_stands_word_for_word_is_found(spark, sf01):
+    # The signs around the items are made up, as markup or junk would leave them.
+    items = spark.read.parquet(f"{sf01}/benchmark.parquet").select("item_id", "text")
+    around = [("", ""), ("one two ", ".$$$ three"), ("**", "**"), ("one «", "», two"), ("“", "”…\n")]
+    rows = [(r.item_id * 10 + i, f"{a}{r.text}{b}") for r in items.collect() for i, (a, b) in enumerate(around)]
+    found = {(r.doc_id, r.item_id) for r in bl.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()}
+    assert {(d, d // 10) for d, _ in rows} <= found
+
+
+def test_bare_words():
+    texts = ["(a) b-c, «é» - d.$$$", "$", "", "!x", "y“", "C2 — ..z"]
+    parts = [p for limit in (1, 1000) for p in bl.slices(bl.pa.array(texts), limit, bare=True)]
+    words = [[p.data[a:b].tobytes().decode() for a, b in zip(p.starts, p.ends)] for p in parts]
+    assert sum(words[:-1], []) == words[-1] == ["a", "b-c", "é", "-", "d", "$", "x", "y", "C2", "—", "z"]
