@@ -1,4 +1,9 @@
-"""Licence texts and notices to look for, by SPDX identifier."""
+"""Licence texts and notices to look for, by SPDX identifier.
+
+Long texts lie in the folder ``licenses``, one file for each identifier.
+"""
+
+from pathlib import Path
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including
@@ -24,11 +29,44 @@ FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATS
 OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING
 OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
+_BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+following disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+
+_BSD_NAMES = """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission.
+"""
+
+_BSD_WARRANTY = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY
+DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO,
+PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE
+OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
+_ISC = _ISC_GRANT + ", provided that the above copyright notice and this permission notice appear in all copies.\n" + _ISC_WARRANTY
+_BSD_2, _BSD_3 = _BSD_GRANT + _BSD_WARRANTY, _BSD_GRANT + _BSD_NAMES + _BSD_WARRANTY
+_FILES = [(path.stem, path.read_text("utf-8")) for path in sorted((Path(__file__).parent / "licenses").glob("*.txt"))]
+#: The terms of some licences are followed by advice on their use, which copies often leave out.
+_END = "END OF TERMS AND CONDITIONS"
+
 LICENSE_TEXTS = [
     ("MIT", _MIT),
     ("MIT", "MIT License\n" + _MIT),
     ("MIT", "The MIT License (MIT)\n" + _MIT),
-    ("ISC", _ISC_GRANT + ", provided that the above copyright notice and this permission notice appear in all copies.\n" + _ISC_WARRANTY),
+    ("ISC", _ISC),
+    ("ISC", "ISC License\n" + _ISC),
+    ("ISC", "The ISC License\n" + _ISC),
     ("0BSD", _ISC_GRANT + ".\n" + _ISC_WARRANTY),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "Released under the MIT License."),
@@ -40,4 +78,9 @@ LICENSE_TEXTS = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    *((name, title + text) for name, text, number, word in (("BSD-2-Clause", _BSD_2, 2, "Simplified"), ("BSD-3-Clause", _BSD_3, 3, "New"))
+      for title in ("", f"BSD {number}-Clause License\n", f"The {number}-Clause BSD License\n", f'BSD {number}-Clause "{word}" License\n')),
+    *_FILES,
+    *((name, text[: text.index(_END)] + end) for name, text in _FILES if _END in text for end in ("", _END)),
+    *((name, f"SPDX-License-Identifier: {name}") for name in ("ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause", *(name for name, _ in _FILES)) if name not in ("Apache-2.0", "GPL-3.0-only")),
 ]

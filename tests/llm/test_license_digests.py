@@ -22,3 +22,12 @@ def test_copies_are_recognised(spark, sf01):
     corpus = spark.read.parquet(f"{sf01}/documents.parquet")
     lines = [x for r in corpus.collect() for x in r.text.split("\n") if re.search(r"\b(GNU|MIT|Apache|CC) ", x)]
     assert find_licenses(corpus).count() == len(lines) > 0
+
+
+def test_common_licenses_are_known(spark):
+    common = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "ISC", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "Unlicense"]
+    whole = {name: max((t for n, t in LICENSE_TEXTS if n == name), key=len) for name in common}
+    assert all(len(t) > 600 for t in whole.values())
+    rows = [(i, "Copyright (c) 2020 Some One\n\n" + whole[name].replace("\n", "\n   ")) for i, name in enumerate(common)]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).where("line = 0")
+    assert sorted((r.doc_id, r.license_id) for r in found.collect()) == list(enumerate(common))
