@@ -57,6 +57,7 @@ def ranked(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
     whole = Window.partitionBy("_group")
     before = F.sum("_n").over(whole.orderBy("_part")) - F.col("_n")
     parts = parts.select("_group", "_part", (before - F.col("_first")).alias("_shift"), F.sum("_n").over(whole).alias("size"))
+    parts = stored(parts)
     here = F.col(group).eqNullSafe(F.col("_group")) & (F.shiftright("_place", 33) == F.col("_part"))
     return placed.join(parts, here).withColumn("rank", F.col("_place") + F.col("_shift")).drop("_group", "_part", "_place", "_shift")
 
@@ -92,17 +93,21 @@ def _beside(where: str) -> Column:
     return F.aggregate(digests, F.lit(b""), lambda a, d: F.concat(a, d))
 
 
-def _paths(levels: list[DataFrame], above: DataFrame) -> DataFrame:
+def _paths(levels: list[DataFrame], above: DataFrame | None = None) -> DataFrame:
     """The leaves with ``top``, the root of their group's tree, and ``path``.
 
     A path lists from the leaf up the digests ``before`` and ``after`` each node. It ends with the
-    path that ``above(grp, path)`` gives for the whole group.
+    path that ``above(grp, path)`` gives for the whole group. Each level is written before the one
+    below takes its paths from it, so that no plan grows with the height of the tree.
     """
-    above = above.select(F.col("grp").alias("_grp"), "path")
     parents = None
     for i, level in reversed(list(enumerate(levels))):
-        top = level.where(F.col("size") <= FANOUT**i).join(above, F.col("grp").eqNullSafe(F.col("_grp"))).drop("_grp")
-        found = top.withColumn("top", F.col("digest"))
+        found = level.where(F.col("size") <= FANOUT**i).withColumn("top", F.col("digest"))
+        if above is None:
+            found = found.withColumn("path", F.array().cast("array<struct<before: binary, after: binary>>"))
+        else:
+            group = above.select(F.col("grp").alias("_grp"), "path")
+            found = found.join(group, F.col("grp").eqNullSafe(F.col("_grp"))).drop("_grp")
         if parents is not None:
             bucket = lambda low: F.expr(f"{low} div {FANOUT ** (i + 1)}")
             holds = F.col("grp").eqNullSafe(F.col("_grp")) & (bucket("low") == bucket("_low")) & F.expr("_low <= low and high <= _high")
@@ -111,7 +116,7 @@ def _paths(levels: list[DataFrame], above: DataFrame) -> DataFrame:
             inner = inner.withColumn("path", F.concat(F.array(beside), "_path")).drop("run", "_grp", "_low", "_high", "_path")
             found = found.unionByName(inner.withColumnRenamed("own_run", "run"))
         if i:
-            parents = found.select(F.col("grp").alias("_grp"), F.col("low").alias("_low"), F.col("high").alias("_high"), "run", "top", F.col("path").alias("_path"))
+            parents = stored(found.select("run", "top", *[F.col(c).alias(f"_{c}") for c in ("grp", "low", "high", "path")]))
     return found
 
 
@@ -127,11 +132,10 @@ def manifest(docs: DataFrame, values: Sequence[str], group: str, order: str, kee
     leaves = stored(docs.select(F.col(group).alias("grp"), row_digest(*[F.col(v) for v in values]).alias("digest"), kept.alias("kept")))
     spans = lambda rows: rows.withColumnsRenamed({"rank": "low"}).withColumn("high", F.col("low") + 1)
     levels = _levels(spans(ranked(leaves, "grp", ["kept.order", "digest"])))
-    subroots = _roots(levels).withColumn("place", F.col("grp")).withColumn("grp", F.lit(0))
+    subroots = _roots(levels).select(F.lit(0).alias("grp"), F.col("grp").alias("place"), "digest")
     upper = _levels(spans(ranked(subroots, "grp", ["place"])))
-    nothing = docs.sparkSession.range(1).select(F.lit(0).alias("grp"), F.array().cast("array<struct<before: binary, after: binary>>").alias("path"))
-    above = _paths(upper, nothing)
-    found = _paths(levels, above.select(F.col("place").alias("grp"), "path"))
+    above = stored(_paths(upper).select(F.col("place").alias("grp"), "path"))
+    found = _paths(levels, above)
     root = _roots(upper).first()
     names = [F.col("kept")[f"keep_{name}"].alias(name) for name in keep or {}]
     return found.select(
