@@ -16,7 +16,6 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from headway.operators.summary import DEFAULT_HOT_ROWS
 from headway.plans.batch import publish_summary_table, run_batch
 from headway.streaming.jobs import start_alert_stream, start_risk_stream
 
@@ -35,8 +34,6 @@ def main(argv: list[str] | None = None) -> int:
     b.add_argument("--output-table", required=True, help="track table")
     b.add_argument("--output-table2", required=True, help="per-vehicle summary table")
     b.add_argument("--fence-multiplier", type=float, default=1.5)
-    b.add_argument("--hot-rows", type=int, default=DEFAULT_HOT_ROWS,
-                   help="vehicles with more rows take the distributed quartile plan")
     b.add_argument("--key", action="append", choices=["file", "id"], default=None,
                    help="vehicle key column; repeat as --key file --key id to keep recordings apart")
 
@@ -68,7 +65,7 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "batch":
         run_batch(spark, args.input, args.output_table, args.output_table2, args.fence_multiplier,
-                  args.hot_rows, tuple(args.key or ["id"]))
+                  tuple(args.key or ["id"]))
         return 0
     if args.command == "publish":
         publish_summary_table(spark, args.table, args.topic, args.topic_format, _options(args.topic_option))

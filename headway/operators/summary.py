@@ -11,41 +11,31 @@ For each vehicle (rows sharing the key columns, ``id`` by default; repeated rows
   kept rows, rows with ``ttc = 0`` included. min_ttc, max_ttc: range of the kept non-zero ``ttc``.
   A vehicle with nothing kept gets 0 in all four.
 
-Scale. Exact quartiles need every value of a vehicle, so a plain ``groupBy`` would hand a whole
-vehicle to one task. Ordinary vehicles are short and take the cheap plan: one hash exchange on the
-key, a whole-partition window for the quartiles, and an aggregate that reuses that partitioning.
-Vehicles with more than ``hot_rows`` rows (the tracker's placeholder id holds a tenth of all rows)
-are found first by one partial aggregate; at most ``total rows / hot_rows`` of them exist, so
-their keys are collected and broadcast. When there are none the plan is the ordinary one alone.
-Hot vehicles' distinct ``ttc`` values with multiplicities are computed once (repeats combined
-map-side before any shuffle) and written out. A vehicle with at most ``MAX_DISTINCT_PER_TASK``
-distinct values gets its quartiles from one frequency-weighted ``percentile`` aggregate; one with
-more, from a range-partitioned sort of its values, so it is spread over many tasks, and prefix
-sums over the slices, read from a written table so that both uses see one sampling of the range
-bounds. Their fences
-(a few rows per hot vehicle) are broadcast back to the rows, and every aggregate over them is a
-partial aggregate. No task ever holds all rows of a hot vehicle.
+Scale. A tracker's placeholder id can hold a tenth of all rows, so no step may bring the rows of one
+vehicle together. Every vehicle takes the same plan: equal ``ttc`` values are counted where they are
+read, and the values fall into buckets, ``BUCKETS`` for each doubling. The rows per bucket tell which
+buckets hold the ranks that the quartiles need, and only the values of those are ranked. What a
+vehicle's quartiles decide then travels back by vehicle and bucket, so that a large vehicle stays
+spread over many tasks. One task sees at most the bucket counts of a vehicle, or the distinct values
+of one bucket.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from headway.sources.tables import checkpointed
 
 DEFAULT_FENCE_MULTIPLIER = 1.5
-# Vehicles with more rows than this take the distributed quartile plan.
-DEFAULT_HOT_ROWS = 2_000_000
-# A hot vehicle with at most this many distinct ttc values gets its quartiles from one
-# frequency-weighted aggregate; one with more, from a distributed sort.
-MAX_DISTINCT_PER_TASK = 1_000_000
 # Quartile positions as fractions of (n - 1).
 Q1, Q3 = 0.25, 0.75
+# Buckets of ttc values between a number and its double.
+BUCKETS = 1_024
+# Doubles lie between 2^-1075 and 2^1024; the sum of both bounds the number of a bucket.
+_LOWEST, _HIGHEST = 1_075, 1_024
+_NAN_BUCKET = (_LOWEST + _HIGHEST + 2) * BUCKETS
 
 Keys = Sequence[str]
 
@@ -54,31 +44,12 @@ def _keys(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def _any_nan() -> Column:
-    return F.count_if(F.isnan("ttc")) > F.lit(0)
-
-
-def vehicle_stats(frames: DataFrame, keys: Keys = ("id",)) -> DataFrame:
-    """Per vehicle: ``n`` rows and ``has_nan``, whether any ``ttc`` is NaN. Partial aggregate."""
-    keys = _keys(keys)
-    return frames.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), _any_nan().alias("has_nan"))
-
-
-def _hot_vehicles(frames: DataFrame, keys: list[str], hot_rows: int | None) -> DataFrame | None:
-    """Keys and ``n`` of the largest vehicles with more than ``hot_rows`` rows, or None.
-
-    One partial count over the key columns, then the vehicles above the threshold are collected;
-    there are at most ``total rows / hot_rows`` of them, which bounds every broadcast of the
-    list. When no vehicle qualifies, callers plan the ordinary path alone.
-    """
-    if hot_rows is None:
-        return None
-    counts = frames.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    stats = counts.where(F.col("n") > F.lit(hot_rows))
-    rows = stats.collect()
-    if not rows:
-        return None
-    return frames.sparkSession.createDataFrame(rows, stats.schema)
+def _bucket() -> Column:
+    """A number that never falls when ``ttc`` grows; NaN has the greatest."""
+    ttc = F.col("ttc")
+    doublings = F.least(F.log2(F.abs(ttc)), F.lit(float(_HIGHEST))) + F.lit(float(_LOWEST))
+    size = F.floor(doublings * F.lit(float(BUCKETS))) + F.lit(1)
+    return F.when(F.isnan(ttc), F.lit(_NAN_BUCKET)).when(ttc == 0, F.lit(0)).when(ttc < 0, -size).otherwise(size)
 
 
 def _interpolate(n: Column, p: float, a: Column, b: Column) -> Column:
@@ -88,315 +59,116 @@ def _interpolate(n: Column, p: float, a: Column, b: Column) -> Column:
     return F.when((lo == hi) | (a == b), a).otherwise((hi - pos) * a + (pos - lo) * b)
 
 
-def _hot_counted(hot_frames: DataFrame, keys: list[str], with_sums: bool = False) -> DataFrame:
-    """Distinct ``ttc`` values of hot vehicles with their row counts ``_cnt`` (and, with
-    ``with_sums``, the sums ``_sum_v`` / ``_sum_a`` of xVelocity / xAcceleration over those rows),
-    combined map-side and written out once."""
-    aggs = [F.count(F.lit(1)).alias("_cnt")]
-    if with_sums:
-        aggs += [F.sum("xVelocity").alias("_sum_v"), F.sum("xAcceleration").alias("_sum_a")]
-    return checkpointed(hot_frames.groupBy(*keys, "ttc").agg(*aggs))
+def _values(frames: DataFrame, keys: list[str]) -> DataFrame:
+    """Per vehicle and distinct ``ttc`` value: its bucket, rows, and sums over those rows."""
+    sums = [F.sum(c).alias(f"_{c}") for c in ("xVelocity", "xAcceleration") if c in frames.columns]
+    return frames.groupBy(*keys, "ttc").agg(F.count("*").alias("_rows"), *sums).withColumn("_bucket", _bucket())
 
 
-def _hot_quartiles(
-    hot_frames: DataFrame, hot: DataFrame, keys: list[str], counted: DataFrame | None = None
-) -> DataFrame:
-    """Exact ``q1``, ``q3`` with ``n`` and ``has_nan`` of hot vehicles; one row per hot vehicle.
-
-    ``hot`` holds their keys and row counts ``n``. Their distinct ``ttc`` values with counts are
-    computed once (repeats combined map-side) and written out. Vehicles with at most
-    ``MAX_DISTINCT_PER_TASK`` distinct values take a frequency-weighted ``percentile``: one
-    aggregate whose final task holds only those distinct values. Vehicles with more take a
-    range-partitioned sort of the values with prefix sums over the slices.
-    """
-    spark = hot.sparkSession
-    if counted is None:
-        counted = _hot_counted(hot_frames, keys)
-    # One row per hot vehicle, so collecting it is bounded like the hot list itself.
-    distinct = counted.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_distinct"), _any_nan().alias("has_nan")
-    ).collect()
-    few = [r for r in distinct if r["_distinct"] <= MAX_DISTINCT_PER_TASK]
-    many = [r for r in distinct if r["_distinct"] > MAX_DISTINCT_PER_TASK]
-    schema = counted.select(*keys).schema.add("_distinct", T.LongType()).add("has_nan", T.BooleanType())
-    parts = []
-    if few:
-        few_keys = spark.createDataFrame(few, schema)
-        weighted = F.percentile("ttc", F.array(F.lit(Q1), F.lit(Q3)), F.col("_cnt"))
-        quartiles = (
-            counted.join(F.broadcast(few_keys.select(*keys)), keys, "left_semi")
-            .groupBy(*keys)
-            .agg(weighted.alias("_q"))
-        )
-        parts.append(
-            hot.join(F.broadcast(few_keys), keys).join(quartiles, keys).select(
-                *keys, "n", "has_nan", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")
-            )
-        )
-    if many:
-        many_keys = spark.createDataFrame(many, schema)
-        parts.append(_sorted_quartiles(counted, hot.join(F.broadcast(many_keys), keys), keys))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
-
-
-def _sorted_quartiles(counted: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
-    """Exact q1, q3 from distinct values with counts, by a range-partitioned sort."""
-    partitions = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    values = counted.join(F.broadcast(hot.select(*keys)), keys, "left_semi")
-    ranged = values.repartitionByRange(partitions, *keys, "ttc").withColumn(
-        "_pid", F.spark_partition_id()
-    )
-    upto = Window.partitionBy("_pid", *keys).orderBy("ttc").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    # Range bounds come from sampling, so the ranked values are written out once: the slice
-    # totals and the value lookup below must see the same partitioning.
-    cumulative = checkpointed(ranged.withColumn("_cum", F.sum("_cnt").over(upto)))
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    slices = (
-        cumulative.groupBy("_pid", *keys)
-        .agg(F.max("_cum").alias("_c"))
-        .withColumn("_start", F.sum("_c").over(before) - F.col("_c"))
-    )
-    targets = []
-    for which, p in (("1", Q1), ("3", Q3)):
-        pos = (F.col("n") - F.lit(1)).cast("double") * F.lit(p)
-        targets.append(F.struct(F.lit("a" + which).alias("which"), F.floor(pos).alias("rank")))
-        targets.append(F.struct(F.lit("b" + which).alias("which"), F.ceil(pos).alias("rank")))
-    wanted = hot.select(*keys, F.explode(F.array(*targets)).alias("t")).select(
-        *keys, "t.which", "t.rank"
-    )
-    located = (
-        wanted.join(slices, keys)
-        .where((F.col("rank") >= F.col("_start")) & (F.col("rank") < F.col("_start") + F.col("_c")))
-        .select(*keys, "_pid", "which", (F.col("rank") - F.col("_start")).alias("_local"))
-    )
-    # ``located`` has four rows per hot vehicle, so broadcasting it is bounded.
-    picked = (
-        cumulative.join(F.broadcast(located), [*keys, "_pid"])
-        .where((F.col("_cum") - F.col("_cnt") <= F.col("_local")) & (F.col("_local") < F.col("_cum")))
-        .groupBy(*keys)
-        .agg(*[F.max(F.when(F.col("which") == w, F.col("ttc"))).alias(w) for w in ("a1", "b1", "a3", "b3")])
-    )
-    return hot.join(picked, keys).select(
+def _buckets(frames: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows ``_in`` and ``_before`` each bucket of a vehicle, its ``rows`` and whether any is NaN."""
+    counts = _values(frames.select(*keys, "ttc"), keys).groupBy(*keys, "_bucket").agg(F.sum("_rows").alias("_in"))
+    vehicle = Window.partitionBy(*keys)
+    return counts.select(
         *keys,
-        "n",
-        "has_nan",
-        _interpolate(F.col("n"), Q1, F.col("a1"), F.col("b1")).alias("q1"),
-        _interpolate(F.col("n"), Q3, F.col("a3"), F.col("b3")).alias("q3"),
-    )
-
-
-def _fence_columns(multiplier: float) -> list[Column]:
-    nan = F.lit(float("nan"))
-    q1 = F.when(F.col("has_nan"), nan).otherwise(F.col("_q1"))
-    q3 = F.when(F.col("has_nan"), nan).otherwise(F.col("_q3"))
-    iqr = q3 - q1
-    return [
-        q1.alias("q1"),
-        q3.alias("q3"),
-        iqr.alias("iqr"),
-        (q1 - F.lit(multiplier) * iqr).alias("lower"),
-        (q3 + F.lit(multiplier) * iqr).alias("upper"),
-    ]
+        "_bucket",
+        "_in",
+        (F.sum("_in").over(vehicle.orderBy("_bucket")) - F.col("_in")).alias("_before"),
+        F.sum("_in").over(vehicle).alias("rows"),
+        (F.max("_bucket").over(vehicle) == _NAN_BUCKET).alias("_has_nan"),
+    )
+
+
+def _same(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+    """Inner join on equal ``columns``, null counting as equal to null."""
+    renamed = right.withColumnsRenamed({c: f"_right_{c}" for c in columns})
+    match = [F.col(c).eqNullSafe(F.col(f"_right_{c}")) for c in columns]
+    return left.join(renamed, match).drop(*[f"_right_{c}" for c in columns])
+
+
+def _quartiles(frames: DataFrame, keys: list[str]) -> DataFrame:
+    """Per vehicle: ``rows``, ``q1`` and ``q3``."""
+    buckets = _buckets(frames, keys)
+    ranks = {}
+    for name, p in (("1", Q1), ("3", Q3)):
+        position = (F.col("rows") - F.lit(1)).cast("double") * F.lit(p)
+        ranks |= {f"_low{name}": F.floor(position), f"_high{name}": F.ceil(position)}
+    wanted = F.lit(False)
+    for rank in ranks.values():
+        wanted |= (rank >= F.col("_before")) & (rank < F.col("_before") + F.col("_in"))
+    values = _values(frames.select(*keys, "ttc"), keys)
+    near = _same(values, buckets.where(wanted), [*keys, "_bucket"])
+    upto = F.col("_before") + F.sum("_rows").over(Window.partitionBy(*keys, "_bucket").orderBy("ttc"))
+    ranked = near.withColumn("_upto", upto)
+    at = [F.max(F.when((r >= F.col("_upto") - F.col("_rows")) & (r < F.col("_upto")), F.col("ttc"))).alias(n) for n, r in ranks.items()]
+    found = ranked.groupBy(*keys).agg(F.max("rows").alias("rows"), F.max("_has_nan").alias("_has_nan"), *at)
+    quartile = lambda name, p: F.when(F.col("_has_nan"), F.lit(float("nan"))).otherwise(
+        _interpolate(F.col("rows"), p, F.col(f"_low{name}"), F.col(f"_high{name}"))
+    )
+    return found.select(*keys, "rows", quartile("1", Q1).alias("q1"), quartile("3", Q3).alias("q3"))
+
+
+def _with_fences(quartiles: DataFrame, multiplier: float) -> DataFrame:
+    iqr = F.col("q3") - F.col("q1")
+    lower, upper = F.col("q1") - F.lit(multiplier) * iqr, F.col("q3") + F.lit(multiplier) * iqr
+    return quartiles.withColumns({"iqr": iqr, "lower": lower, "upper": upper})
 
 
-def _keep() -> Column:
-    # Spark orders NaN above every number, so NaN fences are excluded explicitly.
+def _flagged(rows: DataFrame, frames: DataFrame, keys: list[str], multiplier: float) -> DataFrame:
+    """``rows``, which have a ``_bucket``, with ``_keep``: whether their ``ttc`` passes the filter."""
+    fences = _with_fences(_quartiles(frames, keys), multiplier).select(*keys, "lower", "upper")
+    spread = _same(_buckets(frames, keys).select(*keys, "_bucket"), fences, keys)
     ttc, lower, upper = F.col("ttc"), F.col("lower"), F.col("upper")
-    inside = (ttc >= lower) & (ttc <= upper) & (ttc >= F.lit(0.0))
-    return F.coalesce(~F.isnan(lower) & ~F.isnan(upper) & inside, F.lit(False))
-
-
-def _window_flagged(rows: DataFrame, keys: list[str], multiplier: float) -> DataFrame:
-    """Rows with q1, q3, iqr, lower, upper and ``keep`` from one whole-vehicle window."""
-    whole = Window.partitionBy(*keys)
-    q = F.percentile("ttc", F.array(F.lit(Q1), F.lit(Q3)))
-    flagged = (
-        rows.withColumn("_q", q.over(whole))
-        .withColumn("has_nan", F.count_if(F.isnan("ttc")).over(whole) > F.lit(0))
-        .withColumn("_q1", F.col("_q")[0])
-        .withColumn("_q3", F.col("_q")[1])
-        .select("*", *_fence_columns(multiplier))
-    )
-    return flagged.withColumn("keep", _keep()).drop("_q", "_q1", "_q3", "has_nan")
-
-
-def _hot_fences(quartiles: DataFrame, keys: list[str], multiplier: float) -> DataFrame:
-    renamed = quartiles.select(
-        *keys, "has_nan", F.col("q1").alias("_q1"), F.col("q3").alias("_q3")
-    )
-    return renamed.select(*keys, *_fence_columns(multiplier))
+    # Spark orders NaN above every number, so NaN fences are excluded explicitly.
+    keep = ~F.isnan(lower) & ~F.isnan(upper) & (ttc >= lower) & (ttc <= upper) & (ttc >= F.lit(0.0))
+    return _same(rows, spread, [*keys, "_bucket"]).withColumn("_keep", F.coalesce(keep, F.lit(False))).drop("lower", "upper")
 
 
-def flagged_branches(
-    frames: DataFrame,
-    keys: Keys = ("id",),
-    multiplier: float = DEFAULT_FENCE_MULTIPLIER,
-    hot_rows: int | None = DEFAULT_HOT_ROWS,
-) -> list[DataFrame]:
-    """Rows of ``frames`` with q1, q3, iqr, lower, upper and ``keep``, as disjoint branches.
-
-    The first branch holds ordinary vehicles, already hash-partitioned by the keys, so an
-    aggregate on the keys adds no exchange; the second, present only when some vehicle has more
-    than ``hot_rows`` rows, holds those vehicles. Callers aggregate each branch and union the
-    results. ``hot_rows=None`` plans every vehicle the ordinary way.
-    """
-    keys = _keys(keys)
-    hot = _hot_vehicles(frames, keys, hot_rows)
-    if hot is None:
-        return [_window_flagged(frames, keys, multiplier)]
-    hot_keys = F.broadcast(hot.select(*keys))
-    cold = _window_flagged(frames.join(hot_keys, keys, "left_anti"), keys, multiplier)
-    hot_frames = frames.join(hot_keys, keys, "left_semi")
-    fences = _hot_fences(_hot_quartiles(hot_frames, hot, keys), keys, multiplier)
-    warm = hot_frames.join(F.broadcast(fences), keys).withColumn("keep", _keep())
-    return [cold, warm.select(*cold.columns)]
-
-
-def _union_each(branches: list[DataFrame], fn: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    result = fn(branches[0])
-    for branch in branches[1:]:
-        result = result.unionByName(fn(branch))
-    return result
-
-
-def ttc_quartiles(
-    frames: DataFrame, keys: Keys = ("id",), hot_rows: int | None = DEFAULT_HOT_ROWS
-) -> DataFrame:
+def ttc_quartiles(frames: DataFrame, keys: Keys = ("id",)) -> DataFrame:
     """Per vehicle: exact interpolated ``q1`` and ``q3`` of all its ``ttc`` (NaN if any is NaN)."""
     keys = _keys(keys)
-    nan = F.lit(float("nan"))
-
-    def finish(df: DataFrame) -> DataFrame:
-        return df.select(
-            *keys,
-            F.when(F.col("has_nan"), nan).otherwise(F.col("q1")).alias("q1"),
-            F.when(F.col("has_nan"), nan).otherwise(F.col("q3")).alias("q3"),
-        )
-
-    def cold_rows(rows: DataFrame) -> DataFrame:
-        agg = rows.groupBy(*keys).agg(
-            F.percentile("ttc", F.array(F.lit(Q1), F.lit(Q3))).alias("_q"),
-            _any_nan().alias("has_nan"),
-        )
-        return finish(agg.select(*keys, "has_nan", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")))
-
-    hot = _hot_vehicles(frames, keys, hot_rows)
-    if hot is None:
-        return cold_rows(frames)
-    hot_keys = F.broadcast(hot.select(*keys))
-    cold = cold_rows(frames.join(hot_keys, keys, "left_anti"))
-    warm = finish(_hot_quartiles(frames.join(hot_keys, keys, "left_semi"), hot, keys))
-    return cold.unionByName(warm)
-
-
-def ttc_fences(
-    frames: DataFrame,
-    keys: Keys = ("id",),
-    multiplier: float = DEFAULT_FENCE_MULTIPLIER,
-    hot_rows: int | None = DEFAULT_HOT_ROWS,
-) -> DataFrame:
-    """Per vehicle: q1, q3, iqr = q3 - q1, lower and upper Tukey fences."""
-    keys = _keys(keys)
-    quartiles = ttc_quartiles(frames, keys, hot_rows)
-    iqr = F.col("q3") - F.col("q1")
-    return quartiles.select(
-        *keys,
-        "q1",
-        "q3",
-        iqr.alias("iqr"),
-        (F.col("q1") - F.lit(multiplier) * iqr).alias("lower"),
-        (F.col("q3") + F.lit(multiplier) * iqr).alias("upper"),
-    )
-
-
-def filter_ttc_outliers(
-    frames: DataFrame,
-    keys: Keys = ("id",),
-    multiplier: float = DEFAULT_FENCE_MULTIPLIER,
-    hot_rows: int | None = DEFAULT_HOT_ROWS,
-) -> DataFrame:
-    """The rows kept by the outlier filter, unchanged, as often as they occur."""
-    columns = frames.columns
-    return _union_each(
-        flagged_branches(frames, keys, multiplier, hot_rows),
-        lambda b: b.where("keep").select(*columns),
-    )
+    return _quartiles(frames, keys).select(*keys, "q1", "q3")
 
 
-def _kept_aggregates() -> dict[str, Column]:
-    keep = F.col("keep")
-    nonzero = keep & (F.col("ttc") != F.lit(0.0))
-    return {
-        "rows": F.count(F.lit(1)),
-        "kept": F.count_if(keep),
-        "average_velocity": F.coalesce(F.avg(F.when(keep, F.col("xVelocity"))), F.lit(0.0)),
-        "average_acceleration": F.coalesce(F.avg(F.when(keep, F.col("xAcceleration"))), F.lit(0.0)),
-        "min_ttc": F.coalesce(F.min(F.when(nonzero, F.col("ttc"))), F.lit(0.0)),
-        "max_ttc": F.coalesce(F.max(F.when(nonzero, F.col("ttc"))), F.lit(0.0)),
-    }
-
+def ttc_fences(frames: DataFrame, keys: Keys = ("id",), multiplier: float = DEFAULT_FENCE_MULTIPLIER) -> DataFrame:
+    """Per vehicle: q1, q3, iqr = q3 - q1, lower and upper Tukey fences."""
+    return _with_fences(ttc_quartiles(frames, keys), multiplier)
 
-def _kept_aggregates_of_values() -> dict[str, Column]:
-    """``_kept_aggregates`` over distinct ttc values with their counts and sums."""
-    keep = F.col("keep")
-    nonzero = keep & (F.col("ttc") != F.lit(0.0))
-    kept_rows = F.sum(F.when(keep, F.col("_cnt")))
-    return {
-        "rows": F.sum("_cnt"),
-        "kept": F.coalesce(kept_rows, F.lit(0).cast("bigint")),
-        "average_velocity": F.coalesce(F.sum(F.when(keep, F.col("_sum_v"))) / kept_rows, F.lit(0.0)),
-        "average_acceleration": F.coalesce(F.sum(F.when(keep, F.col("_sum_a"))) / kept_rows, F.lit(0.0)),
-        "min_ttc": F.coalesce(F.min(F.when(nonzero, F.col("ttc"))), F.lit(0.0)),
-        "max_ttc": F.coalesce(F.max(F.when(nonzero, F.col("ttc"))), F.lit(0.0)),
-    }
 
+def filter_ttc_outliers(frames: DataFrame, keys: Keys = ("id",), multiplier: float = DEFAULT_FENCE_MULTIPLIER) -> DataFrame:
+    """The rows kept by the outlier filter, unchanged, as often as they occur."""
+    flagged = _flagged(frames.withColumn("_bucket", _bucket()), frames, _keys(keys), multiplier)
+    return flagged.where("_keep").select(*frames.columns)
 
-def _per_vehicle(
-    frames: DataFrame, keys: Keys, multiplier: float, hot_rows: int | None, outputs: list[str]
-) -> DataFrame:
-    """Per-vehicle aggregates of the kept rows.
 
-    Ordinary vehicles: window branch, then an aggregate on its partitioning. Hot vehicles: the
-    keep rule depends only on ``ttc``, so their aggregates come from the written distinct values
-    with counts and sums, and their rows are not read again.
-    """
+def _per_vehicle(frames: DataFrame, keys: Keys, multiplier: float, outputs: list[str]) -> DataFrame:
+    """Per-vehicle aggregates of the kept rows, from distinct values with their counts and sums."""
     keys = _keys(keys)
     slim = frames.select(*keys, "ttc", "xVelocity", "xAcceleration")
-    aggs = _kept_aggregates()
-
-    def ordinary(rows: DataFrame) -> DataFrame:
-        flagged = _window_flagged(rows, keys, multiplier)
-        return flagged.groupBy(*keys).agg(*[aggs[o].alias(o) for o in outputs])
-
-    hot = _hot_vehicles(slim, keys, hot_rows)
-    if hot is None:
-        return ordinary(slim)
-    hot_keys = F.broadcast(hot.select(*keys))
-    cold = ordinary(slim.join(hot_keys, keys, "left_anti"))
-    counted = _hot_counted(slim.join(hot_keys, keys, "left_semi"), keys, with_sums=True)
-    fences = _hot_fences(_hot_quartiles(None, hot, keys, counted=counted), keys, multiplier)
-    flagged = counted.join(F.broadcast(fences), keys).withColumn("keep", _keep())
-    value_aggs = _kept_aggregates_of_values()
-    warm = flagged.groupBy(*keys).agg(*[value_aggs[o].alias(o) for o in outputs])
-    return cold.unionByName(warm)
+    keep, rows = F.col("_keep"), F.col("_rows")
+    kept = F.coalesce(F.sum(F.when(keep, rows)), F.lit(0))
+    nonzero = F.when(keep & (F.col("ttc") != F.lit(0.0)), F.col("ttc"))
+    mean = lambda c: F.coalesce(F.try_divide(F.sum(F.when(keep, F.col(f"_{c}"))), kept), F.lit(0.0))
+    aggregates = {
+        "rows": F.sum(rows),
+        "kept": kept,
+        "average_velocity": mean("xVelocity"),
+        "average_acceleration": mean("xAcceleration"),
+        "min_ttc": F.coalesce(F.min(nonzero), F.lit(0.0)),
+        "max_ttc": F.coalesce(F.max(nonzero), F.lit(0.0)),
+    }
+    flagged = _flagged(_values(slim, keys), slim, keys, multiplier)
+    return flagged.groupBy(*keys).agg(*[aggregates[o].alias(o) for o in outputs])
 
 
 def summarize_vehicles(
     frames: DataFrame,
     keys: Keys = ("id",),
     multiplier: float = DEFAULT_FENCE_MULTIPLIER,
-    hot_rows: int | None = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """One Summary row per vehicle: keys, average_velocity, average_acceleration, min_ttc, max_ttc."""
     return _per_vehicle(
-        frames, keys, multiplier, hot_rows,
+        frames, keys, multiplier,
         ["average_velocity", "average_acceleration", "min_ttc", "max_ttc"],
     )
 
@@ -405,11 +177,10 @@ def mean_kinematics(
     frames: DataFrame,
     keys: Keys = ("id",),
     multiplier: float = DEFAULT_FENCE_MULTIPLIER,
-    hot_rows: int | None = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Per vehicle: rows ``kept`` and the signed means over them (0 when nothing is kept)."""
     return _per_vehicle(
-        frames, keys, multiplier, hot_rows, ["kept", "average_velocity", "average_acceleration"]
+        frames, keys, multiplier, ["kept", "average_velocity", "average_acceleration"]
     )
 
 
@@ -417,45 +188,29 @@ def nonzero_ttc_range(
     frames: DataFrame,
     keys: Keys = ("id",),
     multiplier: float = DEFAULT_FENCE_MULTIPLIER,
-    hot_rows: int | None = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Per vehicle: least and greatest kept non-zero ``ttc``, both 0 when there is none."""
-    return _per_vehicle(frames, keys, multiplier, hot_rows, ["min_ttc", "max_ttc"])
+    return _per_vehicle(frames, keys, multiplier, ["min_ttc", "max_ttc"])
 
 
 def vehicle_row_counts(
     frames: DataFrame,
     keys: Keys = ("id",),
     multiplier: float = DEFAULT_FENCE_MULTIPLIER,
-    hot_rows: int | None = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Per vehicle: its ``rows`` and how many the outlier filter ``kept``."""
-    return _per_vehicle(frames, keys, multiplier, hot_rows, ["rows", "kept"])
+    return _per_vehicle(frames, keys, multiplier, ["rows", "kept"])
 
 
-def large_vehicle_quartiles(
-    frames: DataFrame, keys: Keys = ("id",), share_ppm: int = 10_000
-) -> DataFrame:
+def large_vehicle_quartiles(frames: DataFrame, keys: Keys = ("id",), share_ppm: int = 10_000) -> DataFrame:
     """Vehicles holding more than ``share_ppm`` parts per million of all rows (1% by default),
-    with their ``rows`` and exact ``q1``, ``q3``, always by the distributed large-vehicle plan.
+    with their ``rows`` and exact ``q1``, ``q3``.
 
     A data-quality report: such vehicles are usually tracker placeholders whose rows are
     detections not tied to a real vehicle.
     """
-    keys = _keys(keys)
-    total = frames.count()
-    hot = _hot_vehicles(frames, keys, total * share_ppm // 1_000_000)
-    schema = f"{', '.join(f'{k} {t}' for k, t in frames.select(*keys).dtypes)}, rows bigint, q1 double, q3 double"
-    if hot is None:
-        return frames.sparkSession.createDataFrame([], schema)
-    nan = F.lit(float("nan"))
-    quartiles = _hot_quartiles(frames.join(F.broadcast(hot.select(*keys)), keys, "left_semi"), hot, keys)
-    return quartiles.select(
-        *keys,
-        F.col("n").alias("rows"),
-        F.when(F.col("has_nan"), nan).otherwise(F.col("q1")).alias("q1"),
-        F.when(F.col("has_nan"), nan).otherwise(F.col("q3")).alias("q3"),
-    )
+    enough = frames.count() * share_ppm // 1_000_000
+    return _quartiles(frames, _keys(keys)).where(F.col("rows") > F.lit(enough))
 
 
 def ttc_quartiles_approx(frames: DataFrame, keys: Keys = ("id",), accuracy: int = 1_000) -> DataFrame:
@@ -479,9 +234,7 @@ def ttc_quartiles_approx(frames: DataFrame, keys: Keys = ("id",), accuracy: int
 
 __all__ = [
     "DEFAULT_FENCE_MULTIPLIER",
-    "DEFAULT_HOT_ROWS",
     "filter_ttc_outliers",
-    "flagged_branches",
     "large_vehicle_quartiles",
     "mean_kinematics",
     "nonzero_ttc_range",
@@ -490,5 +243,4 @@ __all__ = [
     "ttc_quartiles",
     "ttc_quartiles_approx",
     "vehicle_row_counts",
-    "vehicle_stats",
 ]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators.ingest import tracks_from_lines
 from headway.operators.messages import encode_summaries
-from headway.operators.summary import DEFAULT_FENCE_MULTIPLIER, DEFAULT_HOT_ROWS, summarize_vehicles
+from headway.operators.summary import DEFAULT_FENCE_MULTIPLIER, summarize_vehicles
 from headway.schemas import SUMMARY_COLUMNS, TRACK_COLUMNS
 from headway.sources.tables import read_table, write_table
 from headway.sources.topics import DEFAULT_FORMAT, publish
@@ -41,7 +41,6 @@ def build_summary_table(
     track_table: str,
     summary_table: str,
     multiplier: float = DEFAULT_FENCE_MULTIPLIER,
-    hot_rows: int | None = DEFAULT_HOT_ROWS,
     keys: tuple[str, ...] = ("id",),
 ) -> DataFrame:
     """Replace ``summary_table`` with one Summary row per vehicle of ``track_table``.
@@ -51,7 +50,7 @@ def build_summary_table(
     """
     columns = list(dict.fromkeys([*keys, *TRACK_COLUMNS]))
     frames = read_table(spark, track_table, columns)
-    summaries = summarize_vehicles(frames, keys=keys, multiplier=multiplier, hot_rows=hot_rows)
+    summaries = summarize_vehicles(frames, keys=keys, multiplier=multiplier)
     write_table(summaries, summary_table)
     return read_table(spark, summary_table)
 
@@ -62,7 +61,6 @@ def run_batch(
     track_table: str,
     summary_table: str,
     multiplier: float = DEFAULT_FENCE_MULTIPLIER,
-    hot_rows: int | None = DEFAULT_HOT_ROWS,
     keys: tuple[str, ...] = ("id",),
 ) -> DataFrame:
     """CSV files to the track table and the summary table; returns the summary table.
@@ -71,7 +69,7 @@ def run_batch(
     summarised per recording.
     """
     load_track_table(spark, input_path, track_table, with_file="file" in keys)
-    return build_summary_table(spark, track_table, summary_table, multiplier, hot_rows, keys)
+    return build_summary_table(spark, track_table, summary_table, multiplier, keys)
 
 
 def publish_summary_table(

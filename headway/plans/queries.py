@@ -113,7 +113,7 @@ def summarize_vehicles_wide_fences(spark: SparkSession, data_dir: str) -> DataFr
 def summarize_vehicles_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle summaries of the valid CSV lines keyed by (file, id), so reused ids stay apart."""
     tracks = ingest.tracks_from_lines(_lines(spark, data_dir), keep=("file",))
-    # Parsed once: the summary reads its input twice (large-vehicle check, then the plan).
+    # Parsed once: the summary reads its input several times.
     slim = checkpointed(tracks.select("file", "id", "ttc", "xVelocity", "xAcceleration"))
     return summary.summarize_vehicles(slim, keys=("file", "id"))
 

@@ -26,8 +26,9 @@ from headway.operators.risk import (
     usable_risk,
 )
 from headway.schemas import ALERT_SCHEMA, RISK_SCHEMA, SUMMARY_SCHEMA
-from headway.sources.tables import ensure_table, is_path
+from headway.sources.tables import ensure_table
 from headway.sources.topics import DEFAULT_FORMAT, publish_stream, read_topic_stream
+from headway.streaming.appends import AppendOnce
 
 
 def _since(messages: DataFrame, live_from: dt.datetime | None) -> DataFrame:
@@ -103,37 +104,6 @@ def alert_rows(risk_messages_df: DataFrame, tolerance: float = DEFAULT_TOLERANCE
     return project_alerts(filter_by_risk(observed, tolerance))
 
 
-class _AppendOnce:
-    """foreachBatch sink that appends each micro-batch to a table at most once per batch id.
-
-    After a batch is appended, a marker named after its id is written under the query's
-    checkpoint. A batch replayed after a restart finds its marker and is skipped. A failure
-    inside the append leaves nothing behind (Spark's output committer publishes files only when
-    the write job commits), so the replay writes it again.
-    """
-
-    def __init__(self, table: str, checkpoint: str):
-        self.table = table
-        self.markers = checkpoint.rstrip("/") + "/appended"
-
-    def _fs_path(self, spark: SparkSession, name: str):
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.markers}/{name}")
-        return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        path, fs = self._fs_path(spark, str(batch_id))
-        if fs.exists(path):
-            return
-        writer = batch.write.mode("append")
-        if is_path(self.table):
-            writer.parquet(self.table)
-        else:
-            writer.format("parquet").saveAsTable(self.table)
-        fs.create(path, False).close()
-
-
 def start_alert_stream(
     spark: SparkSession,
     input_topic: str,
@@ -148,13 +118,14 @@ def start_alert_stream(
     """Append every risk message of ``input_topic`` above ``tolerance`` to the alert table.
 
     The table is created when missing and existing rows are left as they are; nothing is
-    deduplicated, so a summary published twice alerts twice.
+    deduplicated, so a summary published twice alerts twice. Each message is appended once, also
+    when the stream is killed at any point and started again with the same checkpoint.
     """
     ensure_table(spark, table, ALERT_SCHEMA)
     source = _since(read_topic_stream(spark, input_topic, topic_format, source_options), live_from)
     writer = (
         alert_rows(source, tolerance)
-        .writeStream.foreachBatch(_AppendOnce(table, checkpoint))
+        .writeStream.foreachBatch(AppendOnce(table, checkpoint))
         .option("checkpointLocation", checkpoint)
     )
     if trigger:

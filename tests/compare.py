@@ -25,7 +25,7 @@ def _canon(value, digits: int):
             return "NaN"
         if math.isinf(value):
             return value
-        if value == 0:
+        if abs(value) < 1e-14:  # addends that cancel out leave rounding noise, in any order of addition
             return 0.0
         return float(f"{value:.{digits}g}")
     if isinstance(value, list):

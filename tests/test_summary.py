@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -76,17 +77,11 @@ def _same(a, b):
     return (math.isnan(a) and math.isnan(b)) or a == b
 
 
-# None: window plan only; a huge threshold: split plan with nothing hot; 2: every vehicle with
-# more than two rows takes the distributed quartile plan.
-HOT = [None, 10**9, 2]
-
-
-@pytest.mark.parametrize("hot_rows", HOT)
-def test_golden_vehicles(golden, hot_rows):
-    fences = {r.id: r for r in summary.ttc_fences(golden, hot_rows=hot_rows).collect()}
-    means = {r.id: r for r in summary.mean_kinematics(golden, hot_rows=hot_rows).collect()}
-    ranges = {r.id: r for r in summary.nonzero_ttc_range(golden, hot_rows=hot_rows).collect()}
-    summaries = {r.id: r for r in summary.summarize_vehicles(golden, hot_rows=hot_rows).collect()}
+def test_golden_vehicles(golden):
+    fences = {r.id: r for r in summary.ttc_fences(golden).collect()}
+    means = {r.id: r for r in summary.mean_kinematics(golden).collect()}
+    ranges = {r.id: r for r in summary.nonzero_ttc_range(golden).collect()}
+    summaries = {r.id: r for r in summary.summarize_vehicles(golden).collect()}
     assert set(summaries) == set(GOLDEN)
     for vid, (lower, upper, kept, vel, acc, lo, hi) in EXPECTED.items():
         assert _same(fences[vid].lower, lower) and _same(fences[vid].upper, upper), vid
@@ -117,16 +112,6 @@ def test_reports_match_reference_sql(spark, name, which, request):
     assert_same_rows(actual, duckdb_rows(data_dir, reference_sql(name)))
 
 
-@pytest.mark.parametrize("name", ["ttc_quartiles", "summarize_vehicles", "vehicle_row_counts"])
-def test_hot_vehicle_plan_matches_reference_sql(spark, odd, name):
-    """With a low threshold the placeholder id and every long track take the distributed plan."""
-    frames = spark.read.parquet(f"{odd}/vehicle_frames.parquet")
-    fn = {"ttc_quartiles": summary.ttc_quartiles, "summarize_vehicles": summary.summarize_vehicles,
-          "vehicle_row_counts": summary.vehicle_row_counts}[name]
-    actual = [tuple(r) for r in fn(frames, hot_rows=150).collect()]
-    assert_same_rows(actual, duckdb_rows(odd, reference_sql(name)))
-
-
 def test_filter_keeps_repeats_and_by_file_groups(spark, sf01):
     by_file = queries.summarize_vehicles_by_file(spark, sf01)
     assert by_file.columns == ["file", "id", "average_velocity", "average_acceleration", "min_ttc", "max_ttc"]
@@ -170,7 +155,9 @@ def test_approx_quartiles_rank_error(spark, odd):
         assert _brute_rank_ok(values, r.q1, 0.25) and _brute_rank_ok(values, r.q3, 0.75), r.id
 
 
-def test_hot_plan_on_random_heavy_vehicle(spark):
+def test_quartiles_of_a_heavy_vehicle(spark):
+    from brute import summarize
+
     rng = random.Random(7)
     # Made-up heavy vehicle: many repeated zeros, negatives and a long tail, plus two short ones.
     ttc = [0.0] * 3000 + [rng.choice([-1.5, 2.25, 3.0]) for _ in range(1000)] + \
@@ -179,22 +166,32 @@ def test_hot_plan_on_random_heavy_vehicle(spark):
     rows += [(10_000 + i, 2, float(i), 30.0, 0.0) for i in range(5)]
     rows += [(20_000 + i, 3, float(i % 2), -30.0, 0.0) for i in range(4)]
     df = spark.createDataFrame(rows, "frame bigint, id bigint, ttc double, xVelocity double, xAcceleration double")
-    cold = sorted(summary.summarize_vehicles(df, hot_rows=None).collect())
-    hot = sorted(summary.summarize_vehicles(df, hot_rows=100).collect())
-    assert [r.id for r in cold] == [r.id for r in hot]
-    for a, b in zip(cold, hot):
-        assert a.min_ttc == b.min_ttc and a.max_ttc == b.max_ttc
-        assert a.average_velocity == pytest.approx(b.average_velocity, rel=1e-12)
-    q_cold = sorted(summary.ttc_quartiles(df, hot_rows=None).collect())
-    q_hot = sorted(summary.ttc_quartiles(df, hot_rows=100).collect())
-    assert q_cold == q_hot
-
-
-def test_ordinary_vehicles_take_one_exchange(spark, sf01):
+    want = summarize([tuple(r)[1:] for r in rows])
+    found = {r.id: r for r in summary.summarize_vehicles(df).collect()}
+    assert set(found) == {1, 2, 3}
+    for vid, (_, vel, acc, lo, hi) in want.items():
+        assert (found[vid].min_ttc, found[vid].max_ttc) == (lo, hi)
+        assert found[vid].average_velocity == pytest.approx(vel) and found[vid].average_acceleration == pytest.approx(acc)
+    quartiles = {r.id: (r.q1, r.q3) for r in summary.ttc_quartiles(df).collect()}
+    assert quartiles[1] == tuple(np.percentile(ttc, [25, 75]))
+
+
+def test_a_large_vehicle_stays_spread(spark, sf01):
+    """No exchange or window of the rows themselves is keyed by the vehicle alone."""
     frames = spark.read.parquet(f"{sf01}/vehicle_frames.parquet")
-    plan = summary.summarize_vehicles(frames, hot_rows=None)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1
+    plan = summary.filter_ttc_outliers(frames)._jdf.queryExecution().optimizedPlan().toString()
     assert "Python" not in plan
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all("_in#" in line or "_bucket#" in line for line in windows)
+
+
+def test_buckets_follow_the_order_of_values(spark):
+    tiny, huge = 5e-324, 1.7976931348623157e308
+    values = [-math.inf, -huge, -3.0, -1e-300, -tiny, 0.0, tiny, 1e-300, 0.1, 1.0, 1.0000000000000002, 2.0, 3.0, huge, math.inf, NAN]
+    values += [x for i in range(-50, 50) for x in (2.0**i, math.nextafter(2.0**i, 0), math.nextafter(2.0**i, math.inf))]
+    df = spark.createDataFrame([(v,) for v in values], "ttc double").select("ttc", summary._bucket().alias("b"))
+    buckets = [r.b for r in df.orderBy("ttc").collect()]
+    assert buckets == sorted(buckets)
 
 
 TTC = st.one_of(
@@ -205,13 +202,13 @@ ROW = st.tuples(st.integers(1, 4), TTC, st.integers(-40, 40).map(float), st.inte
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(ROW, min_size=1, max_size=120), st.sampled_from([None, 3]))
-def test_summaries_match_the_rule_on_random_tracks(spark, rows, hot_rows):
+@given(st.lists(ROW, min_size=1, max_size=120))
+def test_summaries_match_the_rule_on_random_tracks(spark, rows):
     from brute import summarize
 
     df = spark.createDataFrame(rows, "id bigint, ttc double, xVelocity double, xAcceleration double")
-    got = {r.id: r for r in summary.mean_kinematics(df, hot_rows=hot_rows).collect()}
-    ranges = {r.id: r for r in summary.nonzero_ttc_range(df, hot_rows=hot_rows).collect()}
+    got = {r.id: r for r in summary.mean_kinematics(df).collect()}
+    ranges = {r.id: r for r in summary.nonzero_ttc_range(df).collect()}
     want = summarize(rows)
     assert set(got) == set(want)
     for vid, (kept, vel, acc, lo, hi) in want.items():
@@ -222,58 +219,21 @@ def test_summaries_match_the_rule_on_random_tracks(spark, rows, hot_rows):
         assert (lo == 0 and hi == 0) or 0 < lo <= hi
 
 
-@pytest.fixture()
-def sorted_tier(monkeypatch):
-    """Large vehicles take the range-sorted tier whatever their number of distinct values."""
-    monkeypatch.setattr(summary, "MAX_DISTINCT_PER_TASK", 1)
-
-
-def test_golden_vehicles_through_the_sorted_tier(golden, sorted_tier):
-    test_golden_vehicles(golden, 2)
-
-
-@pytest.mark.parametrize("name", ["ttc_quartiles", "summarize_vehicles", "vehicle_row_counts"])
-def test_sorted_tier_matches_reference_sql(spark, odd, name, sorted_tier):
-    test_hot_vehicle_plan_matches_reference_sql(spark, odd, name)
-
-
-def test_sorted_tier_on_random_heavy_vehicle(spark, sorted_tier):
-    test_hot_plan_on_random_heavy_vehicle(spark)
-
-
-def test_both_tiers_in_one_plan(spark, odd, monkeypatch):
-    """Vehicles with few distinct values take the weighted tier and the others the sorted one."""
-    frames = spark.read.parquet(f"{odd}/vehicle_frames.parquet")
-    monkeypatch.setattr(summary, "MAX_DISTINCT_PER_TASK", 200)
-    actual = [tuple(r) for r in summary.summarize_vehicles(frames, hot_rows=150).collect()]
-    assert_same_rows(actual, duckdb_rows(odd, reference_sql("summarize_vehicles")))
-
-
-@pytest.mark.parametrize("hot_rows", [None, 100])
-def test_composite_keys_equal_per_file_summaries(spark, sf01, hot_rows, monkeypatch):
+def test_composite_keys_equal_per_file_summaries(spark, sf01):
     """Summaries keyed by (file, id) equal summarising each file on its own by id."""
     from pyspark.sql import functions as F
 
     frames = spark.read.parquet(f"{sf01}/vehicle_frames.parquet").select(
         (F.col("frame") % 3).cast("string").alias("file"), "id", "ttc", "xVelocity", "xAcceleration"
     )
-    monkeypatch.setattr(summary, "MAX_DISTINCT_PER_TASK", 60)
-    together = summary.summarize_vehicles(frames, keys=("file", "id"), hot_rows=hot_rows)
+    together = summary.summarize_vehicles(frames, keys=("file", "id"))
     expected = []
     for f in ("0", "1", "2"):
-        part = summary.summarize_vehicles(frames.where(F.col("file") == f), hot_rows=None)
+        part = summary.summarize_vehicles(frames.where(F.col("file") == f))
         expected += [(f, *tuple(r)) for r in part.collect()]
     assert_same_rows([tuple(r) for r in together.collect()], expected)
 
 
-@pytest.mark.parametrize("distinct_limit", [1, 1_000_000])
-def test_outlier_filter_through_the_large_vehicle_plan(spark, odd, monkeypatch, distinct_limit):
-    frames = spark.read.parquet(f"{odd}/vehicle_frames.parquet")
-    monkeypatch.setattr(summary, "MAX_DISTINCT_PER_TASK", distinct_limit)
-    actual = [tuple(r) for r in summary.filter_ttc_outliers(frames, hot_rows=150).collect()]
-    assert_same_rows(actual, duckdb_rows(odd, reference_sql("filter_ttc_outliers")))
-
-
 def test_approximate_quartiles_with_nan_over_many_partitions(spark):
     """Sketches merged from 16 partitions keep the rank error within 1%, NaN above every number."""
     rng = random.Random(12)
