@@ -7,11 +7,8 @@ Integer fields must be JSON integers within signed 64 bits. Double fields take J
 bare ``NaN``, ``Infinity`` and ``-Infinity`` literals, and the exact strings ``"NaN"``,
 ``"Infinity"`` and ``"-Infinity"``; any other string is null.
 
-Spark's JSON reader additionally accepts the strings ``"+INF"``, ``"+Infinity"`` and ``"-INF"``
-as infinities and a bare ``+Infinity``, keeps an earlier value when a repeated key's last value
-does not convert, and ignores what follows the object's closing brace. The decoder checks each
-value against the raw text of its key's last occurrence and checks the payload's structure
-outside string literals, so that only the forms above count.
+Each payload is parsed once, strictly, with every wanted field kept as it was written. What may
+follow the object is found by putting the payload first in an array whose other element is known.
 """
 
 from __future__ import annotations
@@ -20,17 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CORRUPT = "_corrupt_record"
-# Raw text of a double field that stands for NaN or an infinity: the exact strings, and the bare
-# literals (which the reader reports in quotes).
-_SPECIAL_DOUBLES = ["NaN", "Infinity", "-Infinity", '"NaN"', '"Infinity"', '"-Infinity"']
-_JSON_NUMBER = r"^-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$"
-# String literals (escape-aware); what is left of a payload without them is its structure.
-_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
-# In JSON a closing brace is followed only by a comma, a closing bracket or brace, or white
-# space; anything else is a second value after the object. A bare +Infinity is not JSON either.
-_AFTER_CLOSING_BRACE = r"\}\s*+[^\s,\]\}]"
-_PLUS_INFINITY = r"[:\[,]\s*+\+Infinity"
+# A bare NaN or infinity outside string literals, with all that comes before it.
+_BARE_LITERAL = r'(?s)\G((?:[^"NI-]++|"(?:[^"\\]++|\\.)*+"|-(?!I))*+)(NaN|-?Infinity)(?!\s*+:)'
+_SPECIAL = ["NaN", "Infinity", "-Infinity"]
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def encode_json(*columns: str) -> Column:
@@ -42,9 +32,25 @@ def encode_json(*columns: str) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
 
 
-def _raw_schema(schema: T.StructType) -> T.StructType:
-    fields = [T.StructField(f.name, T.StringType(), True) for f in schema.fields]
-    return T.StructType(fields + [T.StructField(_CORRUPT, T.StringType(), True)])
+def _parsed(payload: Column, names: list[str]) -> Column:
+    """The named fields of the payload's only object as variants, or null."""
+    has_bare = payload.contains("NaN") | payload.contains("Infinity")
+    quoted = F.when(has_bare, F.regexp_replace(payload, _BARE_LITERAL, '$1"$2"')).otherwise(payload)
+    # Text after the object would have to hold its own checksum to pass for the last element.
+    check = F.crc32(payload)
+    wrapped = F.concat(F.lit("["), quoted, F.lit(',{"_end":'), check.cast("string"), F.lit("}]"))
+    fields = ", ".join(f"`{n}`: variant" for n in [*names, "_end"])
+    return F.from_json(wrapped, f"array<struct<{fields}>>", _STRICT)
+
+
+def _value(field: Column, kind: T.DataType) -> Column:
+    """A variant as a value of ``kind``, or null when it has another type."""
+    written = F.schema_of_variant(field)
+    if isinstance(kind, T.LongType):
+        return F.when(written == "BIGINT", F.try_variant_get(field, "$", "bigint"))
+    number = written.isin("BIGINT", "DOUBLE", "FLOAT") | written.startswith("DECIMAL")
+    special = (written == "STRING") & F.try_variant_get(field, "$", "string").isin(_SPECIAL)
+    return F.when(number | special, F.try_variant_get(field, "$", "double"))
 
 
 def decode_json(
@@ -56,34 +62,12 @@ def decode_json(
     With ``flag``, every row is returned instead, with a boolean column of that name telling
     whether the payload is one JSON object (fields are null where it is not).
     """
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-    raw = F.from_json(F.col(payload), _raw_schema(schema), options)
-    typed = F.from_json(F.col(payload), schema, options)
-    structure = F.regexp_replace(F.col(payload), _STRING_LITERAL, '""')
-    one_object = (
-        F.col(payload).rlike(r"\}[ \t\r\n]*$")
-        & ~structure.rlike(_AFTER_CLOSING_BRACE)
-        & ~structure.rlike(_PLUS_INFINITY)
-    )
-    parsed = df.select(*keep, raw.alias("_raw"), typed.alias("_typed"), one_object.alias("_one_object"))
-    # Spark's reader stops after the first object and accepts a bare +Infinity; the payload
-    # must also end with the object's brace and pass the structure checks above.
-    is_object = (
-        F.col("_raw").isNotNull()
-        & F.col(f"_raw.{_CORRUPT}").isNull()
-        & F.col("_one_object")
-    )
-    values = []
-    for f in schema.fields:
-        # The typed value must agree with the raw text of the key's last occurrence: the reader
-        # keeps an earlier value when a repeated key's last value fails to convert.
-        value, raw = F.col(f"_typed.{f.name}"), F.col(f"_raw.{f.name}")
-        if isinstance(f.dataType, T.DoubleType):
-            number = raw.rlike(_JSON_NUMBER) & (raw.try_cast("double") == value)
-            agrees = raw.isin(_SPECIAL_DOUBLES) | number
-        else:
-            agrees = (raw == value.cast("string")) | ((raw == F.lit("-0")) & (value == F.lit(0)))
-        values.append(F.when(agrees, value).alias(f.name))
+    text = F.col(payload)
+    parsed = df.select(*keep, text.alias("_text"), _parsed(text, schema.names).alias("_parts"))
+    first, last = F.get("_parts", F.lit(0)), F.get("_parts", F.lit(1))
+    whole = F.try_variant_get(last["_end"], "$", "bigint") == F.crc32("_text")
+    is_object = F.coalesce((F.size("_parts") == 2) & first.isNotNull() & whole, F.lit(False))
+    values = [F.when(is_object, _value(first[f.name], f.dataType)).alias(f.name) for f in schema.fields]
     if flag is not None:
         return parsed.select(*keep, is_object.alias(flag), *values)
     # A generator rather than a filter: the optimizer would push a filter below the projection

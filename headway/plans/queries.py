@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headway.operators import ingest, messages, risk, summary
+from headway.operators import ingest, messages, near_misses, risk, summary
 from headway.schemas import RISK_COLUMNS, SUMMARY_COLUMNS, TRACK_COLUMNS
 from headway.sources.tables import checkpointed, data_table
 from headway.sources.tracks import spread_lines
@@ -123,6 +123,16 @@ def vehicles_above_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.alerts_from_summaries(summary.summarize_vehicles(_frames(spark, data_dir)))
 
 
+def near_miss_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stretch of time that a vehicle stayed at risk behind the same preceding vehicle."""
+    return near_misses.near_miss_episodes(_frames(spark, data_dir))
+
+
+def risk_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles that passed and vehicles at risk, by lane and 20 m of road."""
+    return near_misses.risk_hotspots(_frames(spark, data_dir))
+
+
 # The stored summary table and the captured topics.
 
 def filter_has_ttc(spark: SparkSession, data_dir: str) -> DataFrame:
