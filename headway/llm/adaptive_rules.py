@@ -26,8 +26,8 @@ MEASURES = {
     "repeat_share": ("n_repeat_words / greatest(n_words, 1)", 0.1),
     "dup_line_share": ("n_dup_lines / greatest(n_words, 1)", 0.05),
 }
-#: A smaller group is judged by its language, and a smaller language by all documents.
-GROUP_SIZE = 200
+#: So many documents of a group count as much as its language, and of a language as much as all.
+WIDER_WEIGHT = 20
 
 _INK = np.ones(256, bool)
 _INK[[32, *range(9, 14), *range(0x80, 0xC0)]] = False
@@ -78,13 +78,15 @@ def _limits(measured: DataFrame) -> DataFrame:
     def fences(level: DataFrame, name: str) -> DataFrame:
         quartile = lambda m, q: F.kll_sketch_get_quantile_double(m, F.lit(q))
         fence = [(quartile(m, 0.75) + FENCE * (quartile(m, 0.75) - quartile(m, 0.25)) + slack).alias(m) for m, (_, slack) in MEASURES.items()]
-        return level.withColumn(name, F.struct("n", *fence)).drop("n", *MEASURES)
+        # Without documents there is one row, whose sketches are not valid.
+        return level.where("n > 0").withColumn(name, F.struct("n", *fence)).drop("n", *MEASURES)
 
     own, of_language, of_all = fences(groups, "own"), fences(languages, "of_language"), fences(everything, "of_all")
     wide = own.join(of_language.withColumnRenamed("lang", "language"), F.col("lang").eqNullSafe(F.col("language")))
-    best = F.when(F.col("own.n") >= GROUP_SIZE, F.col("own")).when(F.col("of_language.n") >= GROUP_SIZE, F.col("of_language"))
+    blend = lambda level, m, wider: (F.col(f"{level}.n") * F.col(f"{level}.{m}") + WIDER_WEIGHT * wider) / (F.col(f"{level}.n") + WIDER_WEIGHT)
+    limits = [blend("own", m, blend("of_language", m, F.col(f"of_all.{m}"))).alias(m) for m in MEASURES]
     all_row = F.broadcast(of_all)  # one row
-    return wide.join(all_row).select(F.col("lang").alias("l"), F.col("source").alias("s"), F.coalesce(best, "of_all").alias("limit"))
+    return wide.join(all_row).select(F.col("lang").alias("l"), F.col("source").alias("s"), F.struct(*limits).alias("limit"))
 
 
 def apply_rules(docs: DataFrame) -> DataFrame:
@@ -92,7 +94,8 @@ def apply_rules(docs: DataFrame) -> DataFrame:
 
     ``base_failed`` holds for texts of fewer than 10 words and for those in which over a fifth of
     the words lie in repeated five-word windows. ``kept`` is false for these, and for documents of
-    which a measure exceeds the limit of their language and source. A null text has no words; a
+    which a measure exceeds the limit of their language and source. The fewer documents these have,
+    the more do those of the language, and all documents, decide the limit. A null text has no words; a
     null language or source is a group like any other; repeated rows are judged each.
     """
     types = dict(docs.dtypes)

@@ -23,6 +23,8 @@ from headway.sources.tables import data_table
 RETRIEVED = 0.5
 #: An item is found when this share of the shingles of its question, and of its answer, is there.
 OVERLAP, SHINGLE = 0.5, 3
+#: Shorter items, such as "yes", are ordinary speech wherever they stand.
+SHORTEST = 5
 #: Items in a block of the index, and bytes of item texts in an index that tasks hold.
 BLOCK, INDEX_BYTES = 16, 20_000_000
 K1, B = 1.2, 0.75
@@ -145,12 +147,12 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``(doc_id, item_id, score, question_overlap, answer_overlap)`` for each item found in a document.
 
     ``docs(doc_id, text)`` are searched whole, in overlapping passages that each hold at least one
-    complete item wherever it stands. ``items(item_id, text)`` with a null or empty text are never
-    found. Word statistics cover all items; the items are searched in as many passes as it takes
+    complete item wherever it stands. ``items(item_id, text)`` of fewer than ``SHORTEST`` words are
+    never found. Word statistics cover all items; the items are searched in as many passes as it takes
     to keep each index within ``INDEX_BYTES`` of text. Repeated rows give repeated results.
     """
     spark = docs.sparkSession
-    parsed = items.select(F.col("item_id").cast("long").alias("item_id"), "text").mapInArrow(_item_words, "item_id long, text string, words array<long>, n long").where("n > 0")
+    parsed = items.select(F.col("item_id").cast("long").alias("item_id"), "text").mapInArrow(_item_words, "item_id long, text string, words array<long>, n long").where(F.col("n") >= SHORTEST)
     total = parsed.agg(F.count("*").alias("items"), F.avg("n").alias("mean"), F.sum(F.octet_length("text")).alias("bytes")).first()
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, item_id long, score double, question_overlap double, answer_overlap double"
     found = spark.createDataFrame([], schema)
@@ -171,5 +173,7 @@ def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents in which an item was found."""
-    return docs.join(find_leaks(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the documents in which an item was found, whether or not they have an id."""
+    key = F.md5("text")
+    found = find_leaks(docs.select(key.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("_leaking")).distinct()
+    return docs.join(found, key == F.col("_leaking"), "left_anti").select(*docs.columns)

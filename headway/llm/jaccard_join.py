@@ -328,6 +328,10 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_of_each_component(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document, the smallest ``doc_id``, of each near-duplicate component."""
+    """``docs`` with one document, the smallest ``doc_id``, of each near-duplicate component.
+
+    Rows without an id are in no component and all stay. Rows that share an id stay or go together.
+    """
     kept = jaccard_components(docs, length, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    with_id = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return with_id.union(docs.where("doc_id is null"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from headway.llm.words import slices
 from headway.sources.tables import data_table
 
-#: The sample of a language: documents, characters of each, and bytes of all together.
+#: The sample of a language: documents, neighbouring characters of each, and bytes of all together.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS, SAMPLE_BYTES = 60, 2_000, 30_000
 #: Bytes that are parsed in one go; a phrase ends at the latest where such a stretch does.
 STRETCH = 512
@@ -122,7 +122,9 @@ def learn_languages(docs: DataFrame) -> Languages:
     Each language is learned from a sample of at most ``SAMPLE_BYTES``, chosen by a hash of the
     rows, so the driver and every task hold a bounded table for each language.
     """
-    rows = docs.where("lang is not null and text is not null").select("lang", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"), F.xxhash64("text", "doc_id").alias("h"))
+    h = F.xxhash64("text", "doc_id")
+    begin = F.pmod(h, F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0)) + 1).cast("int") + 1
+    rows = docs.where("lang is not null and text is not null").select("lang", F.substring("text", begin, F.lit(SAMPLE_CHARACTERS)).alias("text"), h.alias("h"))
     first = F.row_number().over(Window.partitionBy("lang").orderBy("h", "text"))
     samples: dict[str, str] = {}
     for row in rows.withColumn("n", first).where(F.col("n") <= SAMPLE_DOCUMENTS).orderBy("lang", "n").collect():
@@ -142,8 +144,9 @@ def language(text: Column, languages) -> Column:
     @F.arrow_udf("struct<lang: string, score: double>")
     def identify(column: pa.Array) -> pa.Array:
         known, names, scores = languages.value, [], []
+        has_letter = pc.match_substring_regex(column.fill_null(""), r"\p{L}").to_numpy(zero_copy_only=False)
         for part in slices(letters_only(column)):
-            some = np.add.reduceat(np.append(part.data != 32, False), part.offsets[:-1]) * (np.diff(part.offsets) > 0)
+            some = has_letter[part.rows]
             if not known.names:
                 names += ["und"] * len(some)
                 scores.append(np.zeros(len(some)))

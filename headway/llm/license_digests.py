@@ -27,12 +27,14 @@ EQUIVALENT = {
     "https": "http",
 }
 _COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n©(]*(?:copyright\s*(?:\(c\)|©|\d{4})|\(c\)\s*\d{4}|©)[^\n]*$"
+#: A line with a name alone, such as "Copyright Some One"; names have capitals, the terms have not.
+_NAME_LINE = r"(?m)^[^\p{L}\p{N}\n]*Copyright (?:by )?(?:the )?(?!(?:Act|Holder|Law|Licen[cs]e|Notice|Office|Owner|Statement)s?\b)\p{Lu}[^\n]*$"
 _RIGHTS_LINE = r"(?m)^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$"
 
 
 def canonical_lines(text: Column) -> Column:
     """The text in its canonical form, line breaks kept."""
-    out = F.lower(text)
+    out = F.lower(F.when(text.contains("Copyright "), F.regexp_replace(text, _NAME_LINE, "")).otherwise(text))
     # Few texts have such lines; the others are spared two patterns.
     out = F.when(out.contains("copyright") | out.contains("(c)") | out.contains("©"), F.regexp_replace(out, _COPYRIGHT_LINE, "")).otherwise(out)
     out = F.when(out.contains("all rights"), F.regexp_replace(out, _RIGHTS_LINE, "")).otherwise(out)
@@ -44,7 +46,11 @@ def canonical_lines(text: Column) -> Column:
 
 def digest(lines: Column) -> Column:
     """The digest of canonical text, whatever its line breaks."""
-    return F.sha2(F.trim(F.regexp_replace(lines, r"\s+", " ")), 256)
+    out = F.trim(F.regexp_replace(lines, r"\s+", " "))
+    for spelling, usual in EQUIVALENT.items():
+        if " " in spelling:  # may have been broken over two lines
+            out = F.replace(out, F.lit(spelling), F.lit(usual))
+    return F.sha2(out, 256)
 
 
 def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 Long texts lie in the folder ``licenses``, one file for each identifier.
 """
 
-from pathlib import Path
+from importlib.resources import files
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including
@@ -56,7 +56,8 @@ DAMAGE."""
 
 _ISC = _ISC_GRANT + ", provided that the above copyright notice and this permission notice appear in all copies.\n" + _ISC_WARRANTY
 _BSD_2, _BSD_3 = _BSD_GRANT + _BSD_WARRANTY, _BSD_GRANT + _BSD_NAMES + _BSD_WARRANTY
-_FILES = [(path.stem, path.read_text("utf-8")) for path in sorted((Path(__file__).parent / "licenses").glob("*.txt"))]
+_NAMES = ("Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "Unlicense")
+_FILES = [(name, files(__package__).joinpath("licenses", f"{name}.txt").read_text("utf-8")) for name in _NAMES]
 #: The terms of some licences are followed by advice on their use, which copies often leave out.
 _END = "END OF TERMS AND CONDITIONS"
 

@@ -39,7 +39,8 @@ def features(part: Words) -> np.ndarray:
     n = len(part.offsets) - 1
     row = np.repeat(np.arange(n), np.diff(part.offsets))
     kind = _KIND[part.data]
-    pair = np.bincount(row[1:] * _KINDS**2 + kind[:-1] * _KINDS + kind[1:], minlength=n * _KINDS**2).reshape(n, -1)
+    within = row[1:] == row[:-1]
+    pair = np.bincount((row[1:] * _KINDS**2 + kind[:-1] * _KINDS + kind[1:])[within], minlength=n * _KINDS**2).reshape(n, -1)
     shares = np.sqrt(pair / np.maximum(pair.sum(1, keepdims=True), 1))
     words = np.diff(part.first)
     letters = np.add.reduceat(np.append(part.ends - part.starts, 0), part.first[:-1]) * (words > 0)

@@ -12,6 +12,8 @@ from __future__ import annotations
 import math
 import string
 from collections import Counter
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,12 @@ PATTERNS = {
 #: Strings that the models judge.
 LONG_FROM = 20
 LONG = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{LONG_FROM},}}"
+#: Stands for each character of a pattern's find where the models look for more; not a character of
+#: any script. A string that touches one is part of such a find.
+HIDDEN = "\ufdd0"
+APART = rf"(?<![A-Za-z0-9+/_={HIDDEN}-])[A-Za-z0-9+/_=-]{{{LONG_FROM},}}+(?!{HIDDEN})"
+#: Array elements that are worked through at a time, so that the work stays linear in their number.
+STEP = 256
 #: What lies between words and identifiers.
 BETWEEN = "[^A-Za-z0-9+/_=-]+"
 #: The characters of strings, by class.
@@ -39,17 +47,34 @@ ANY_RANDOM, ANY_ORDINARY = 0.5, 0.05
 EVIDENCE = 8.0
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _steps(array: Column) -> Column:
+    """``array`` cut into arrays of at most ``STEP`` elements."""
+    return once(array, lambda a: F.transform(F.sequence(F.lit(0), F.greatest(F.size(a) - 1, F.lit(0)), F.lit(STEP)), lambda i: F.slice(a, i + 1, STEP)))
+
+
+def _found(text: Column, pattern: str, group: int) -> Column:
+    """The matches of a pattern as ``struct(gap, hit, value)``, with the text before each.
+
+    ``value`` is the text of ``group``. The last element holds what follows the last match.
+    """
+    between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    values = found if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    return F.arrays_zip(between.alias("gap"), found.alias("hit"), values.alias("value"))
+
+
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """Leftmost non-overlapping matches as an array of ``struct(start, stop, value)``.
 
     Positions count characters from 0; ``value`` is the text of ``group``. What lies between the
     matches and the matches themselves together give the positions.
     """
-    between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    values = found if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    parts = F.arrays_zip(between.alias("gap"), found.alias("hit"), values.alias("value"))
     kind = "array<struct<start: int, stop: int, value: string>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("out"))
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("out"))
 
     def step(done: Column, part: Column) -> Column:
         begin = done["at"] + F.length(part["gap"])
@@ -57,10 +82,29 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
         one = F.array(F.struct(begin.alias("start"), end.alias("stop"), part["value"].alias("value")))
         return F.struct(end.alias("at"), F.when(part["hit"].isNull(), done["out"]).otherwise(F.concat(done["out"], one)).alias("out"))
 
-    listed = F.aggregate(parts, start, step, lambda done: done["out"])
+    def placed(steps: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("out"))
+        begins = F.aggregate(steps, start, lambda d, s: F.struct((d["at"] + s["at"]).alias("at"), F.concat(d["out"], F.array(d["at"])).alias("out")), lambda d: d["out"])
+        shifted = lambda s, by: F.transform(s["out"], lambda m: F.struct((m["start"] + by).alias("start"), (m["stop"] + by).alias("stop"), m["value"].alias("value")))
+        return F.flatten(F.zip_with(steps, begins, shifted))
+
+    listed = once(F.transform(_steps(_found(text, pattern, group)), lambda parts: F.aggregate(parts, nothing, step)), placed)
     return F.when(text.rlike(pattern), listed).otherwise(F.array().cast(kind))
 
 
+def _hide(text: Column, pattern: str, group: int, least: int) -> Column:
+    def hide(m: Column) -> Column:
+        cover = F.when(F.length(m["value"]) >= least, F.repeat(F.lit(HIDDEN), F.length(m["hit"]))).otherwise(m["hit"])
+        return F.concat(m["gap"], F.coalesce(cover, F.lit("")))
+
+    return once(text, lambda t: F.when(t.rlike(pattern), F.array_join(F.transform(_found(t, pattern, group), hide), "")).otherwise(t))
+
+
+def _hidden(text: Column) -> Column:
+    """``text`` with ``HIDDEN`` for every character that the patterns find."""
+    return reduce(lambda t, rule: _hide(t, *rule), PATTERNS.values(), text)
+
+
 def pattern_spans(text: Column) -> Column:
     """What the patterns find, as ``struct(start, kind, stop)`` in order of start and kind."""
     return F.array_sort(F.concat(*(_spans_of(text, kind, *rule) for kind, rule in enumerate(PATTERNS.values()))))
@@ -71,10 +115,6 @@ def _spans_of(text: Column, kind: int, pattern: str, group: int, least: int) ->
     return F.transform(long_enough, lambda m: F.struct(m["start"], F.lit(kind).alias("kind"), m["stop"]))
 
 
-def _apart(strings: Column, spans: Column) -> Column:
-    return F.filter(strings, lambda m: ~F.exists(spans, lambda s: (s["start"] < m["stop"]) & (m["start"] < s["stop"])))
-
-
 def _labelled_strings(text: Column) -> Column:
     """What the patterns find, and the words between their finds, as ``struct(random, value)``."""
     label = lambda random, values: F.transform(values, lambda v: F.struct(F.lit(random).alias("random"), v.alias("value")))
@@ -140,9 +180,9 @@ def secret_spans(text: Column, model: list[float]) -> Column:
         steps = F.sequence(F.lit(1), F.length(value) - 1)
         return F.aggregate(steps, F.lit(0.0), lambda done, i: done + F.get(ratios, code(value, i) * 128 + code(value, i + 1)))
 
-    spans = pattern_spans(text)
-    random = F.filter(_apart(matches(text, LONG), spans), lambda m: evidence(m["value"]) >= EVIDENCE)
-    return F.array_sort(F.concat(spans, F.transform(random, lambda m: F.struct(m["start"], F.lit(len(PATTERNS)).alias("kind"), m["stop"]))))
+    strings = F.when(text.rlike(LONG), once(_hidden(text), lambda t: matches(t, APART)))
+    random = F.filter(F.coalesce(strings, F.array()), lambda m: evidence(m["value"]) >= EVIDENCE)
+    return F.array_sort(F.concat(pattern_spans(text), F.transform(random, lambda m: F.struct(m["start"], F.lit(len(PATTERNS)).alias("kind"), m["stop"]))))
 
 
 def find_secrets(docs: DataFrame, model: list[float] | None = None) -> DataFrame:
@@ -168,15 +208,33 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mark``; overlapping ones by one mark."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+def _redacted(text: Column, spans: Column, mark: str) -> Column:
+    """``text`` with ``mark`` for its sorted ``spans``; overlapping ones share a mark."""
+
+    def steps(done: Column, part: Column) -> Column:
+        begin, end = done["at"], F.greatest(done["at"], F.array_max(F.transform(part, lambda s: s["stop"])))
 
-    def step(done: Column, s: Column) -> Column:
-        gap = F.substring(F.col("text"), done["at"] + 1, s["start"] - done["at"])
-        out = F.when(s["start"] >= done["at"], F.concat(done["out"], gap, F.lit(mark))).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], s["stop"]).alias("at"), out.alias("out"))
+        def in_stretch(stretch: Column) -> Column:
+            def step(inner: Column, s: Column) -> Column:
+                gap = F.substring(stretch, inner["at"] - begin + 1, s["start"] - inner["at"])
+                out = F.when(s["start"] >= inner["at"], F.concat(inner["out"], gap, F.lit(mark))).otherwise(inner["out"])
+                return F.struct(F.greatest(inner["at"], s["stop"]).alias("at"), out.alias("out"))
 
-    rest = lambda done: F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
-    text = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, step, rest)).otherwise(F.col("text"))
-    return find_secrets(docs).withColumn("text", text).select(*docs.columns)
+            return F.aggregate(part, F.struct(begin.alias("at"), F.lit("").alias("out")), step, lambda inner: inner["out"])
+
+        written = once(F.substring(text, begin + 1, end - begin), in_stretch)
+        return F.struct(end.alias("at"), F.concat(done["out"], F.array(written)).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    rest = lambda done: F.concat(F.array_join(done["out"], ""), F.substring(text, done["at"] + 1, F.length(text)))
+    return F.aggregate(_steps(spans), start, steps, rest)
+
+
+def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced by ``mark``; overlapping ones by one mark.
+
+    A null text stays null, and other columns stay as they are.
+    """
+    text = F.col("text")
+    spans = secret_spans(F.coalesce(text, F.lit("")), train_models(docs))
+    return docs.withColumn("text", once(spans, lambda s: F.when(F.size(s) > 0, _redacted(text, s, mark)).otherwise(text)))

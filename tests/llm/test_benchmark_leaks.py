@@ -73,3 +73,11 @@ def test_bare_words():
     parts = [p for limit in (1, 1000) for p in bl.slices(bl.pa.array(texts), limit, bare=True)]
     words = [[p.data[a:b].tobytes().decode() for a, b in zip(p.starts, p.ends)] for p in parts]
     assert sum(words[:-1], []) == words[-1] == ["a", "b-c", "é", "-", "d", "$", "x", "y", "C2", "—", "z"]
+
+
+def test_short_items_and_rows_without_an_id(spark):
+    item = "what is the capital of the made up country it is nowhere"
+    items = spark.createDataFrame([(1, "yes"), (2, item)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "yes we can talk about it"), (None, "yes indeed"), (None, f"so {item} then"), (2, item), (None, None)], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in bl.find_leaks(docs, items).collect()} == {(None, 2), (2, 2)}
+    assert sorted(r.text or "" for r in bl.without_leaks(docs, items).collect()) == ["", "yes indeed", "yes we can talk about it"]

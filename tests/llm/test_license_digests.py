@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import re
+import shutil
+import subprocess
+import sys
+from pathlib import Path
 
 from headway.llm.license_digests import find_licenses
 from headway.llm.license_texts import LICENSE_TEXTS
@@ -31,3 +36,22 @@ def test_common_licenses_are_known(spark):
     rows = [(i, "Copyright (c) 2020 Some One\n\n" + whole[name].replace("\n", "\n   ")) for i, name in enumerate(common)]
     found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).where("line = 0")
     assert sorted((r.doc_id, r.license_id) for r in found.collect()) == list(enumerate(common))
+
+
+def test_copyright_lines_and_broken_spellings(spark):
+    mit = LICENSE_TEXTS[0][1]
+    rows = [
+        (1, "MIT License\n\nCopyright Some One\n\n" + mit), (2, "Copyright the Some Project Authors <a@example.org>\n" + mit),
+        (3, mit.replace("NONINFRINGEMENT", "NON-\nINFRINGEMENT")), (4, mit.replace("sublicense", "sub-\nlicense")), (5, mit.replace("COPYRIGHT HOLDERS", "\nCopyright Holders")),
+    ]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.license_id, r.line) for r in found.collect()) == [(i, "MIT", 0) for i in range(1, 6)]
+
+
+def test_texts_are_found_in_an_archive(tmp_path):
+    import headway
+
+    archive = shutil.make_archive(str(tmp_path / "headway"), "zip", Path(headway.__file__).parent.parent, "headway")
+    code = "from headway.llm.license_texts import LICENSE_TEXTS as t; print(len(t), sum(len(x) for _, x in t))"
+    out = subprocess.run([sys.executable, "-c", code], env={**os.environ, "PYTHONPATH": archive}, cwd=tmp_path, capture_output=True, text=True, check=True)
+    assert out.stdout.split() == [str(len(LICENSE_TEXTS)), str(sum(len(x) for _, x in LICENSE_TEXTS))]

@@ -32,3 +32,10 @@ def test_odd_rows_and_nothing_to_learn(spark, odd):
     assert qr.keep_good_documents(docs.limit(0), labels.limit(0)).count() == 0
     given = spark.read.parquet(f"{odd}/documents.parquet")
     assert qr.document_quality(spark, odd).count() == given.count()
+
+
+def test_features_do_not_depend_on_the_row_before():
+    texts = ["One. Two", "", "é x\n", "A", "(b) 12", "\n\n"]
+    together = qr.features(next(qr.slices(qr.pa.array(texts))))
+    alone = [qr.features(next(qr.slices(qr.pa.array([t]))))[0] for t in texts]
+    assert np.array_equal(together, np.array(alone))

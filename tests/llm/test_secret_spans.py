@@ -59,3 +59,23 @@ def test_random_strings_are_found_among_given_documents(spark, sf01):
     spans = {r.doc_id: [(s.start, s.stop) for s in r.random] for r in found.collect()}
     assert sum(spans.get(-1 - i) == [(8, 8 + len(k))] for i, k in enumerate(keys * 3)) >= 0.98 * 3 * len(keys)
     assert all(-1000 < doc < 0 for doc in spans)
+
+
+def test_many_secrets_in_one_text(spark):
+    rng = random.Random(9)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    lines = [f"é password = '{rng.randbytes(9).hex()}' and {''.join(rng.choices(letters, k=40))} or" for _ in range(3_000)]
+    text = "\n".join(lines)
+    docs = spark.createDataFrame([(1, text, "kept"), (None, None, None)], "doc_id long, text string, secrets string")
+    spans = ss.find_secrets(docs).where("doc_id = 1").first().secrets
+    assert [tuple(s) for s in spans if s.kind < 3] == base(text)
+    found = {(s.start, s.stop) for s in spans if s.kind == 3}
+    strings = {m.span(1) for m in re.finditer(r"and (\S+) or", text)}
+    assert found and found <= strings
+    clean = {r.doc_id: r for r in ss.redact_secrets(docs).collect()}
+    want, at = "", 0
+    for start, _, stop in sorted(map(tuple, spans)):
+        if start >= at:
+            want += text[at:start] + "[SECRET]"
+        at = max(at, stop)
+    assert clean[1].text == want + text[at:] and clean[1].secrets == "kept" and clean[None].text is None
