@@ -16,9 +16,10 @@ from headway.operators.ingest import tracks_from_lines
 from headway.operators.messages import encode_summaries
 from headway.operators.summary import DEFAULT_FENCE_MULTIPLIER, summarize_vehicles
 from headway.schemas import SUMMARY_COLUMNS, TRACK_COLUMNS
-from headway.sources.tables import read_table, write_table
+from headway.sources.tables import checkpointed, read_table, write_table
 from headway.sources.topics import DEFAULT_FORMAT, publish
 from headway.sources.tracks import read_track_csv
+from headway.streaming.appends import AppendOnce
 
 
 def load_track_table(
@@ -72,6 +73,34 @@ def run_batch(
     return build_summary_table(spark, track_table, summary_table, multiplier, keys)
 
 
+def add_recordings(
+    spark: SparkSession,
+    input_path: str | list[str],
+    track_table: str,
+    summary_table: str,
+    progress: str,
+    run: str,
+    multiplier: float = DEFAULT_FENCE_MULTIPLIER,
+) -> DataFrame:
+    """Add the valid rows of new CSV files to the track table and bring the summary table up to date.
+
+    Only vehicles that occur in the new files are summarised again, over all their rows; the others
+    keep their summaries. The result is that of building the summary table from all rows. ``run``
+    names this addition, and the folder ``progress`` records what was added: a run that failed
+    halfway is repeated under its name without adding any row twice. Returns the summary table.
+    """
+    new = checkpointed(tracks_from_lines(read_track_csv(spark, input_path)))
+    AppendOnce(track_table, progress)(new, run)
+    # Stored, as one side of the join decides which rows of the whole track table are read on.
+    changed = checkpointed(new.select("id").distinct())
+    frames = read_table(spark, track_table, ["id", "ttc", "xVelocity", "xAcceleration"])
+    fresh = summarize_vehicles(frames.join(changed, "id", "left_semi"), multiplier=multiplier)
+    kept = read_table(spark, summary_table, SUMMARY_COLUMNS).join(changed, "id", "left_anti")
+    # A table can't be replaced while it is read.
+    write_table(checkpointed(kept.unionByName(fresh)), summary_table)
+    return read_table(spark, summary_table)
+
+
 def publish_summary_table(
     spark: SparkSession,
     summary_table: str,

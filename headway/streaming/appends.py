@@ -36,7 +36,7 @@ class AppendOnce:
     def __init__(self, table: str, checkpoint: str):
         self.table, self.checkpoint = table, checkpoint.rstrip("/")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, batch: DataFrame, batch_id: int | str) -> None:
         spark = batch.sparkSession
         done = f"{self.checkpoint}/appended/{batch_id}"
         if _exists(spark, done):
