@@ -130,10 +130,10 @@ def test_a_replayed_batch_is_appended_once(spark, scratch):
     """Spark replays the last batch after a failure before its commit; the sink skips a batch
     whose append already finished."""
     from headway.schemas import ALERT_SCHEMA
-    from headway.streaming.jobs import _AppendOnce
+    from headway.streaming.appends import AppendOnce
 
     table = f"{scratch}/alerts"
-    sink = _AppendOnce(table, f"{scratch}/ck")
+    sink = AppendOnce(table, f"{scratch}/ck")
     first = spark.createDataFrame([("1", 2.0, 3.0, 4.0)], ALERT_SCHEMA)
     second = spark.createDataFrame([("5", 6.0, 7.0, 8.0), ("5", 6.0, 7.0, 8.0)], ALERT_SCHEMA)
     sink(first, 0)
