@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from headway.operators.components import connected_components
 from headway.operators.risk import DEFAULT_TOLERANCE
+from headway.operators.track_repair import PLACEHOLDER_ID
 
 #: Frame numbers are cut into stretches of this length, so that one vehicle's rows spread out.
 STRETCH = 4_096
@@ -77,3 +79,17 @@ def risk_hotspots(frames: DataFrame, section: float = 20.0, tolerance: float = D
     start = (F.floor(x / F.lit(section)).cast("double") * F.lit(section)).alias("section_start")
     passed = placed.groupBy("laneId", start, "id").agg(F.max(at_risk(tolerance)).alias("risky"))
     return passed.groupBy("laneId", "section_start").agg(F.count("*").alias("vehicles"), F.count_if("risky").alias("vehicles_at_risk"))
+
+
+def risk_platoons(frames: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
+    """Vehicles that near misses join, directly or through others, to be reviewed as one incident.
+
+    Returns ``(id, platoon_id, vehicles)`` for every vehicle that was at risk behind another one or had
+    another one at risk behind it. ``platoon_id`` is the least id of the platoon and ``vehicles`` how many
+    it has. The placeholder id of unknown vehicles joins nothing.
+    """
+    pairs = frames.where(at_risk(tolerance)).select(F.col("id").alias("a"), F.col("precedingId").alias("b"))
+    known = pairs.where((F.col("a") != PLACEHOLDER_ID) & (F.col("b") != PLACEHOLDER_ID))
+    found = connected_components(known)
+    sizes = found.groupBy("component").agg(F.count("*").alias("vehicles"))
+    return found.join(sizes, "component").select(F.col("node").alias("id"), F.col("component").alias("platoon_id"), "vehicles")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headway.operators import ingest, messages, near_misses, risk, summary
+from headway.operators import ingest, messages, near_misses, risk, summary, track_repair
 from headway.schemas import RISK_COLUMNS, SUMMARY_COLUMNS, TRACK_COLUMNS
 from headway.sources.tables import checkpointed, data_table
 from headway.sources.tracks import spread_lines
@@ -58,6 +58,16 @@ def ingest_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_counts_by_file(_lines(spark, data_dir))
 
 
+def derive_ttc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle ahead, distance and time to collision of each valid CSV line, from positions alone."""
+    return track_repair.derive_ttc(ingest.tracks_from_lines(_lines(spark, data_dir), keep=("file", "line_no")))
+
+
+def fill_track_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions and speeds for gaps of up to one second in the tracks of the valid CSV lines."""
+    return track_repair.fill_track_gaps(ingest.tracks_from_lines(_lines(spark, data_dir), keep=("file", "line_no")))
+
+
 # Per-vehicle summaries of the stored track table.
 
 def ttc_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +143,11 @@ def risk_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_misses.risk_hotspots(_frames(spark, data_dir))
 
 
+def risk_platoons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles that near misses join into one incident."""
+    return near_misses.risk_platoons(_frames(spark, data_dir))
+
+
 # The stored summary table and the captured topics.
 
 def filter_has_ttc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,12 +52,22 @@ def _hotspots(rows):
     return [(*k, len(a), len(b)) for k, (a, b) in passed.items()]
 
 
+def _platoons(rows):
+    platoon = {}
+    for row in rows:
+        if _risk(row) is not None and 1 not in row[1:3] and row[1] != row[2]:
+            joined = platoon.get(row[1], {row[1]}) | platoon.get(row[2], {row[2]})
+            platoon.update(dict.fromkeys(joined, joined))
+    return [(v, min(p), len(p)) for v, p in platoon.items()]
+
+
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_given_tracks_match_the_rules(spark, which, request):
     data_dir = request.getfixturevalue(which)
     rows = [tuple(r) for r in spark.read.parquet(f"{data_dir}/vehicle_frames.parquet").select(*COLUMNS).collect()]
     assert_same_rows([tuple(r) for r in queries.near_miss_episodes(spark, data_dir).collect()], _episodes(rows))
     assert_same_rows([tuple(r) for r in queries.risk_hotspots(spark, data_dir).collect()], _hotspots(rows))
+    assert_same_rows([tuple(r) for r in queries.risk_platoons(spark, data_dir).collect()], _platoons(rows))
 
 
 @pytest.mark.parametrize("stretch", [1, 2, 5, 4_096])
@@ -77,6 +87,14 @@ def test_runs_are_joined_across_stretches(spark, monkeypatch, stretch):
     assert_same_rows([tuple(r) for r in near_misses.risk_hotspots(df).collect()], _hotspots(rows))
 
 
+def test_long_chains_and_the_placeholder(spark):
+    rng = random.Random(1)
+    chain = [(i, i + 1) for i in range(100, 160)] + [(1, 100), (7, 1), (8, 8), (9, 0), (300, 200), (300, 201), (201, 300)]
+    rows = [(0, a, b, 1, 0.0, 30.0, 2.0) for a, b in rng.sample(chain, len(chain))]
+    assert_same_rows([tuple(r) for r in near_misses.risk_platoons(spark.createDataFrame(rows, SCHEMA)).collect()], _platoons(rows))
+
+
 def test_no_rows(spark):
     df = spark.createDataFrame([], SCHEMA)
+    assert near_misses.risk_platoons(df).collect() == []
     assert near_misses.near_miss_episodes(df).count() == near_misses.risk_hotspots(df).count() == 0
