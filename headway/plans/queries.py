@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headway.operators import ingest, messages, near_misses, risk, summary, track_repair
+from headway.operators import forecast, ingest, messages, near_misses, risk, summary, track_repair
 from headway.schemas import RISK_COLUMNS, SUMMARY_COLUMNS, TRACK_COLUMNS
 from headway.sources.tables import checkpointed, data_table
 from headway.sources.tracks import spread_lines
@@ -148,6 +148,11 @@ def risk_platoons(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_misses.risk_platoons(_frames(spark, data_dir))
 
 
+def forecast_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each vehicle that is not at risk comes into risk within the next second."""
+    return forecast.forecast_risk(_frames(spark, data_dir))
+
+
 # The stored summary table and the captured topics.
 
 def filter_has_ttc(spark: SparkSession, data_dir: str) -> DataFrame:
