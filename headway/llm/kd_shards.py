@@ -2,15 +2,14 @@
 
 Documents are points: language, source and length are their dimensions. The space is halved again
 and again at the weighted median of the dimension that is widest in each part, until a part holds
-one shard's bytes. Medians come from histograms that the cluster sums up, so the driver only sees
-a few thousand counts per part, and no step sorts or gathers the documents.
+one shard's bytes. Medians come from histograms. Parts, histograms and cuts are tables like the
+points, so the driver holds none of them however many shards there are, and no step sorts or
+gathers the documents.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.sources.tables import checkpointed, data_table
@@ -26,75 +25,52 @@ NUMBERED = 50_000
 DIMENSIONS = ("by_lang", "by_source", "by_size")
 
 
-@dataclass
-class Part:
-    """A part of the space: its shards and, once it is cut, where and into what."""
-
-    first: int
-    shards: int
-    dimension: str = ""
-    cut: int = 0
-    below: Part | None = None
-    above: Part | None = None
-
-    def number(self) -> Column:
-        """The first shard of the smallest part that a row belongs to."""
-        if self.below is None:
-            return F.lit(self.first)
-        return F.when(F.col(self.dimension) < self.cut, self.below.number()).otherwise(self.above.number())
-
-
-def _histogram_cuts(points: DataFrame, parts: list[Part]) -> None:
-    """Find for each part the value below which the wanted share of its bytes lies."""
-    number = F.col("part")
-    extent = {
-        r.part: r
-        for r in points.groupBy("part")
-        .agg(F.sum("bytes").alias("bytes"), *(f(d).alias(f"{name}_{d}") for d in DIMENSIONS for name, f in (("min", F.min), ("max", F.max))))
-        .collect()
-    }
-    open_parts = {}
-    for part in parts:
-        if r := extent.get(part.first):
-            part.dimension = max(DIMENSIONS, key=lambda d: r[f"max_{d}"] - r[f"min_{d}"])
-            low, high = r[f"min_{part.dimension}"], r[f"max_{part.dimension}"] + 1
-            open_parts[part.first] = [part, low, high, r.bytes * (part.shards // 2) / part.shards, r.bytes / part.shards * TOLERANCE]
-        else:
-            part.dimension = DIMENSIONS[0]
-    while open_parts:
-        ranges = [(first, part.dimension, begin, -(-(end - begin) // BINS)) for first, (part, begin, end, _, _) in open_parts.items()]
-        limits = F.broadcast(points.sparkSession.createDataFrame(ranges, "part int, dimension string, low long, width long"))  # a row for each part
-        value = F.coalesce(*(F.when(F.col("dimension") == d, F.col(d)) for d in DIMENSIONS))
-        placed = points.join(limits, "part").select("part", "bytes", "low", "width", value.alias("value"))
-        bins = placed.where(f"value >= low and value < low + width * {BINS}").groupBy("part", F.expr("(value - low) div width").alias("bin"))
-        counts: dict[int, dict[int, int]] = {}
-        for r in bins.agg(F.sum("bytes").alias("bytes")).collect():
-            counts.setdefault(r.part, {})[r.bin] = r.bytes
-        for first, (part, begin, end, wanted, miss) in list(open_parts.items()):
-            step, found = -(-(end - begin) // BINS), 0
-            for i, size in sorted(counts.get(first, {}).items()):
-                if found + size >= wanted:
-                    break
-                found += size
-            at = begin + i * step
-            if step == 1 or size <= miss:
-                part.cut = at if wanted - found < found + size - wanted else at + step
-                del open_parts[first]
-            else:
-                open_parts[first] = [part, at, at + step, wanted - found, miss]
-
-
-def kd_tree(points: DataFrame, shards: int) -> Part:
-    """Cut ``points(bytes, by_lang, by_source, by_size)`` into so many parts of nearly equal bytes."""
-    root = Part(0, shards)
-    level = [root]
-    while level := [p for p in level if p.shards > 1]:
-        _histogram_cuts(checkpointed(points.withColumn("part", root.number())), level)
-        for p in level:
-            half = p.shards // 2
-            p.below, p.above = Part(p.first, half), Part(p.first + half, p.shards - half)
-        level = [x for p in level for x in (p.below, p.above)]
-    return root
+def _widest(points: DataFrame) -> DataFrame:
+    """The widest dimension of each part, from ``low`` on in ``BINS`` steps of ``width``, and the bytes wanted below the cut."""
+    spans = F.array_max(F.array(*[F.struct((F.max(d) - F.min(d)).alias("span"), F.lit(-i).alias("nth"), F.min(d).alias("low")) for i, d in enumerate(DIMENSIONS)]))
+    parts = points.groupBy("part", "shards").agg(F.sum("bytes").alias("all"), spans.alias("widest"))
+    return parts.select(
+        "part", (-F.col("widest.nth")).alias("dimension"), F.col("widest.low").alias("low"), F.expr(f"widest.span div {BINS} + 1").alias("width"),
+        F.expr("floor(all * ((shards div 2) / shards))").alias("wanted"), (F.col("all") / F.col("shards") * TOLERANCE).alias("miss"), F.lit(None).cast("long").alias("cut"),
+    )
+
+
+def _narrowed(points: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``ranges`` with the step that holds each median cut into smaller ones, or with the cut itself."""
+    value = F.array(*DIMENSIONS)[F.col("dimension")]
+    placed = points.join(ranges.where("cut is null"), "part")
+    inside = placed.withColumn("value", value).where("value >= low").withColumn("bin", F.expr("(value - low) div width")).where(F.col("bin") < BINS)
+    bins = inside.groupBy("part", "low", "width", "wanted", "miss", "dimension", "bin").agg(F.sum("bytes").alias("size"))
+    # At most BINS rows for each part.
+    bins = bins.withColumn("upto", F.expr("sum(size) over (partition by part order by bin)")).where("upto >= wanted")
+    first = bins.groupBy("part").agg(F.min_by(F.struct(*[c for c in bins.columns if c != "part"]), "bin").alias("at")).select("part", "at.*")
+    begin = F.expr("low + bin * width")
+    left = F.expr("wanted - (upto - size)")
+    cut = F.when((F.col("width") == 1) | (F.col("size") <= F.col("miss")), begin + F.when(left < F.expr("upto - wanted"), F.lit(0)).otherwise(F.col("width")))
+    finer = first.select("part", "dimension", begin.alias("low"), F.expr(f"(width - 1) div {BINS} + 1").alias("width"), left.alias("wanted"), "miss", cut.alias("cut"))
+    return finer.union(ranges.where("cut is not null"))
+
+
+def kd_shards(points: DataFrame, shards: int) -> DataFrame:
+    """``points`` with their ``shard``: the space cut into so many parts of nearly equal bytes.
+
+    Needs ``bytes`` and the ``DIMENSIONS``, whole numbers that spread over less than 2**62.
+    """
+    points = points.withColumn("part", F.lit(0)).withColumn("shards", F.lit(shards))
+    most = shards
+    while most > 1:
+        whole = points.where("shards > 1")
+        ranges = checkpointed(_widest(whole))
+        while not ranges.where("cut is null").isEmpty():
+            ranges = checkpointed(_narrowed(whole, ranges))
+        below = F.array(*DIMENSIONS)[F.col("dimension")] < F.col("cut")
+        half = F.expr("shards div 2")
+        cut = points.join(ranges.select("part", "dimension", "cut"), "part", "left").withColumn("below", below)
+        part = F.when(F.col("below") | (F.col("shards") == 1), F.col("part")).otherwise(F.col("part") + half)
+        size = F.when(F.col("shards") == 1, 1).when(F.col("below"), half).otherwise(F.col("shards") - half)
+        points = checkpointed(cut.withColumns({"part": part.cast("int"), "shards": size.cast("int")}).drop("dimension", "cut", "below"))
+        most -= most // 2
+    return points.withColumnRenamed("part", "shard").drop("shards")
 
 
 def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: int = 512 * 2**20) -> DataFrame:
@@ -112,10 +88,11 @@ def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: in
             "doc_id", (F.octet_length(text) + OVERHEAD).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("same"), "lang", "source"
         )
     )
-    groups = rows.groupBy("same").agg(F.sum("size").alias("bytes"), F.min("size").alias("size"), F.min("lang").alias("lang"), F.min("source").alias("source"))
+    groups = rows.groupBy("same").agg(F.sum("size").alias("bytes"), F.count("*").alias("copies"), F.min("size").alias("size"), F.min("lang").alias("lang"), F.min("source").alias("source"))
     total = groups.agg(F.sum("bytes")).first()[0] or 0
     shards = shards or max(1, -(-total // target_bytes))
-    pieces = F.ceil(F.col("bytes") / max(1.0, PIECE * total / shards)).cast("int")
+    # A single document can't be divided, however large it is.
+    pieces = F.least("copies", F.ceil(F.col("bytes") / max(1.0, PIECE * total / shards))).cast("int")
     # Values of a dimension take the high bits. The low ones keep equal texts together and apart from others.
     place = lambda value: (F.shiftleft(value.cast("long"), 38) + F.col("tie")).cast("long")
     spread = lambda column: F.pmod(F.xxhash64(column), F.lit(2**20))
@@ -129,7 +106,7 @@ def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: in
             place(F.least(F.log2("size") * 2**15, F.lit(2**20 - 1))).alias("by_size"),
         )
     )
-    placed = points.select("same", "pieces", "piece", kd_tree(points, shards).number().alias("shard"))
+    placed = kd_shards(points, shards)
     whole = placed.groupBy("same").agg(F.max("pieces").alias("pieces"), F.sort_array(F.collect_set(F.struct("piece", "shard"))).alias("at"))
     piece = F.pmod(F.xxhash64("doc_id", "size"), F.col("pieces")).cast("int")
     found = rows.join(whole, "same").select("doc_id", "size", "text_crc32", F.col("at")[piece]["shard"].alias("shard"))

@@ -103,8 +103,12 @@ def _without(length: int):
 
 
 def _repeated(rows: DataFrame) -> DataFrame:
-    """``(key, positions)`` of the rows whose hash occurs in another row as well."""
-    several = rows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    """``(key, positions)`` of the rows whose hash occurs in another row as well.
+
+    The repeated hashes are stored first: next to a table, a join divides the rows of a very common
+    hash among tasks, which it can't next to an aggregate.
+    """
+    several = stored(rows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"))
     return rows.join(several, "hash").groupBy("key").agg(F.collect_set("position").alias("positions"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 from collections import defaultdict
 
@@ -39,3 +40,28 @@ def test_one_hot_text_and_odd_rows(spark):
     assert len(sizes) == 8 and max(sizes.values()) < 1.1 * min(sizes.values())
     assert kd.shard_documents(docs.limit(0), 8).collect() == []
     assert {r.shard for r in kd.shard_documents(docs, target_bytes=2**30).collect()} == {0}
+
+
+def halved(points: list[tuple], first: int, shards: int) -> dict:
+    """The shard of each point by the same rules in plain Python: ``(key, bytes, *dimensions)``."""
+    if shards == 1 or not points:
+        return {p[0]: first for p in points}
+    spans = [max(p[d] for p in points) - min(p[d] for p in points) for d in (2, 3, 4)]
+    widest = 2 + spans.index(max(spans))
+    wanted, below = int(sum(p[1] for p in points) * ((shards // 2) / shards)), 0
+    for value in sorted({p[widest] for p in points}):
+        size = sum(p[1] for p in points if p[widest] == value)
+        if below + size >= wanted:
+            break
+        below += size
+    cut = value if wanted - below < below + size - wanted else value + 1
+    low, high = [p for p in points if p[widest] < cut], [p for p in points if p[widest] >= cut]
+    return halved(low, first, shards // 2) | halved(high, first + shards // 2, shards - shards // 2)
+
+
+def test_cuts_lie_at_weighted_medians(spark):
+    rng = random.Random(4)
+    points = [(i, rng.choice([16, 40, 900]), rng.randrange(2**58), rng.choice([3, 2**57, 2**40]), rng.randrange(-50, 50) * 2**50) for i in range(300)]
+    df = spark.createDataFrame(points, "key long, bytes long, by_lang long, by_source long, by_size long")
+    for shards in (1, 2, 7):
+        assert {r.key: r.shard for r in kd.kd_shards(df, shards).collect()} == halved(points, 0, shards)
