@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm.graph import connected_components
 from headway.llm.storage import stored
 from headway.llm.words import Words, mix, slices, window_hashes
+from headway.operators.components import connected_components
 from headway.sources.tables import data_table
 
 #: Coordinates of a point, at least.
@@ -283,11 +283,11 @@ def jaccard_components(docs: DataFrame, length: int = 5, percent: int = 80) -> D
     dealt = alike.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).withColumn("other", F.explode(F.expr(OTHER_PARTS)))
     lot = F.when(F.col("parts") == 1, F.pmod("key", F.lit(lots))).otherwise(F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")))
     near = dealt.select("key", "id", lot.alias("lot")).join(sets.select("id", "size", "point"), "id").groupBy("lot").applyInArrow(_allowed(percent), "a long, b long")
-    regions = connected_components(near)
+    regions = connected_components(near, stored)
 
     pairs = _leaf_pairs(rows, sets, regions, percent)
     links = pairs.groupBy("region", "band", "task").applyInArrow(_links(length, percent), "a long, b long")
-    joined = connected_components(links)
+    joined = connected_components(links, stored)
 
     named = sets.join(joined, sets["id"] == joined["node"], "left").select("set_id", "size", F.coalesce("component", "id").alias("first"))
     return found.join(named, ["set_id", "size"], "left").select(

@@ -56,7 +56,7 @@ def kd_shards(points: DataFrame, shards: int) -> DataFrame:
 
     Needs ``bytes`` and the ``DIMENSIONS``, whole numbers that spread over less than 2**62.
     """
-    points = points.withColumn("part", F.lit(0)).withColumn("shards", F.lit(shards))
+    points = checkpointed(points.withColumn("part", F.lit(0)).withColumn("shards", F.lit(shards)))
     most = shards
     while most > 1:
         whole = points.where("shards > 1")
@@ -96,7 +96,7 @@ def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: in
     # Values of a dimension take the high bits. The low ones keep equal texts together and apart from others.
     place = lambda value: (F.shiftleft(value.cast("long"), 38) + F.col("tie")).cast("long")
     spread = lambda column: F.pmod(F.xxhash64(column), F.lit(2**20))
-    points = checkpointed(
+    points = (
         groups.withColumn("pieces", pieces)
         .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
         .withColumn("tie", F.shiftleft(F.pmod("same", F.lit(2**26)), 12) + F.floor(F.col("piece") * 4096 / F.col("pieces")))
