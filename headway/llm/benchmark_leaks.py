@@ -27,6 +27,8 @@ OVERLAP, SHINGLE = 0.5, 3
 SHORTEST = 5
 #: Items in a block of the index, and bytes of item texts in an index that tasks hold.
 BLOCK, INDEX_BYTES = 16, 20_000_000
+#: Postings that are scored at a time, give or take one passage.
+POSTINGS = 200_000
 K1, B = 1.2, 0.75
 
 
@@ -67,6 +69,9 @@ class Index:
         self.block = line[begin] % (len(texts) // BLOCK + 1)
         self.block_most = np.maximum.reduceat(self.share, begin) if len(begin) else self.share
         self.block_first = np.searchsorted(begin, self.first)
+        self.block_item = np.append(begin, len(self.item))
+        #: What scoring a passage takes at most, for each of its words.
+        self.load = np.append(np.diff(self.first), 0)
 
     def terms(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each word in the index; words that no item has share the last number."""
@@ -77,18 +82,23 @@ class Index:
         out[at[known]] = found[known]
         return out
 
-    def retrieve(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Items that a passage with these words reaches, and the shares of their scores."""
-        terms = np.unique(terms)
-        terms = terms[terms < len(self.words)]
-        bound = np.zeros(len(self.ids) // BLOCK + 1)
-        at = _ranges(self.block_first[terms], self.block_first[terms + 1])
-        np.add.at(bound, self.block[at], self.block_most[at])
-        at = _ranges(self.first[terms], self.first[terms + 1])
-        at = at[bound[self.item[at] // BLOCK] >= RETRIEVED]
-        items, which = np.unique(self.item[at], return_inverse=True)
-        score = np.bincount(which, self.share[at], len(items))
-        return items[score >= RETRIEVED], score[score >= RETRIEVED]
+    def retrieve(self, terms: np.ndarray, passage: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Items that passages with these words reach, and the shares of their scores.
+
+        ``passage`` is the number of the passage that each word stands in. Item ``i`` of passage
+        ``p`` is returned as ``p * len(ids) + i``.
+        """
+        words = max(1, len(self.words))
+        passage, terms = np.divmod(np.unique((passage * words + terms)[terms < len(self.words)]), words)
+        begin, end = self.block_first[terms], self.block_first[terms + 1]
+        at, passage = _ranges(begin, end), np.repeat(passage, end - begin)
+        cell = passage * (len(self.ids) // BLOCK + 1) + self.block[at]
+        near = np.bincount(cell, self.block_most[at])[cell] >= RETRIEVED
+        begin, end = self.block_item[at[near]], self.block_item[at[near] + 1]
+        at = _ranges(begin, end)
+        score = np.bincount(np.repeat(passage[near] * len(self.ids), end - begin) + self.item[at], self.share[at])
+        found = np.flatnonzero(score >= RETRIEVED)
+        return found, score[found]
 
 
 def _ranges(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -114,9 +124,14 @@ def _search(broadcast):
                 begin = part.first[row] + (np.arange(len(row)) - np.repeat(np.cumsum(passages) - passages, passages)) * index.step
                 end = np.minimum(begin + 2 * index.step, part.first[row + 1])
                 best: dict[tuple[int, int], tuple] = {}
-                for p in np.flatnonzero(reach[end] - reach[begin] >= RETRIEVED - 1e-6):
-                    own = hashes[begin[p] : end[p]]
-                    for item, score in zip(*index.retrieve(terms[begin[p] : end[p]])):
+                near = np.flatnonzero(reach[end] - reach[begin] >= RETRIEVED - 1e-6)
+                load = np.concatenate([[0], np.cumsum(index.load[terms])])
+                lot = np.cumsum(load[end[near]] - load[begin[near]] + len(index.ids)) // POSTINGS
+                for some in np.split(near, np.flatnonzero(np.diff(lot)) + 1):
+                    passage = np.repeat(np.arange(len(some)), end[some] - begin[some])
+                    for cell, score in zip(*index.retrieve(terms[_ranges(begin[some], end[some])], passage)):
+                        p, item = some[cell // len(index.ids)], cell % len(index.ids)
+                        own = hashes[begin[p] : end[p]]
                         (question, answer), sizes = index.parts[item], index.sizes[item]
                         shares = _overlap(question, sizes[0], own), _overlap(answer, sizes[1], own)
                         if min(shares) >= OVERLAP:

@@ -81,3 +81,28 @@ def test_short_items_and_rows_without_an_id(spark):
     docs = spark.createDataFrame([(1, "yes we can talk about it"), (None, "yes indeed"), (None, f"so {item} then"), (2, item), (None, None)], "doc_id long, text string")
     assert {(r.doc_id, r.item_id) for r in bl.find_leaks(docs, items).collect()} == {(None, 2), (2, 2)}
     assert sorted(r.text or "" for r in bl.without_leaks(docs, items).collect()) == ["", "yes indeed", "yes we can talk about it"]
+
+
+def test_passages_are_scored_together(monkeypatch):
+    rng = random.Random(5)
+    items = [" ".join(f"w{rng.randrange(400)}" for _ in range(12)) for _ in range(60)]
+    hashes = [next(bl.slices(bl.pa.array([t]))).hashes(lower=True) for t in items]
+    frequency = {}
+    for h in hashes:
+        for w in np.unique(h).view(np.int64).tolist():
+            frequency[w] = frequency.get(w, 0) + 1
+    index = bl.Index(list(range(60)), items, frequency, 60, 12.0)
+    passages = [index.terms(h) for h in hashes]
+    numbers = np.repeat(np.arange(60), [len(p) for p in passages])
+    cells, shares = index.retrieve(np.concatenate(passages), numbers)
+    alone = [index.retrieve(p) for p in passages]
+    assert cells.tolist() == [i * 60 + item for i, (found, _) in enumerate(alone) for item in found.tolist()]
+    assert shares.tolist() == [s for _, found in alone for s in found.tolist()]
+
+    calls = []
+    retrieve = bl.Index.retrieve
+    monkeypatch.setattr(bl.Index, "retrieve", lambda self, *a: calls.append(1) or retrieve(self, *a))
+    docs = bl.pa.record_batch({"doc_id": list(range(60)), "text": items})
+    found = [r for b in bl._search(type("Shared", (), {"value": index})())(iter([docs])) for r in b.to_pylist()]
+    assert {(i, i) for i in range(60)} <= {(r["doc_id"], r["item_id"]) for r in found}
+    assert len(calls) == 1
