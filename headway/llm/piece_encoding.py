@@ -1,8 +1,8 @@
 """Token ids of whole texts under a SentencePiece merge vocabulary, and the texts of token ids.
 
 Merging pairs by priority looks at a word again after every merge. Here a word is read once from
-left to right: an Aho-Corasick automaton gives every piece that starts at a position, the longest
-is tried first, and it may follow the piece before it only if merging the two pieces' text from
+left to right: an Aho-Corasick automaton gives the longest piece that starts at a position, which is
+tried first, and it may follow the piece before it only if merging the two pieces' text from
 single characters gives back exactly those two. When nothing fits, the position is marked as failed
 in a bit field and the last piece is replaced by a shorter one. A sequence in which all neighbours
 are compatible is the sequence that merging would give.
@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 from headway.sources.tables import data_table
 
 SPACE = "▁"
-#: Words and pairs of pieces that a task remembers, and the longest word it does so for.
-REMEMBERED, REMEMBERED_LENGTH = 400_000, 40
+#: Pairs of pieces that a process remembers.
+PAIRS = 400_000
+#: Words that it remembers, and the longest one. The process keeps this memory while it works on other jobs.
+WORDS, WORD_LENGTH = 400_000, 40
 
 
 @dataclass
@@ -58,7 +60,10 @@ class Encoder:
     """Encodes and decodes with a vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.ids, self.scores, self.byte_ids = vocabulary.ids, vocabulary.scores, vocabulary.byte_ids
+        # Blanks stand for themselves here, so that most words take one byte per character.
+        self.ids = {p.replace(SPACE, " "): i for p, i in vocabulary.ids.items()}
+        self.scores = {p.replace(SPACE, " "): s for p, s in vocabulary.scores.items()}
+        self.byte_ids = vocabulary.byte_ids
         self.pieces = {i: p for p, i in self.ids.items()}
         self.bytes = {i: b for b, i in enumerate(self.byte_ids)}
         self.starts = ahocorasick.Automaton()
@@ -67,79 +72,84 @@ class Encoder:
                 self.starts.add_word(piece, len(piece) - 1)
         self.starts.make_automaton()
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 1, -1) if p[:n] in self.ids), p[0]) for p in self.ids if len(p) > 1}
-        inner = re.escape("".join(sorted({c for p in self.ids if len(p) > 1 for c in p} - {SPACE})))
+        inner = re.escape("".join(sorted({c for p in self.ids if len(p) > 1 for c in p} - {" "})))
         # No piece reaches over the end of such a part.
-        self.parts = re.compile(f"{SPACE}*[{inner}]+|{SPACE}+|." if inner else f"{SPACE}+|.", re.DOTALL)
-        self.fits: dict[tuple[str, str], bool] = {}
+        self.parts = re.compile(f" *[{inner}]+| +|." if inner else " +|.", re.DOTALL)
+        self.reach = max(map(len, self.ids), default=1)
+        self.longest = _Remembering(self.longest_piece, PAIRS)
+        self.following = _Remembering(self.longest_following, PAIRS)
 
     def merged(self, text: str) -> list[str]:
         """What merging neighbours by priority, the leftmost first, makes of a short text."""
-        out, scores = list(text), self.scores
-        while len(out) > 1:
-            best, at = None, -1
-            for i in range(len(out) - 1):
-                score = scores.get(out[i] + out[i + 1])
-                if score is not None and (best is None or score > best):
-                    best, at = score, i
-            if best is None:
-                break
+        out, score, none = list(text), self.scores.get, float("-inf")
+        scores = [score(a + b, none) for a, b in zip(out, out[1:])]
+        while scores and (best := max(scores)) > none:
+            at = scores.index(best)
             out[at : at + 2] = [out[at] + out[at + 1]]
+            del scores[at]
+            if at:
+                scores[at - 1] = score(out[at - 1] + out[at], none)
+            if at < len(scores):
+                scores[at] = score(out[at] + out[at + 1], none)
         return out
 
-    def compatible(self, left: str, right: str) -> bool:
-        """Whether ``right`` may follow ``left``; an empty ``left`` stands for the start."""
-        if len(self.fits) >= REMEMBERED:
-            self.fits.clear()
-        fit = self.fits[left, right] = self.merged(left + right) == ([left, right] if left else [right])
-        return fit
+    def longest_piece(self, start: str) -> str:
+        """The longest piece that ``start`` begins with, or its first character."""
+        return next((start[:n] for n in range(len(start), 1, -1) if start[:n] in self.ids), start[:1])
+
+    def longest_following(self, pair: tuple[str, str]) -> str:
+        """The longest start of the pair's second piece that may follow the first, or nothing.
+
+        An empty first piece stands for the start of the text.
+        """
+        left, piece = pair
+        if not piece or self.merged(left + piece) == ([left, piece] if left else [piece]):
+            return piece
+        return self.following[left, self.shorter.get(piece, "")]
 
     def split(self, part: str) -> list[str]:
         """The pieces of a part of a text."""
-        longest = list(range(1, len(part) + 1))
-        for last, back in self.starts.iter(part):
-            longest[last - back] = last + 1
-        fits, shorter = self.fits, self.shorter
+        following, shorter, longest, prefix, reach = self.following, self.shorter, self.longest, self.starts.longest_prefix, self.reach
         out: list[str] = []
-        at, failed, left, piece = 0, 0, "", part[: longest[0]]
-        while True:
-            while piece:
-                if not (failed and failed >> at + len(piece) & 1):
-                    fit = fits.get((left, piece))
-                    if fit or fit is None and self.compatible(left, piece):
-                        break
-                piece = shorter.get(piece, "")
-            if piece:
-                out.append(piece)
-                at += len(piece)
-                if at == len(part):
-                    return out
-                left, piece = piece, part[at : longest[at]]
-            elif out:
+        at, end, failed, left = 0, len(part), 0, ""
+        while at < end:
+            ahead = part[at : at + reach]
+            piece = following[left, longest[ahead[: prefix(ahead) or 1]]]
+            while True:
+                while failed and piece and failed >> at + len(piece) & 1:
+                    piece = following[left, shorter.get(piece, "")]
+                if piece:
+                    break
+                if not out:
+                    return self.merged(part)
                 failed |= 1 << at
                 piece = out.pop()
                 at -= len(piece)
-                left, piece = out[-1] if out else "", shorter.get(piece, "")
-            else:
-                return self.merged(part)
+                left = out[-1] if out else ""
+                piece = following[left, shorter.get(piece, "")]
+            out.append(piece)
+            at += len(piece)
+            left = piece
+        return out
 
     def part_ids(self, part: str) -> list[int]:
         pieces = self.split(part)
         try:
             return [self.ids[p] for p in pieces]
         except KeyError:
-            return [i for p in pieces for i in ([self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.encode()])]
+            return [i for p in pieces for i in ([self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.replace(" ", SPACE).encode()])]
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text, without begin or end marks."""
         return [i for part in self.cut(text) for i in self.part_ids(part)]
 
     def cut(self, text: str) -> list[str]:
-        return self.parts.findall(f" {text}".replace(" ", SPACE)) if text else []
+        return self.parts.findall(f" {text}".replace(SPACE, " ")) if text else []
 
     def surface(self, ids: list[int]) -> str:
         """The text of ids in the middle of a sequence; each byte that is part of no character gives U+FFFD."""
         try:
-            return "".join([self.pieces[i] for i in ids]).replace(SPACE, " ")
+            return "".join([self.pieces[i] for i in ids])
         except KeyError:
             out: list[str] = []
         pending = bytearray()
@@ -156,7 +166,7 @@ class Encoder:
     def decode(self, ids: list[int]) -> str:
         """The text of a whole sequence of ids."""
         text = self.surface(ids)
-        return text[1:] if ids and self.pieces.get(ids[0], "").startswith(SPACE) else text
+        return text[1:] if ids and self.pieces.get(ids[0], "").startswith(" ") else text
 
 
 def _characters(data: bytes) -> str:
@@ -171,18 +181,25 @@ def _characters(data: bytes) -> str:
 
 
 class _Remembering(dict):
-    """What ``make`` gives for each word, kept for short ones up to a fixed number."""
+    """What ``make`` gives for each key, kept for short ones up to ``most`` keys.
 
-    def __init__(self, make):
-        super().__init__()
-        self.make = make
+    The keys are in two halves. When the newer half is full the older one is forgotten, except for
+    the keys that were used in the meantime.
+    """
 
-    def __missing__(self, word: str):
-        value = self.make(word)
-        if len(word) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED:
+    def __init__(self, make, most: int):
+        super().__init__()
+        self.make, self.half, self.older = make, most // 2, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(key) <= WORD_LENGTH:
+            if len(self) >= self.half:
+                self.older = dict(self)
                 self.clear()
-            self[word] = value
+            self[key] = value
         return value
 
 
@@ -193,9 +210,11 @@ def _remembering(vocabulary, as_text: bool) -> tuple[Encoder, _Remembering]:
 
     def known(part: str) -> tuple:
         ids = encoder.part_ids(part)
-        return (",".join(map(str, ids)) if as_text else ids), len(ids), encoder.surface(ids)
+        text = encoder.surface(ids)
+        # Nearly all parts come back as they were; one string then serves as key and value.
+        return (",".join(map(str, ids)) if as_text else ids), len(ids), part if text == part else text
 
-    return encoder, _Remembering(known)
+    return encoder, _Remembering(known, WORDS)
 
 
 def _encoded(vocabulary, as_text: bool):

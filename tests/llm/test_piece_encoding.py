@@ -60,3 +60,12 @@ def test_null_repeated_and_no_rows(spark):
     found = pe.encode_documents(docs, pe.default_model(), as_text=True).collect()
     assert sorted((r.doc_id or 0, r.n_tokens, r.decoded) for r in found) == [(0, 0, ""), (1, 0, ""), (2, 1, "hi"), (2, 1, "hi")]
     assert pe.encode_documents(docs.limit(0), pe.default_model()).collect() == []
+
+
+def test_used_words_are_remembered_longest():
+    made = []
+    known = pe._Remembering(lambda word: made.append(word) or word.upper(), 20)
+    for i in range(200):
+        assert known["often"] == "OFTEN" and known[f"w{i}"] == f"W{i}"
+        assert len(known) + len(known.older) <= 20
+    assert made.count("often") == 1 and len(made) == 201
